@@ -78,3 +78,9 @@ def win_rate(x: str | Column) -> Column:
 def sum_or_zero(x: str | Column) -> Column:
     """Aggregate: sum of non-NULL values, 0 when there are none."""
     return F.coalesce(F.sum(col(x)), F.lit(0.0))
+
+
+def realized_flag() -> Column:
+    """True when gross closed PnL is not 0; a NULL closed PnL counts as
+    realized (it is not known to be 0)."""
+    return ~F.col("closed_pnl").eqNullSafe(F.lit(0.0))

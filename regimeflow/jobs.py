@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regimeflow.plans import approx, dynamics, orders, quality, reconcile, regimes, report, significance, temporal, traders
 from regimeflow.plans import prepare as prep
-from regimeflow.plans import regimes
+from regimeflow.session import run_dir
+from regimeflow.sources import tables
 
 
 def clean_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +86,228 @@ def fg_bucket_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_bucket_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.size_bucket_pnl(prep.load(spark, data_dir).tagged_realized)
+
+
+# --- traders and accounts ---------------------------------------------------
+
+
+def trader_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traders.trader_profile(prep.load(spark, data_dir).tagged_realized)
+
+
+def trader_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traders.trader_summary(trader_profile(spark, data_dir))
+
+
+def trader_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traders.trader_ranking(trader_profile(spark, data_dir))
+
+
+def trader_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traders.trader_cohorts(trader_profile(spark, data_dir))
+
+
+def cohort_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prep.load(spark, data_dir)
+    cohorts = traders.trader_cohorts(traders.trader_profile(p.tagged_realized))
+    return traders.cohort_comparison(spark, p.tagged_realized, cohorts)
+
+
+def trader_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traders.trader_percentile_rank(trader_profile(spark, data_dir))
+
+
+def account_sentiment_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traders.account_sentiment_pnl(prep.load(spark, data_dir).tagged_realized)
+
+
+def account_coin_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traders.account_coin_activity(prep.load(spark, data_dir).trades)
+
+
+def account_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traders.account_drawdown(prep.load(spark, data_dir).realized)
+
+
+def account_activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traders.account_activity_streaks(prep.load(spark, data_dir).trades)
+
+
+def account_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traders.account_tenure(prep.load(spark, data_dir).trades)
+
+
+def rolling_account_pnl_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traders.rolling_account_pnl_30d(prep.load(spark, data_dir).realized)
+
+
+def account_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prep.load(spark, data_dir)
+    return traders.account_sentiment_correlation(p.tagged_realized, p.index)
+
+
+# --- time patterns ----------------------------------------------------------
+
+
+def weekday_sentiment_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.weekday_sentiment_pnl(spark, prep.load(spark, data_dir).tagged_realized)
+
+
+def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.hourly_activity(prep.load(spark, data_dir).tagged_realized)
+
+
+def hour_sentiment_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.hour_sentiment_pnl(prep.load(spark, data_dir).tagged_realized)
+
+
+def monthly_cumulative_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.monthly_cumulative_pnl(prep.load(spark, data_dir).tagged_realized)
+
+
+def daily_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prep.load(spark, data_dir)
+    return temporal.daily_pnl(p.tagged_realized, p.index)
+
+
+def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prep.load(spark, data_dir)
+    return temporal.monthly_coverage(p.trades, p.index)
+
+
+# --- significance -----------------------------------------------------------
+
+
+def statistical_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prep.load(spark, data_dir)
+    return significance.statistical_tests(p.tagged_realized, p.index)
+
+
+def pnl_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prep.load(spark, data_dir)
+    return significance.pnl_trend_line(p.tagged_realized, p.index)
+
+
+def lagged_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prep.load(spark, data_dir)
+    return significance.lagged_sentiment_correlation(p.tagged_realized, p.index)
+
+
+def permutation_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+    return significance.permutation_anova(spark, prep.load(spark, data_dir).tagged_realized)
+
+
+def bootstrap_strategy_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return significance.bootstrap_strategy_interval(spark, prep.load(spark, data_dir).tagged_realized)
+
+
+# --- overview and data quality ----------------------------------------------
+
+
+def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prep.load(spark, data_dir)
+    return quality.dataset_overview(p.index, p.trades)
+
+
+def fill_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.fill_validation(spark, tables.read_trade_fills(spark, data_dir), run_dir(spark, "fill_validation"))
+
+
+def index_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.index_validation(tables.read_fear_greed(spark, data_dir))
+
+
+def duplicate_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_fill_report(tables.read_trade_fills(spark, data_dir))
+
+
+def account_spelling_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.account_spelling_check(tables.read_trade_fills(spark, data_dir))
+
+
+def late_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_fill_report(tables.read_trade_fills_in_stored_order(spark, data_dir))
+
+
+def pnl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.pnl_reconciliation(spark, prep.load(spark, data_dir).tagged_realized)
+
+
+# --- regime dynamics --------------------------------------------------------
+
+
+def regime_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dynamics.regime_transition_matrix(spark, prep.load(spark, data_dir).index)
+
+
+def regime_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dynamics.regime_spells(prep.load(spark, data_dir).index)
+
+
+def regime_change_day_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prep.load(spark, data_dir)
+    return dynamics.regime_change_day_pnl(spark, p.index, p.tagged_realized)
+
+
+def regime_stationary_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dynamics.regime_stationary_distribution(spark, prep.load(spark, data_dir).index)
+
+
+# --- orders, prices and as-of tagging ---------------------------------------
+
+
+def order_fill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_fill_summary(tables.read_trade_fills(spark, data_dir))
+
+
+def coin_daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.coin_daily_vwap(tables.read_trade_fills(spark, data_dir))
+
+
+def asof_tag_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prep.load(spark, data_dir)
+    return orders.asof_tag_trades(p.trades, p.index)
+
+
+# --- approximate and sampled ------------------------------------------------
+
+
+def approx_pnl_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_pnl_quantiles(spark, prep.load(spark, data_dir).tagged_realized)
+
+
+def approx_daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_active_accounts(prep.load(spark, data_dir).trades)
+
+
+def approx_heavy_coins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_coins(prep.load(spark, data_dir).tagged)
+
+
+def stratified_trade_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.stratified_trade_sample(prep.load(spark, data_dir).tagged_realized)
+
+
+# --- the report -------------------------------------------------------------
+
+
+def key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prep.load(spark, data_dir)
+    profile = traders.trader_profile(p.tagged_realized)
+    return report.key_insights(
+        regimes.pnl_by_sentiment(spark, p.tagged_realized),
+        significance.statistical_tests(p.tagged_realized, p.index),
+        traders.trader_summary(profile),
+        regimes.strategy_comparison(spark, p.tagged_realized),
+        regimes.sentiment_distribution(spark, p.index),
+        p.index,
+    )
+
+
+def full_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.full_report_run(
+        spark,
+        tables.read_fear_greed(spark, data_dir),
+        tables.read_trade_fills(spark, data_dir),
+        run_dir(spark, "report"),
+    )

@@ -131,11 +131,15 @@ class Prepared:
 
 
 def prepare(index_raw: DataFrame, trades_raw: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> Prepared:
-    index = clean_index(index_raw)
     trades = clean_trades(trades_raw)
     realized = realized_trades(trades)
     # The index is bounded by the calendar; check that before broadcasting.
+    # With the hint on the cleaned index, every join against it (tagging,
+    # daily index values) is a broadcast hash join that never shuffles trades.
     small = index_raw.count() <= broadcast_limit
+    index = clean_index(index_raw)
+    if small:
+        index = F.broadcast(index)
     return Prepared(
         index=index,
         trades=trades,
