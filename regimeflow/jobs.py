@@ -10,7 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regimeflow.plans import approx, dynamics, orders, quality, reconcile, regimes, report, significance, temporal, traders
+from regimeflow.plans import (
+    approx,
+    dynamics,
+    maintenance,
+    models,
+    orders,
+    quality,
+    reconcile,
+    regimes,
+    report,
+    significance,
+    temporal,
+    traders,
+)
 from regimeflow.plans import prepare as prep
 from regimeflow.session import run_dir
 from regimeflow.sources import tables
@@ -153,6 +166,10 @@ def weekday_sentiment_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return temporal.weekday_sentiment_pnl(spark, prep.load(spark, data_dir).tagged_realized)
 
 
+def index_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temporal.index_moving_average(prep.load(spark, data_dir).index)
+
+
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return temporal.hourly_activity(prep.load(spark, data_dir).tagged_realized)
 
@@ -311,3 +328,42 @@ def full_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read_trade_fills(spark, data_dir),
         run_dir(spark, "report"),
     )
+
+
+# --- table maintenance ------------------------------------------------------
+
+
+def fill_amendment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the bucketed trade table, merge all corrections into it twice
+    (the second run must change nothing) and return the table."""
+    base = run_dir(spark, "amendment_merge")
+    table = f"{base}/trades"
+    maintenance.create_trade_table(tables.read_trade_fills(spark, data_dir), table)
+    amendments = tables.read_fill_amendments(spark, data_dir)
+    maintenance.fill_amendment_merge(spark, table, amendments, f"{base}/unmatched")
+    return maintenance.fill_amendment_merge(spark, table, amendments, f"{base}/unmatched")
+
+
+def tagged_trade_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tagged trades partitioned by month and regime (twice: the
+    rerun replaces the same partitions) and report the written partitions."""
+    tagged = prep.load(spark, data_dir).tagged
+    path = f"{run_dir(spark, 'tagged_table')}/tagged"
+    maintenance.write_tagged_partitions(tagged, path)
+    return maintenance.write_tagged_partitions(tagged, path)
+
+
+# --- models -----------------------------------------------------------------
+
+
+def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    tagged_realized = prep.load(spark, data_dir).tagged_realized
+    return models.win_probability_model(tagged_realized, f"{run_dir(spark, 'win_model')}/model")
+
+
+def trader_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.trader_clusters(trader_profile(spark, data_dir))
+
+
+def next_day_regime_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.next_day_regime_model(spark, prep.load(spark, data_dir).index)

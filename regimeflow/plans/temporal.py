@@ -143,3 +143,25 @@ SELECT t.month, CAST(count(*) AS BIGINT) AS trades, CAST(count(*) FILTER (WHERE
 FROM clean_trades t LEFT JOIN per_day p ON p.date = t.date
 WHERE t.month IS NOT NULL GROUP BY t.month ORDER BY t.month
 """
+
+
+def index_moving_average(index: DataFrame, rows: int = 30) -> DataFrame:
+    """Each index row with the mean of its value and the ``rows - 1`` rows
+    before it in (date, value) order; NULL until ``rows`` values exist or
+    when any of them is NULL. The index is a daily series, so the ordered
+    window sees a calendar-bounded input."""
+    order = Window.orderBy("date", F.col("fg_value").asc_nulls_first())
+    frame = order.rowsBetween(-(rows - 1), 0)
+    full = (F.count(F.lit(1)).over(frame) == rows) & (F.count("fg_value").over(frame) == rows)
+    return index.select(
+        "date", "fg_value", F.when(full, F.avg("fg_value").over(frame)).alias("moving_avg")
+    ).orderBy("date", F.col("fg_value").asc_nulls_first())
+
+
+INDEX_MOVING_AVERAGE_SQL = CLEAN_RELATIONS_SQL + """
+SELECT date, fg_value,
+       CASE WHEN count(*) OVER w = 30 AND count(fg_value) OVER w = 30 THEN avg(fg_value) OVER w END AS moving_avg
+FROM clean_index
+WINDOW w AS (ORDER BY date, fg_value NULLS FIRST ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+ORDER BY date, fg_value NULLS FIRST
+"""
