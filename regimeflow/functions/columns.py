@@ -29,14 +29,15 @@ def nan_to_null(c: str | Column) -> Column:
 def parse_day_first_wallclock(c: str | Column) -> Column:
     """Parse ``d-m-yyyy H:M`` text into a TIMESTAMP_NTZ wall-clock value.
 
-    The five fields are extracted and assembled with
+    The layout is checked with one regular expression, the five fields are
+    split out and assembled with
     ``try_make_timestamp_ntz``: unpadded fields parse, impossible dates or
     times and any other layout give NULL, and no session time zone is
     applied (so no daylight-saving gap can move the value).
     """
     c = col(c)
-    part = [F.regexp_extract(c, _IST_PATTERN, i).cast("int") for i in range(1, 6)]
-    day, month, year, hour, minute = part
+    part = F.split(c, "[- :]")
+    day, month, year, hour, minute = (part[i].cast("int") for i in range(5))
     return F.when(
         c.rlike(_IST_PATTERN),
         F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)),

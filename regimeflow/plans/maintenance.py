@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regimeflow.functions.columns import realized_flag
+from regimeflow.plans.prepare import CLEAN_RELATIONS_SQL
 from regimeflow.session import shared_dir
 from regimeflow.sources.tables import TRADE_FILLS_SCHEMA
 
@@ -134,3 +135,26 @@ def upsert_index_publication(spark: SparkSession, table_path: str, publication:
     merged = kept.unionByName(pub).checkpoint()
     merged.repartition(1).write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
+
+
+# Reference SQL (DuckDB) of the merged trade table.
+FILL_AMENDMENT_MERGE_SQL = """
+WITH f AS (SELECT DISTINCT ON (trade_id) * FROM trade_fills),
+a AS (SELECT DISTINCT ON (amendment_id) * FROM fill_amendments),
+fold AS (
+  SELECT trade_id, bool_or(action = 'cancel') AS cancelled,
+         last(closed_pnl ORDER BY amended_at, amendment_id) FILTER (WHERE action = 'update' AND closed_pnl IS NOT NULL) AS new_pnl,
+         last(fee ORDER BY amended_at, amendment_id) FILTER (WHERE action = 'update' AND fee IS NOT NULL) AS new_fee
+  FROM a GROUP BY trade_id)
+SELECT f.trade_id, f.account, f.coin, f.exec_price, f.size_tokens, f.size_usd, f.side, f.ts_ist, f.start_position,
+       f.direction, coalesce(fold.new_pnl, f.closed_pnl) AS closed_pnl, f.tx_hash, f.order_id, f.crossed,
+       coalesce(fold.new_fee, f.fee) AS fee, f.exec_time
+FROM f LEFT JOIN fold USING (trade_id)
+WHERE NOT coalesce(fold.cancelled, false)
+"""
+
+TAGGED_TRADE_TABLE_WRITE_SQL = CLEAN_RELATIONS_SQL + """
+SELECT month, sentiment, CAST(count(*) AS BIGINT) AS "rows",
+       CAST(count(*) FILTER (WHERE closed_pnl IS DISTINCT FROM 0) AS BIGINT) AS realized
+FROM tagged GROUP BY month, sentiment ORDER BY month, sentiment
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from regimeflow.functions.columns import nan_to_null, utc_day
 from regimeflow.operators.relations import broadcast_if_small
-from regimeflow.plans.prepare import TRADE_COLUMNS, labelled_index
+from regimeflow.plans.prepare import CLEAN_RELATIONS_SQL, TRADE_COLUMNS, labelled_index
 
 
 def _vwap() -> F.Column:
@@ -97,3 +97,13 @@ def asof_tag_trades(trades: DataFrame, index: DataFrame) -> DataFrame:
         *TRADE_COLUMNS, "index_date", "fg_value", "sentiment",
         F.datediff("date", "index_date").alias("lag_days"),
     )
+
+
+ASOF_TAG_TRADES_SQL = CLEAN_RELATIONS_SQL + """,
+days AS (SELECT DISTINCT date AS index_date FROM labelled_index),
+as_of AS (SELECT t.*, d.index_date FROM clean_trades t ASOF JOIN days d ON t.date >= d.index_date)
+SELECT a.account, a.coin, a.size_usd, a.side, a.ts, a.direction, a.closed_pnl, a.fee, a.date, a.net_pnl, a.hour,
+       a.weekday, a.month, a.is_long, a.is_close, a.index_date, i.fg_value, i.sentiment,
+       CAST(a.date - a.index_date AS INTEGER) AS lag_days
+FROM as_of a JOIN labelled_index i ON i.date = a.index_date
+"""

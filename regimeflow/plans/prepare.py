@@ -8,8 +8,8 @@
                        without a regime are dropped
 
 The index is a daily series (a few thousand rows that grow with the calendar,
-not with the trades), so the tag join broadcasts it after a row count and
-never shuffles the trades.
+not with the trades), so the planner broadcasts it to the tag join and the
+trades are never shuffled for tagging.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from regimeflow.functions.columns import (
     parse_day_first_wallclock,
     startswith_flag,
 )
-from regimeflow.operators.relations import BROADCAST_ROW_LIMIT
 from regimeflow.schema import REGIMES
 from regimeflow.sources import tables
 
@@ -130,22 +129,25 @@ class Prepared:
         return self
 
 
-def prepare(index_raw: DataFrame, trades_raw: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> Prepared:
+def prepare(index_raw: DataFrame, trades_raw: DataFrame) -> Prepared:
+    """The cleaned, realized and tagged relations of one pair of raw tables.
+
+    The tag join is left to the planner's size check: the index side is
+    measured against ``spark.sql.autoBroadcastJoinThreshold`` and broadcast
+    when below it (a daily index is a few hundred kilobytes), and above it
+    the planner falls back to a sort-merge join with adaptive skew handling.
+    Counting the index first would cost a job in every query for the same
+    decision.
+    """
     trades = clean_trades(trades_raw)
     realized = realized_trades(trades)
-    # The index is bounded by the calendar; check that before broadcasting.
-    # With the hint on the cleaned index, every join against it (tagging,
-    # daily index values) is a broadcast hash join that never shuffles trades.
-    small = index_raw.count() <= broadcast_limit
     index = clean_index(index_raw)
-    if small:
-        index = F.broadcast(index)
     return Prepared(
         index=index,
         trades=trades,
         realized=realized,
-        tagged=tag_trades(trades, index, small),
-        tagged_realized=tag_trades(realized, index, small),
+        tagged=tag_trades(trades, index, broadcast_index=False),
+        tagged_realized=tag_trades(realized, index, broadcast_index=False),
     )
 
 

@@ -261,3 +261,60 @@ def bootstrap_strategy_interval(
         F.coalesce("replicates", F.lit(0).cast("long")).alias("replicates"),
         F.lit(confidence).alias("confidence"),
     )
+
+
+def t_test_p_sql(source: str, key: str) -> str:
+    """DuckDB text: ``source`` (a relation with ``key``, ``n``, ``r``) plus the
+    two-sided t-test p-value of r, summing the same finite series with
+    ``lgamma`` for the term ratios."""
+    a = "least(abs(s.r), 1.0)"
+    return f"""
+SELECT s.*, CASE WHEN s.n >= 3 AND s.r IS NOT NULL THEN greatest(0.0, least(1.0,
+         CASE WHEN (s.n - 2) % 2 = 0 THEN 1 - {a} * coalesce(z.z, 0)
+              ELSE 1 - 2 / pi() * (asin({a}) + {a} * sqrt(1 - {a} * {a}) * coalesce(z.z, 0)) END)) END AS p_value
+FROM {source} s LEFT JOIN (
+  SELECT s.{key} AS zkey, sum(
+    CASE WHEN (s.n - 2) % 2 = 0
+         THEN pow(1 - {a} * {a}, t.j - 1) * exp(lgamma(t.j - 0.5) - lgamma(0.5) - lgamma(t.j))
+         ELSE pow(1 - {a} * {a}, t.j - 1) * exp(lgamma(t.j) + lgamma(1.5) - lgamma(t.j + 0.5)) END) AS z
+  FROM {source} s JOIN range(1, 100000) t(j) ON t.j <= (s.n - 2) // 2
+  WHERE s.r IS NOT NULL GROUP BY s.{key}) z ON z.zkey IS NOT DISTINCT FROM s.{key}
+"""
+
+
+STATISTICAL_TESTS_SQL = CLEAN_RELATIONS_SQL + DAILY_PNL_CTE + """,
+g AS (SELECT sentiment, count(*) AS n, avg(net_pnl) AS m, var_pop(net_pnl) AS v
+      FROM tagged_realized WHERE net_pnl IS NOT NULL GROUP BY sentiment),
+tot AS (SELECT count(*) AS k, sum(n) AS big_n, sum(n * m) / sum(n) AS grand FROM g),
+av AS (SELECT CASE WHEN k = 5 AND big_n > 5 AND sum(g.n * g.v) > 0
+                   THEN (sum(g.n * (g.m - grand) * (g.m - grand)) / 4) / (sum(g.n * g.v) / (big_n - 5)) END AS f,
+              big_n - 5 AS d
+       FROM g, tot GROUP BY k, big_n, grand),
+anova AS (SELECT 'ANOVA (PnL ~ Sentiment)' AS test, f AS statistic,
+                 exp(-d / 2.0 * ln(1 + 4 * f / d)) * (1 + d / 2.0 * 4 * f / (d + 4 * f)) AS p_value FROM av),
+pairs AS (SELECT CAST(fg_value AS DOUBLE) AS x, mean_pnl AS y FROM daily WHERE fg_value IS NOT NULL AND mean_pnl IS NOT NULL),
+ranked AS (SELECT rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2.0 AS x,
+                  rank() OVER (ORDER BY y) + (count(*) OVER (PARTITION BY y) - 1) / 2.0 AS y FROM pairs),
+corr AS (
+  SELECT 'Pearson r (FG vs daily PnL)' AS test, count(*) AS n,
+         CASE WHEN count(*) >= 3 THEN covar_samp(x, y) / nullif(stddev_samp(x) * stddev_samp(y), 0) END AS r FROM pairs
+  UNION ALL
+  SELECT 'Spearman rho (FG vs daily PnL)', count(*),
+         CASE WHEN count(*) >= 3 THEN covar_samp(x, y) / nullif(stddev_samp(x) * stddev_samp(y), 0) END FROM ranked),
+corr_p AS (""" + t_test_p_sql("corr", "test") + """)
+SELECT test, statistic, p_value, coalesce(p_value < 0.05, false) AS significant FROM anova
+UNION ALL
+SELECT test, r, p_value, coalesce(p_value < 0.05, false) FROM corr_p
+"""
+
+LAGGED_SENTIMENT_CORRELATION_SQL = CLEAN_RELATIONS_SQL + """,
+daily AS (SELECT date, avg(net_pnl) AS mean_pnl FROM tagged_realized GROUP BY date HAVING avg(net_pnl) IS NOT NULL),
+pairs AS (SELECT l.lag_days, CAST(i.fg_value AS DOUBLE) AS x, d.mean_pnl AS y
+          FROM daily d CROSS JOIN range(0, 8) l(lag_days)
+          JOIN clean_index i ON i.date = d.date - CAST(l.lag_days AS INTEGER) WHERE i.fg_value IS NOT NULL),
+c AS (SELECT CAST(l.lag_days AS INTEGER) AS lag_days, count(p.x) AS n,
+             CASE WHEN count(p.x) >= 3 THEN covar_samp(p.x, p.y) / nullif(stddev_samp(p.x) * stddev_samp(p.y), 0) END AS r
+      FROM range(0, 8) l(lag_days) LEFT JOIN pairs p ON p.lag_days = l.lag_days GROUP BY l.lag_days),
+cp AS (""" + t_test_p_sql("c", "lag_days") + """)
+SELECT lag_days, CAST(n AS BIGINT) AS n, r AS pearson_r, p_value FROM cp ORDER BY lag_days
+"""

@@ -340,3 +340,21 @@ def account_sentiment_correlation(tagged_realized: DataFrame, index: DataFrame)
     )
     r = F.when(F.col("n") >= 3, F.col("_r"))
     return agg.select("account", "n", r.alias("pearson_r"), t_test_p_from_r(r, F.col("n")).alias("p_value"))
+
+
+def _account_correlation_sql() -> str:
+    from regimeflow.plans.significance import t_test_p_sql
+
+    return CLEAN_RELATIONS_SQL + """,
+daily AS (SELECT account, date, avg(net_pnl) AS mean_pnl FROM tagged_realized WHERE net_pnl IS NOT NULL GROUP BY account, date),
+pairs AS (SELECT d.account, CAST(i.fg_value AS DOUBLE) AS x, d.mean_pnl AS y
+          FROM daily d JOIN clean_index i ON i.date = d.date WHERE i.fg_value IS NOT NULL),
+c AS (SELECT account, count(*) AS n,
+             CASE WHEN count(*) >= 3 THEN covar_samp(x, y) / nullif(stddev_samp(x) * stddev_samp(y), 0) END AS r
+      FROM pairs GROUP BY account),
+cp AS (""" + t_test_p_sql("c", "account") + """)
+SELECT account, CAST(n AS BIGINT) AS n, r AS pearson_r, p_value FROM cp
+"""
+
+
+ACCOUNT_SENTIMENT_CORRELATION_SQL = _account_correlation_sql()

@@ -3,7 +3,7 @@
 import pytest
 
 from regimeflow import jobs, oracle
-from regimeflow.plans import dynamics, orders, prepare, quality, regimes, significance, temporal, traders
+from regimeflow.plans import dynamics, maintenance, orders, prepare, quality, regimes, significance, temporal, traders
 
 CASES = {
     "clean_index": prepare.CLEAN_INDEX_SQL,
@@ -54,6 +54,12 @@ CASES = {
     "regime_change_day_pnl": dynamics.REGIME_CHANGE_DAY_PNL_SQL,
     "order_fill_summary": orders.ORDER_FILL_SUMMARY_SQL,
     "coin_daily_vwap": orders.COIN_DAILY_VWAP_SQL,
+    "statistical_tests": significance.STATISTICAL_TESTS_SQL,
+    "lagged_sentiment_correlation": significance.LAGGED_SENTIMENT_CORRELATION_SQL,
+    "account_sentiment_correlation": traders.ACCOUNT_SENTIMENT_CORRELATION_SQL,
+    "asof_tag_trades": orders.ASOF_TAG_TRADES_SQL,
+    "fill_amendment_merge": maintenance.FILL_AMENDMENT_MERGE_SQL,
+    "tagged_trade_table_write": maintenance.TAGGED_TRADE_TABLE_WRITE_SQL,
 }
 
 
