@@ -21,6 +21,7 @@ from regimeflow.plans import (
     regimes,
     report,
     significance,
+    similarity,
     temporal,
     traders,
 )
@@ -367,3 +368,7 @@ def trader_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_day_regime_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.next_day_regime_model(spark, prep.load(spark, data_dir).index)
+
+
+def trader_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.trader_similarity(prep.load(spark, data_dir).realized)

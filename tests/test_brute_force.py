@@ -174,3 +174,15 @@ def test_full_report_round_trip(spark, small_dir):
     counts = {r["output"]: r["rows"] for r in jobs.full_report_run(spark, small_dir).collect()}
     assert counts["pnl_by_sentiment"] == 5 and counts["key_insights"] == 8
     assert counts["trader_profile"] == jobs.trader_profile(spark, small_dir).count()
+
+
+def test_similarity_blocks_do_not_change_pairs(spark, odd_dir):
+    from regimeflow.plans import similarity
+
+    realized = prep.load(spark, odd_dir).realized
+    one = sorted(map(tuple, similarity.trader_similarity(realized, blocks=1).collect()))
+    many = sorted(map(tuple, similarity.trader_similarity(realized, blocks=5).collect()))
+    assert len(one) == len(many)
+    for a, b in zip(one, many):
+        assert a[:3] == b[:3]
+        assert (a[3] is None and b[3] is None) or math.isclose(a[3], b[3], rel_tol=1e-9, abs_tol=1e-12)

@@ -3,7 +3,7 @@
 import pytest
 
 from regimeflow import jobs, oracle
-from regimeflow.plans import dynamics, maintenance, orders, prepare, quality, regimes, significance, temporal, traders
+from regimeflow.plans import dynamics, maintenance, orders, prepare, quality, regimes, significance, similarity, temporal, traders
 
 CASES = {
     "clean_index": prepare.CLEAN_INDEX_SQL,
@@ -60,6 +60,7 @@ CASES = {
     "asof_tag_trades": orders.ASOF_TAG_TRADES_SQL,
     "fill_amendment_merge": maintenance.FILL_AMENDMENT_MERGE_SQL,
     "tagged_trade_table_write": maintenance.TAGGED_TRADE_TABLE_WRITE_SQL,
+    "trader_similarity": similarity.TRADER_SIMILARITY_SQL,
 }
 
 
