@@ -79,6 +79,12 @@ def apply_folds(
         .partitionBy("bucket")
         .parquet(table_path)
     )
+    # A touched bucket left without rows gets no output above; replace it
+    # with an empty file so its cancelled fills disappear too.
+    written = {r["bucket"] for r in merged.select("bucket").distinct().collect()}
+    for b in sorted(set(touched) - written):
+        empty = spark.createDataFrame([], merged.drop("bucket").schema)
+        empty.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/bucket={b}")
     return unmatched
 
 

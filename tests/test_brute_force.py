@@ -186,3 +186,24 @@ def test_similarity_blocks_do_not_change_pairs(spark, odd_dir):
     for a, b in zip(one, many):
         assert a[:3] == b[:3]
         assert (a[3] is None and b[3] is None) or math.isclose(a[3], b[3], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_merge_empties_a_fully_cancelled_bucket(spark, tmp_path):
+    import datetime as dt
+
+    from regimeflow.plans import maintenance
+    from regimeflow.sources.tables import AMENDMENTS_SCHEMA, TRADE_FILLS_SCHEMA
+
+    # Two made-up fills in a table of one bucket; both are cancelled.
+    fills = spark.createDataFrame(
+        [("a", "X", 1.0, 1.0, 1.0, "BUY", "01-01-2024 00:00", 0.0, "Open Long", 0.0, "0x0", 1, True, 0.1, t, dt.datetime(2024, 1, 1))
+         for t in (1, 2)],
+        TRADE_FILLS_SCHEMA,
+    )
+    table = str(tmp_path / "trades")
+    maintenance.create_trade_table(fills, table, buckets=1)
+    cancels = spark.createDataFrame(
+        [(10 + t, t, dt.datetime(2024, 2, 1), "cancel", None, None, None) for t in (1, 2)], AMENDMENTS_SCHEMA
+    )
+    merged = maintenance.fill_amendment_merge(spark, table, cancels, str(tmp_path / "report"), buckets=1)
+    assert merged.count() == 0
