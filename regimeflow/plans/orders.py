@@ -21,10 +21,12 @@ def order_fill_summary(raw: DataFrame) -> DataFrame:
     when the fills disagree), coin (NULL when they disagree), fill count,
     sizes, VWAP and time span.
 
-    Copies of a fill share its order, so one hash partitioning by order_id
-    serves both the de-duplication and the roll-up: a single shuffle.
+    Copies of a fill are removed first (they share the fill's order), then
+    the fills are rolled up. Both steps aggregate partially before their
+    shuffle, so an order or account holding a large share of all fills never
+    concentrates raw rows in one task.
     """
-    fills = raw.repartition("order_id").dropDuplicates(["order_id", "trade_id"])
+    fills = raw.dropDuplicates(["order_id", "trade_id"])
     acct = F.lower("account")
     return fills.groupBy("order_id").agg(
         F.when(F.min(acct) == F.max(acct), F.min(acct)).alias("account"),

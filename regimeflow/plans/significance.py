@@ -5,15 +5,16 @@ with one grouped aggregate; the correlations run over days, a relation
 bounded by the calendar. p-values are Spark expressions
 (``regimeflow.functions.stats``), so no row ever reaches Python.
 
-The two resampling analyses replicate every value B times inside the plan
-and aggregate per (replicate, group): the work grows linearly with B and
-the input, and map-side combining keeps the shuffle at a few rows per task.
+The two resampling analyses draw all B replicates for a task's rows at once
+with NumPy inside ``mapInPandas`` and emit only per-(replicate, group)
+partial sums: the work grows linearly with B and the input, no replicated
+row is ever materialized, and the shuffle carries B x groups rows per task.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -158,45 +159,76 @@ def lagged_sentiment_correlation(tagged_realized: DataFrame, index: DataFrame, m
     ).orderBy("lag_days")
 
 
+def _batch_rng(seed: int, batch: int):
+    """A generator seeded by the job seed, the task's partition and the batch."""
+    from pyspark import TaskContext
+
+    ctx = TaskContext.get()
+    part = ctx.partitionId() if ctx is not None else 0
+    return np.random.default_rng([seed, part, batch])
+
+
+def _label_sums(replicates: int, probs: list[float], seed: int):
+    """Per Arrow batch: redraw a label for every value in every replicate
+    and return the per (replicate, label) count and sum."""
+    k = len(probs)
+    p = np.asarray(probs, dtype=float)
+
+    def run(batches):
+        for i, pdf in enumerate(batches):
+            v = pdf["v"].to_numpy(dtype=float)
+            if len(v) == 0:
+                continue
+            rng = _batch_rng(seed, i)
+            labels = rng.choice(k, size=(replicates, len(v)), p=p)
+            keys = (np.arange(replicates)[:, None] * k + labels).ravel()
+            counts = np.bincount(keys, minlength=replicates * k)
+            sums = np.bincount(keys, weights=np.tile(v, replicates), minlength=replicates * k)
+            yield pd.DataFrame(
+                {
+                    "b": np.repeat(np.arange(replicates), k),
+                    "label": np.tile(np.arange(k), replicates),
+                    "n": counts.astype("int64"),
+                    "s": sums,
+                }
+            )
+
+    return run
+
+
 def permutation_anova(
     spark: SparkSession, tagged_realized: DataFrame, permutations: int = 200, seed: int = 7
 ) -> DataFrame:
     """Randomization p-value of the regime effect on net PnL.
 
-    Regime labels are redrawn for every value in each of B replicates with
-    the observed regime proportions, and the ANOVA F of each replicate is
-    compared with the observed one: ``p = (1 + #{F_b >= F}) / (B + 1)``.
-    The total sum of squares does not change when labels move, so each
-    replicate needs only per-label counts and sums.
+    In each of B replicates every value gets a regime label drawn
+    independently with the observed regime shares, and the replicate's ANOVA
+    F is compared with the observed one: ``p = (1 + #{F_b >= F}) / (B + 1)``.
+    The total sum of squares does not change when labels move, so a
+    replicate needs only per-label counts and sums: each task draws all
+    replicates for its rows in NumPy and emits B x 5 partial sums, which
+    Spark adds up. A fixed seed repeats for a fixed partitioning.
     """
-    values = tagged_realized.where(F.col("net_pnl").isNotNull()).select("sentiment", F.col("net_pnl").alias("v"))
-    obs = anova(tagged_realized)
-    sizes = values.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
-    # Cumulative proportions of the (at most five) observed regimes.
-    cum = sizes.withColumn("_hi", F.sum("n").over(Window.orderBy("sentiment").rowsBetween(Window.unboundedPreceding, 0)))
-    cum = cum.withColumn("_N", F.sum("n").over(Window.partitionBy())).select(
-        "sentiment", ((F.col("_hi") - F.col("n")) / F.col("_N")).alias("_lo_p"), (F.col("_hi") / F.col("_N")).alias("_hi_p")
-    )
-    reps = values.select("v", F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("b"))
-    reps = reps.withColumn("_u", F.rand(seed))
-    labelled = reps.join(
-        F.broadcast(cum), (F.col("_u") >= F.col("_lo_p")) & (F.col("_u") < F.col("_hi_p"))
-    ).select("b", F.col("sentiment").alias("label"), "v")
-    per_label = labelled.groupBy("b", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"))
-    # Two one-row aggregates (the totals and the observed F) become scalars.
-    tot = values.agg(
-        F.count(F.lit(1)).alias("N"), F.sum("v").alias("S"), F.sum(F.col("v") * F.col("v")).alias("SS")
-    ).first()
-    observed = obs.first()
+    values = tagged_realized.where(F.col("net_pnl").isNotNull()).select(F.col("net_pnl").alias("v"))
+    sizes = {r["sentiment"]: r["n"] for r in regime_moments(tagged_realized).select("sentiment", "n").collect()}
+    observed = anova(tagged_realized).first()
     schema = "test string, f_statistic double, permutations bigint, exceed bigint, p_value double, p_value_normal double"
-    if observed["statistic"] is None or not tot["N"]:
+    n_all = sum(sizes.values())
+    if observed["statistic"] is None or not n_all:
         return spark.createDataFrame([(ANOVA_TEST, None, 0, 0, None, observed["p_value"])], schema)
+    # Observed totals: the five regime sizes and the sums over all values.
+    probs = [sizes[r] / n_all for r in REGIMES]
+    tot = values.agg(F.sum("v").alias("S"), F.sum(F.col("v") * F.col("v")).alias("SS")).first()
+    s_all, ss_all = float(tot["S"]), float(tot["SS"])
     k = len(REGIMES)
-    n_all, s_all, ss_all = float(tot["N"]), float(tot["S"]), float(tot["SS"])
     sst = ss_all - s_all * s_all / n_all
-    per_rep = per_label.groupBy("b").agg(F.sum(F.col("s") * F.col("s") / F.col("n")).alias("_between"))
+    sums = values.mapInPandas(_label_sums(permutations, probs, seed), "b long, label long, n long, s double")
+    per_label = sums.groupBy("b", "label").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    per_rep = per_label.groupBy("b").agg(
+        F.sum(F.when(F.col("n") > 0, F.col("s") * F.col("s") / F.col("n"))).alias("_between")
+    )
     ssb = F.col("_between") - F.lit(s_all * s_all / n_all)
-    f_b = (ssb / (k - 1)) / ((F.lit(sst) - ssb) / F.lit(n_all - k))
+    f_b = (ssb / (k - 1)) / ((F.lit(sst) - ssb) / F.lit(float(n_all - k)))
     out = per_rep.agg(
         F.count(F.lit(1)).alias("permutations"),
         F.count_if(f_b >= F.lit(observed["statistic"])).alias("exceed"),
@@ -211,15 +243,27 @@ def permutation_anova(
     )
 
 
-def _poisson_one(u: F.Column, max_k: int = 12) -> F.Column:
-    """A Poisson(1) draw from a uniform u by inverting the CDF."""
-    cdf, pmf = 0.0, math.exp(-1.0)
-    expr = None
-    for k in range(max_k):
-        cdf += pmf
-        expr = F.when(u < cdf, F.lit(k)) if expr is None else expr.when(u < cdf, F.lit(k))
-        pmf = pmf / (k + 1)
-    return expr.otherwise(F.lit(max_k))
+def _weighted_sums(replicates: int, seed: int):
+    """Per Arrow batch and strategy: Poisson(1) weights for every row in
+    every replicate, returned as the replicate's weight and weighted sum."""
+
+    def run(batches):
+        for i, pdf in enumerate(batches):
+            rng = _batch_rng(seed, i)
+            out = []
+            for name, part in pdf.groupby("strategy", sort=True):
+                v = part["v"].to_numpy(dtype=float)
+                w = rng.poisson(1.0, size=(replicates, len(v)))
+                out.append(pd.DataFrame({
+                    "strategy": name,
+                    "b": np.arange(replicates),
+                    "sw": w.sum(axis=1).astype(float),
+                    "swv": w @ v,
+                }))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return run
 
 
 def bootstrap_strategy_interval(
@@ -233,18 +277,17 @@ def bootstrap_strategy_interval(
 
     Uses the Poisson bootstrap: in each replicate every trade is weighted by
     an independent Poisson(1) count, which resamples with replacement
-    without collecting or sorting the trades, so replicates are grouped
-    aggregates.
+    without collecting or sorting the trades. Each task draws the weights
+    of all replicates for its rows in NumPy and emits one weighted sum per
+    (strategy, replicate); Spark adds them up and takes the percentiles of
+    the B replicate means.
     """
     rows = tagged_realized.select(strategy_label().alias("strategy"), F.col("net_pnl").alias("v")).where(
         F.col("strategy").isNotNull() & F.col("v").isNotNull()
     )
     point = rows.groupBy("strategy").agg(F.avg("v").alias("avg_net_pnl"), F.count(F.lit(1)).alias("trades"))
-    reps = rows.select("strategy", "v", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b"))
-    reps = reps.withColumn("w", _poisson_one(F.rand(seed)))
-    means = reps.groupBy("strategy", "b").agg(
-        F.try_divide(F.sum(F.col("w") * F.col("v")), F.sum("w")).alias("m")
-    )
+    sums = rows.mapInPandas(_weighted_sums(replicates, seed), "strategy string, b long, sw double, swv double")
+    means = sums.groupBy("strategy", "b").agg(F.try_divide(F.sum("swv"), F.sum("sw")).alias("m"))
     tail = (1.0 - confidence) / 2.0
     ci = means.where(F.col("m").isNotNull()).groupBy("strategy").agg(
         F.percentile("m", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("_ci"),

@@ -127,3 +127,28 @@ def read_csv_export(
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return raw.select(cols)
+
+
+# Header names of the delivered CSV exports, mapped to the raw column names.
+INDEX_CSV_HEADERS = {"date": "index_date", "value": "fg_value", "classification": "classification"}
+TRADES_CSV_HEADERS = {
+    "Account": "account",
+    "Coin": "coin",
+    "Size USD": "size_usd",
+    "Side": "side",
+    "Timestamp IST": "ts_ist",
+    "Direction": "direction",
+    "Closed PnL": "closed_pnl",
+    "Fee": "fee",
+}
+
+
+def read_fear_greed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The index as a CSV export (``date,value,classification``)."""
+    return read_csv_export(spark, path, FEAR_GREED_SCHEMA, INDEX_CSV_HEADERS)
+
+
+def read_trade_fills_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The fill log as a CSV export with the venue's header names; columns
+    the export lacks are NULL."""
+    return read_csv_export(spark, path, TRADE_FILLS_SCHEMA, TRADES_CSV_HEADERS)
