@@ -159,27 +159,25 @@ def lagged_sentiment_correlation(tagged_realized: DataFrame, index: DataFrame, m
     ).orderBy("lag_days")
 
 
-def _batch_rng(seed: int, batch: int):
-    """A generator seeded by the job seed, the task's partition and the batch."""
-    from pyspark import TaskContext
-
-    ctx = TaskContext.get()
-    part = ctx.partitionId() if ctx is not None else 0
-    return np.random.default_rng([seed, part, batch])
-
-
 def _label_sums(replicates: int, probs: list[float], seed: int):
     """Per Arrow batch: redraw a label for every value in every replicate
-    and return the per (replicate, label) count and sum."""
+    and return the per (replicate, label) count and sum. The random
+    generator is seeded by the job seed, the task's partition and the batch.
+    The closure uses only NumPy and pandas, so executors need not import
+    this package."""
     k = len(probs)
     p = np.asarray(probs, dtype=float)
 
     def run(batches):
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        part = ctx.partitionId() if ctx is not None else 0
         for i, pdf in enumerate(batches):
             v = pdf["v"].to_numpy(dtype=float)
             if len(v) == 0:
                 continue
-            rng = _batch_rng(seed, i)
+            rng = np.random.default_rng([seed, part, i])
             labels = rng.choice(k, size=(replicates, len(v)), p=p)
             keys = (np.arange(replicates)[:, None] * k + labels).ravel()
             counts = np.bincount(keys, minlength=replicates * k)
@@ -248,8 +246,12 @@ def _weighted_sums(replicates: int, seed: int):
     every replicate, returned as the replicate's weight and weighted sum."""
 
     def run(batches):
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        part = ctx.partitionId() if ctx is not None else 0
         for i, pdf in enumerate(batches):
-            rng = _batch_rng(seed, i)
+            rng = np.random.default_rng([seed, part, i])
             out = []
             for name, part in pdf.groupby("strategy", sort=True):
                 v = part["v"].to_numpy(dtype=float)
