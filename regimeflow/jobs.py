@@ -313,8 +313,8 @@ def key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prep.load(spark, data_dir)
     profile = traders.trader_profile(p.tagged_realized)
     return report.key_insights(
-        regimes.pnl_by_sentiment(spark, p.tagged_realized),
-        significance.statistical_tests(p.tagged_realized, p.index),
+        regimes.regime_means(p.tagged_realized),
+        significance.headline_tests(p.tagged_realized, p.index),
         traders.trader_summary(profile),
         regimes.strategy_comparison(spark, p.tagged_realized),
         regimes.sentiment_distribution(spark, p.index),

@@ -46,12 +46,19 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     in_memory_limit: int = IN_MEMORY_LIMIT,
     num_partitions: int | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """One row per group with at least one non-NULL value: keys + one
-    column per probability. NULL values are skipped."""
+    column per probability. NULL values are skipped.
+
+    ``largest`` is the size of the largest group when the caller already
+    knows it (for example from an aggregate it computes anyway); otherwise
+    one small aggregation measures it.
+    """
     names = _names(probs, names)
     values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    largest = values.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    if largest is None:
+        largest = values.groupBy(*keys).count().agg(F.max("count")).first()[0]
     if largest is None or largest <= in_memory_limit:
         return in_memory_quantiles(values, keys, "_v", probs, names)
     return distributed_quantiles(values, keys, "_v", probs, names, num_partitions)

@@ -38,7 +38,14 @@ def complete_regimes(spark: SparkSession, df: DataFrame, fill: dict[str, Column]
     if fill:
         out = out.withColumns({c: F.coalesce(F.col(c), v) for c, v in fill.items()})
     cols = ["sentiment"] + [c for c in df.columns if c != "sentiment"]
-    return out.orderBy("regime_order").select(cols)
+    return ordered_small(out, "regime_order").select(cols)
+
+
+def ordered_small(df: DataFrame, *order) -> DataFrame:
+    """Order a result whose size is bounded by a small literal domain (five
+    regimes, thirty bins, ...) inside one partition: no range-partitioning
+    pass for a handful of rows."""
+    return df.coalesce(1).sortWithinPartitions(*order)
 
 
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from regimeflow.functions.columns import clip, guarded_ratio, sum_or_zero, win_rate
 from regimeflow.operators.quantiles import exact_quantiles
-from regimeflow.operators.relations import complete_regimes, domain
+from regimeflow.operators.relations import complete_regimes, domain, ordered_small
 from regimeflow.plans.prepare import CLEAN_RELATIONS_SQL
 from regimeflow.schema import (
     CLIP_HI,
@@ -79,7 +79,11 @@ def pnl_by_sentiment(spark: SparkSession, tagged_realized: DataFrame) -> DataFra
         sum_or_zero(F.when(x > 0, x)).alias("_gains"),
         sum_or_zero(F.when(x < 0, x)).alias("_losses"),
     )
-    median = exact_quantiles(tagged_realized, ["sentiment"], "net_pnl", [0.5], ["median_pnl"])
+    # The aggregate holds at most five rows and its counts are the group
+    # sizes the median needs: freeze it once instead of measuring again.
+    agg = agg.checkpoint()
+    largest = agg.agg(F.max("trades")).first()[0]
+    median = exact_quantiles(tagged_realized, ["sentiment"], "net_pnl", [0.5], ["median_pnl"], largest=largest)
     stats = agg.join(median, "sentiment", "left").select(
         "sentiment", "trades", "total_pnl", "mean_pnl", "median_pnl", "std_pnl", "win_rate", "max_win", "max_loss",
         (F.col("_gains") / F.abs(F.col("_losses") + F.lit(RATIO_GUARD))).alias("profit_factor"),
@@ -87,6 +91,13 @@ def pnl_by_sentiment(spark: SparkSession, tagged_realized: DataFrame) -> DataFra
     return complete_regimes(spark, stats, {"profit_factor": F.lit(0.0)})
 
 
+def regime_means(tagged_realized: DataFrame) -> DataFrame:
+    """Mean net PnL and win rate per regime that occurs (the part of
+    ``pnl_by_sentiment`` the findings read)."""
+    x = F.col("net_pnl")
+    return tagged_realized.groupBy("sentiment").agg(F.avg(x).alias("mean_pnl"), win_rate(x).alias("win_rate"))
+
+
 PNL_BY_SENTIMENT_SQL = CLEAN_RELATIONS_SQL + """,
 agg AS (
   SELECT sentiment,
@@ -123,38 +134,37 @@ def pnl_distribution(
     median -/+ 1.57 IQR / sqrt(n); outliers lie beyond the whiskers.
     """
     values = clipped_pnl(tagged_realized, lo, hi)
-    quart = exact_quantiles(values, ["sentiment"], "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    sizes = values.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    largest = sizes.agg(F.max("n")).first()[0]
+    quart = exact_quantiles(values, ["sentiment"], "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], largest=largest)
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
-    # Second pass: fences from the (at most five) quartile rows, broadcast back.
+    # Second pass: fences from the (at most five) quartile rows, broadcast
+    # back. No value lies between a fence and its whisker, so the values
+    # beyond the whiskers are exactly those beyond the fences.
     v = F.col("v")
+    fence_lo = F.col("q1") - 1.5 * F.col("iqr")
+    fence_hi = F.col("q3") + 1.5 * F.col("iqr")
     fenced = values.join(F.broadcast(quart), "sentiment").groupBy("sentiment").agg(
         F.count(F.lit(1)).alias("n"),
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),
         F.first("q3").alias("q3"),
         F.first("iqr").alias("iqr"),
-        F.min(F.when(v >= F.col("q1") - 1.5 * F.col("iqr"), v)).alias("_lo"),
-        F.max(F.when(v <= F.col("q3") + 1.5 * F.col("iqr"), v)).alias("_hi"),
-    )
-    fenced = fenced.withColumns(
-        {
-            "whisker_lo": F.least(F.coalesce("_lo", "q1"), F.col("q1")),
-            "whisker_hi": F.greatest(F.coalesce("_hi", "q3"), F.col("q3")),
-        }
-    )
-    outliers = values.join(F.broadcast(fenced.select("sentiment", "whisker_lo", "whisker_hi")), "sentiment")
-    outliers = outliers.groupBy("sentiment").agg(
-        F.count_if((v < F.col("whisker_lo")) | (v > F.col("whisker_hi"))).alias("outliers")
+        F.min(F.when(v >= fence_lo, v)).alias("_lo"),
+        F.max(F.when(v <= fence_hi, v)).alias("_hi"),
+        F.count_if((v < fence_lo) | (v > fence_hi)).alias("outliers"),
     )
     notch = 1.57 * F.col("iqr") / F.sqrt(F.col("n"))
-    out = fenced.join(outliers, "sentiment").select(
-        "sentiment", "n", "q1", "median", "q3", "whisker_lo", "whisker_hi",
+    out = fenced.select(
+        "sentiment", "n", "q1", "median", "q3",
+        F.least(F.coalesce("_lo", "q1"), F.col("q1")).alias("whisker_lo"),
+        F.greatest(F.coalesce("_hi", "q3"), F.col("q3")).alias("whisker_hi"),
         (F.col("median") - notch).alias("notch_lo"),
         (F.col("median") + notch).alias("notch_hi"),
         "outliers",
     )
     regimes = domain(spark, "sentiment", REGIMES, "regime_order")
-    return regimes.join(F.broadcast(out), "sentiment").orderBy("regime_order").select(out.columns)
+    return ordered_small(regimes.join(F.broadcast(out), "sentiment"), "regime_order").select(out.columns)
 
 
 PNL_DISTRIBUTION_SQL = CLEAN_RELATIONS_SQL + """,
@@ -194,7 +204,7 @@ def pnl_histogram(
     grid = domain(spark, "sentiment", REGIMES, "regime_order").select(
         "sentiment", "regime_order", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin")
     )
-    out = grid.join(counts, ["sentiment", "bin"], "left").orderBy("regime_order", "bin")
+    out = ordered_small(grid.join(counts, ["sentiment", "bin"], "left"), "regime_order", "bin")
     return out.select(
         "sentiment",
         (F.lit(lo) + F.col("bin") * F.lit(width)).cast("double").alias("bin_lo"),
@@ -279,7 +289,7 @@ def coin_preference(spark: SparkSession, tagged: DataFrame, k: int = 6) -> DataF
     )
     names = F.array(*[F.struct(F.lit(i).alias("coin_rank"), F.lit(c).alias("coin")) for i, c in enumerate(coins)])
     grid = domain(spark, "sentiment", REGIMES, "regime_order").select("sentiment", "regime_order", F.inline(names))
-    out = grid.join(stacked, ["sentiment", "coin_rank"], "left").orderBy("regime_order", "coin_rank")
+    out = ordered_small(grid.join(stacked, ["sentiment", "coin_rank"], "left"), "regime_order", "coin_rank")
     return out.select("sentiment", "coin", "volume_usd", "share_pct")
 
 
@@ -319,7 +329,8 @@ def strategy_comparison(spark: SparkSession, tagged_realized: DataFrame) -> Data
         .agg(F.avg("net_pnl").alias("avg_net_pnl"))
     )
     names = domain(spark, "strategy", [s[0] for s in STRATEGIES], "strategy_order")
-    return names.join(F.broadcast(agg), "strategy", "left").orderBy("strategy_order").select("strategy", "avg_net_pnl")
+    out = names.join(F.broadcast(agg), "strategy", "left")
+    return ordered_small(out, "strategy_order").select("strategy", "avg_net_pnl")
 
 
 STRATEGY_COMPARISON_SQL = CLEAN_RELATIONS_SQL + """,
@@ -452,7 +463,7 @@ def fg_bucket_pnl(spark: SparkSession, tagged_realized: DataFrame) -> DataFrame:
         .agg(F.count(x).alias("trades"), F.sum(x).alias("total_pnl"), F.avg(x).alias("mean_pnl"), win_rate(x).alias("win_rate"))
     )
     bands = spark.range(0, 100, 10).select(F.col("id").cast("int").alias("bucket"))
-    out = bands.join(F.broadcast(agg), "bucket", "left").orderBy("bucket")
+    out = ordered_small(bands.join(F.broadcast(agg), "bucket", "left"), "bucket")
     return out.select(
         "bucket",
         F.coalesce("trades", F.lit(0).cast("long")).alias("trades"),

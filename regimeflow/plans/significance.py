@@ -103,6 +103,16 @@ def statistical_tests(tagged_realized: DataFrame, index: DataFrame, alpha: float
     return out.withColumn("significant", significant(F.col("p_value"), alpha))
 
 
+def headline_tests(tagged_realized: DataFrame, index: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """The ANOVA and Pearson rows of ``statistical_tests`` (what the
+    findings read), without the rank correlation."""
+    pairs = _complete_pairs(daily_pnl(tagged_realized, index))
+    out = anova(tagged_realized).select(F.lit(ANOVA_TEST).alias("test"), "statistic", "p_value").unionByName(
+        correlation_test(pairs).select(F.lit(PEARSON_TEST).alias("test"), "statistic", "p_value")
+    )
+    return out.withColumn("significant", significant(F.col("p_value"), alpha))
+
+
 def pnl_trend_line(tagged_realized: DataFrame, index: DataFrame, points: int = 100) -> DataFrame:
     """Least-squares line of daily mean PnL on the index value, sampled at
     evenly spaced points across the observed index range."""
