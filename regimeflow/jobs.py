@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regimeflow.plans import (
     approx,
     dynamics,
+    exposure,
     maintenance,
     models,
     orders,
@@ -251,6 +252,22 @@ def pnl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.pnl_reconciliation(spark, prep.load(spark, data_dir).tagged_realized)
 
 
+# --- exposure across accounts, coins and strategies -------------------------
+
+
+def account_regime_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure.account_regime_exposure(prep.load(spark, data_dir).tagged)
+
+
+def coin_regime_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prep.load(spark, data_dir)
+    return exposure.coin_regime_rotation(p.index, p.tagged)
+
+
+def strategy_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure.strategy_by_account(prep.load(spark, data_dir).tagged_realized)
+
+
 # --- regime dynamics --------------------------------------------------------
 
 

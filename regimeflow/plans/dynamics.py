@@ -96,16 +96,23 @@ FROM l GROUP BY label, island ORDER BY start_date
 """
 
 
-def regime_change_day_pnl(spark: SparkSession, index: DataFrame, tagged_realized: DataFrame) -> DataFrame:
-    """Net PnL on labelled days whose label differs from the day before
-    ('change'), equals it ('stable'), or whose day before has none
-    ('unknown')."""
+def day_kinds(index: DataFrame) -> DataFrame:
+    """``date, day_kind`` for each labelled day: 'change' when its label
+    differs from the day before's, 'stable' when it equals it, 'unknown'
+    when the day before has no label."""
     labels = day_labels(index)
     prev = labels.select(F.date_add("date", 1).alias("date"), F.col("label").alias("_prev"))
-    kinds = labels.where(F.col("label").isNotNull()).join(prev, "date", "left").select(
+    return labels.where(F.col("label").isNotNull()).join(prev, "date", "left").select(
         "date",
         F.when(F.col("_prev").isNull(), "unknown").when(F.col("_prev") == F.col("label"), "stable").otherwise("change").alias("day_kind"),
     )
+
+
+def regime_change_day_pnl(spark: SparkSession, index: DataFrame, tagged_realized: DataFrame) -> DataFrame:
+    """Net PnL on labelled days whose label differs from the day before
+    ('change'), equals it ('stable'), or whose day before has none
+    ('unknown')."""
+    kinds = day_kinds(index)
     x = F.col("net_pnl")
     agg = tagged_realized.join(F.broadcast(kinds), "date").groupBy("day_kind").agg(
         F.count_distinct("date").alias("days"), F.count(x).alias("trades"), F.avg(x).alias("mean_pnl"), win_rate(x).alias("win_rate")

@@ -3,7 +3,7 @@
 import pytest
 
 from regimeflow import jobs, oracle
-from regimeflow.plans import dynamics, maintenance, orders, prepare, quality, regimes, significance, similarity, temporal, traders
+from regimeflow.plans import dynamics, exposure, maintenance, orders, prepare, quality, regimes, significance, similarity, temporal, traders
 
 CASES = {
     "clean_index": prepare.CLEAN_INDEX_SQL,
@@ -61,6 +61,9 @@ CASES = {
     "fill_amendment_merge": maintenance.FILL_AMENDMENT_MERGE_SQL,
     "tagged_trade_table_write": maintenance.TAGGED_TRADE_TABLE_WRITE_SQL,
     "trader_similarity": similarity.TRADER_SIMILARITY_SQL,
+    "account_regime_exposure": exposure.ACCOUNT_REGIME_EXPOSURE_SQL,
+    "coin_regime_rotation": exposure.COIN_REGIME_ROTATION_SQL,
+    "strategy_by_account": exposure.STRATEGY_BY_ACCOUNT_SQL,
 }
 
 
