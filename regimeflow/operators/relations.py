@@ -14,10 +14,16 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def domain(spark: SparkSession, name: str, labels: Sequence[str], order_col: str | None = None) -> DataFrame:
-    """A literal relation ``(name, <order_col>)`` holding labels in order."""
+    """A literal relation ``(name, <order_col>)`` holding labels in order.
+
+    The rows are generated from literals inside the JVM (one-row range plus
+    ``inline``), so reading the relation starts no Python worker.
+    """
     order_col = order_col or f"{name}_order"
-    rows = [(label, i) for i, label in enumerate(labels)]
-    return spark.createDataFrame(rows, f"`{name}` string, `{order_col}` int")
+    cells = [F.struct(F.lit(label).cast("string").alias(name), F.lit(i).alias(order_col)) for i, label in enumerate(labels)]
+    if not cells:
+        return spark.createDataFrame([], f"`{name}` string, `{order_col}` int")
+    return spark.range(1).select(F.inline(F.array(*cells)))
 
 
 def regime_domain(spark: SparkSession) -> DataFrame:

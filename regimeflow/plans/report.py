@@ -94,7 +94,11 @@ def key_insights(
 
 def findings_lines(insights: DataFrame) -> DataFrame:
     """The findings as text lines under a title and a rule line."""
-    head = insights.sparkSession.createDataFrame([(-1, TITLE), (0, "=" * len(TITLE))], "n int, line string")
+    cells = F.array(
+        F.struct(F.lit(-1).alias("n"), F.lit(TITLE).alias("line")),
+        F.struct(F.lit(0).alias("n"), F.lit("=" * len(TITLE)).alias("line")),
+    )
+    head = insights.sparkSession.range(1).select(F.inline(cells))
     return head.unionByName(insights.select("n", "line"))
 
 
@@ -129,11 +133,13 @@ def full_report_run(spark: SparkSession, index_raw: DataFrame, trades_raw: DataF
     if bad:
         raise ValueError(f"unparseable index_date: {bad[0]['index_date']!r}")
     p = prep.prepare(index_raw, trades_raw).persist()
+    kept = [p.index, p.tagged, p.tagged_realized]
     try:
         profile = traders.trader_profile(p.tagged_realized).persist()
         pnl = regimes.pnl_by_sentiment(spark, p.tagged_realized).persist()
         tests = significance.statistical_tests(p.tagged_realized, p.index).persist()
         strategies = regimes.strategy_comparison(spark, p.tagged_realized).persist()
+        kept += [profile, pnl, tests, strategies]
         tables = {
             "volume_by_sentiment": regimes.volume_by_sentiment(spark, p.tagged),
             "pnl_by_sentiment": pnl,
@@ -157,6 +163,6 @@ def full_report_run(spark: SparkSession, index_raw: DataFrame, trades_raw: DataF
         sinks.write_lines(findings_lines(insights), path)
         counts.append((FINDINGS_FILE, sinks.read_lines(spark, path).count() - 2))
     finally:
-        for df in (p.index, p.tagged, p.tagged_realized):
+        for df in kept:
             df.unpersist()
     return spark.createDataFrame(counts, "output string, rows bigint")
