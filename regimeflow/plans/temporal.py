@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regimeflow.functions.columns import sum_or_zero
-from regimeflow.operators.relations import domain
+from regimeflow.operators.relations import domain, ordered_small
 from regimeflow.plans.prepare import CLEAN_RELATIONS_SQL, labelled_index
 from regimeflow.schema import REGIMES, WEEKDAYS
 
@@ -22,22 +22,31 @@ def weekday_sentiment_pnl(spark: SparkSession, tagged_realized: DataFrame) -> Da
     A weekday/regime pair without rows reads 0 (an empty heat-map cell), a
     pair whose rows all lack net PnL reads NULL, and a weekday with no row at
     all reads NULL for every regime. The 7 x 5 grid is a literal; the
-    regimes that occur are kept with a semi-join, so nothing is collected.
+    regimes that occur are kept, so nothing is collected.
+
+    The trades are aggregated once; the aggregate has at most 7 x 5 rows (both
+    keys come from literal domains), so it is broadcast onto the grid, and
+    which regimes and weekdays occur is read from the 35 grid cells.
     """
     agg = tagged_realized.groupBy("weekday", "sentiment").agg(
         F.avg("net_pnl").alias("_mean"), F.count(F.lit(1)).alias("_rows")
     )
     regimes = F.array(*[F.struct(F.lit(i).alias("regime_order"), F.lit(r).alias("sentiment")) for i, r in enumerate(REGIMES)])
     grid = domain(spark, "weekday", WEEKDAYS, "weekday_order").select("weekday", "weekday_order", F.inline(regimes))
-    grid = grid.join(agg.select("sentiment").distinct(), "sentiment", "left_semi")
-    seen_days = agg.select("weekday").distinct().withColumn("_seen", F.lit(True))
-    out = grid.join(agg, ["weekday", "sentiment"], "left").join(seen_days, "weekday", "left")
+    out = grid.join(F.broadcast(agg), ["weekday", "sentiment"], "left")
+    has_rows = F.col("_rows").isNotNull()
+    out = out.withColumns(
+        {
+            "_present": F.max(has_rows).over(Window.partitionBy("sentiment")),
+            "_seen": F.max(has_rows).over(Window.partitionBy("weekday")),
+        }
+    ).where(F.col("_present"))
     mean = (
-        F.when(F.col("_seen").isNull(), F.lit(None).cast("double"))
-        .when(F.col("_rows").isNull(), F.lit(0.0))
+        F.when(~F.col("_seen"), F.lit(None).cast("double"))
+        .when(~has_rows, F.lit(0.0))
         .otherwise(F.col("_mean"))
     )
-    return out.orderBy("weekday_order", "regime_order").select("weekday", "sentiment", mean.alias("mean_pnl"))
+    return ordered_small(out, "weekday_order", "regime_order").select("weekday", "sentiment", mean.alias("mean_pnl"))
 
 
 WEEKDAY_SENTIMENT_PNL_SQL = CLEAN_RELATIONS_SQL + """,
