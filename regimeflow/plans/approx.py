@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimeflow.operators.relations import domain
+from regimeflow.operators.relations import domain, ordered_small
 from regimeflow.schema import REGIMES
 
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -36,7 +36,7 @@ def approx_pnl_quantiles(
     qs = F.array(*[F.lit(float(p)) for p in probs])
     long = agg.select("sentiment", "n", F.posexplode(F.arrays_zip(qs.alias("q"), F.col("_v").alias("value"))).alias("_i", "_z"))
     order = domain(spark, "sentiment", REGIMES, "regime_order")
-    out = long.join(F.broadcast(order), "sentiment").orderBy("regime_order", "_i")
+    out = ordered_small(long.join(F.broadcast(order), "sentiment"), "regime_order", "_i")
     return out.select("sentiment", F.col("_z.q").alias("q"), F.col("_z.value").alias("value"), "n")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regimeflow.functions.columns import win_rate
-from regimeflow.operators.relations import domain
+from regimeflow.operators.relations import domain, ordered_small
 from regimeflow.plans.prepare import CLEAN_RELATIONS_SQL
 from regimeflow.schema import REGIMES
 
@@ -50,7 +50,7 @@ def regime_transition_matrix(spark: SparkSession, index: DataFrame) -> DataFrame
     grid = grid.withColumn("transitions", F.coalesce("transitions", F.lit(0).cast("long")))
     row_total = F.sum("transitions").over(Window.partitionBy("from_sentiment"))
     share = F.when(row_total > 0, F.lit(100.0) * F.col("transitions") / row_total)
-    return grid.withColumn("share_pct", share).orderBy("from_order", "to_order").select(
+    return ordered_small(grid.withColumn("share_pct", share), "from_order", "to_order").select(
         "from_sentiment", "to_sentiment", "transitions", "share_pct"
     )
 
@@ -118,7 +118,7 @@ def regime_change_day_pnl(spark: SparkSession, index: DataFrame, tagged_realized
         F.count_distinct("date").alias("days"), F.count(x).alias("trades"), F.avg(x).alias("mean_pnl"), win_rate(x).alias("win_rate")
     )
     names = domain(spark, "day_kind", ["change", "stable", "unknown"], "kind_order")
-    out = names.join(agg, "day_kind", "left").orderBy("kind_order")
+    out = ordered_small(names.join(agg, "day_kind", "left"), "kind_order")
     zero = F.lit(0).cast("long")
     return out.select("day_kind", F.coalesce("days", zero).alias("days"), F.coalesce("trades", zero).alias("trades"), "mean_pnl", "win_rate")
 
@@ -161,6 +161,6 @@ def regime_stationary_distribution(spark: SparkSession, index: DataFrame) -> Dat
     observed = observed.withColumn("observed_share", F.col("_days") / F.sum("_days").over(Window.partitionBy()))
     rows = [(r, i, shares[r]) for i, r in enumerate(REGIMES) if r in shares]
     solved = spark.createDataFrame(rows, "sentiment string, regime_order int, share double")
-    return solved.join(observed, "sentiment", "left").orderBy("regime_order").select(
+    return ordered_small(solved.join(observed, "sentiment", "left"), "regime_order").select(
         "sentiment", "share", F.coalesce("observed_share", F.lit(0.0)).alias("observed_share")
     )

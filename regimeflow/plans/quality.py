@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regimeflow.functions.columns import realized_flag, parse_day_first_wallclock
-from regimeflow.operators.relations import domain
+from regimeflow.operators.relations import domain, ordered_small
 from regimeflow.plans.prepare import CLEAN_RELATIONS_SQL
 from regimeflow.schema import REGIMES
 
@@ -106,7 +106,7 @@ def failure_counts(spark: SparkSession, quarantine: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows")
     )
     reasons = domain(spark, "reason", [name for name, _ in fill_checks()], "reason_order")
-    out = reasons.join(counts, "reason", "left").orderBy("reason_order")
+    out = ordered_small(reasons.join(counts, "reason", "left"), "reason_order")
     return out.select("reason", F.coalesce("rows", F.lit(0).cast("long")).alias("rows"))
 
 
@@ -234,6 +234,12 @@ def late_fill_report(stored: DataFrame, block_rows: int = 1_000_000) -> DataFram
     ``block_rows`` consecutive rows: a window inside each block, plus the
     maximum of all earlier blocks from a table with one row per block. No
     task sees more than one block.
+
+    The block table grows with the log (one row per ``block_rows`` rows), so
+    it is joined back without a broadcast hint: the rows are already hash
+    partitioned by block for the in-block window, the join reuses that
+    partitioning, and adaptive execution still broadcasts the block table
+    when its measured size is small.
     """
     rows = stored.select("file_path", "row_index", "exec_time").withColumn(
         "_block", F.floor(F.col("row_index") / block_rows)
@@ -243,7 +249,7 @@ def late_fill_report(stored: DataFrame, block_rows: int = 1_000_000) -> DataFram
     blocks = blocks.withColumn("_before_block", F.max("_bmax").over(earlier_blocks)).drop("_bmax")
     inside = Window.partitionBy("file_path", "_block").orderBy("row_index").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_before_row", F.max("exec_time").over(inside))
-    rows = rows.join(F.broadcast(blocks), ["file_path", "_block"])
+    rows = rows.join(blocks, ["file_path", "_block"])
     newest = F.greatest("_before_block", "_before_row")
     lateness = (F.unix_micros(newest) - F.unix_micros("exec_time")) / 1e6
     late = rows.select(F.when(lateness > 0, lateness).alias("lateness"))
@@ -254,5 +260,5 @@ def late_fill_report(stored: DataFrame, block_rows: int = 1_000_000) -> DataFram
     agg = late.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("rows"), F.max("lateness").alias("max_lateness_s"))
     names = ["on_time"] + [b for b, _ in LATENESS_BANDS] + ["over_7d"]
     bands = domain(stored.sparkSession, "band", names, "band_order")
-    out = bands.join(agg, "band", "left").orderBy("band_order")
+    out = ordered_small(bands.join(agg, "band", "left"), "band_order")
     return out.select("band", F.coalesce("rows", F.lit(0).cast("long")).alias("rows"), "max_lateness_s")

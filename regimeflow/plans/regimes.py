@@ -390,7 +390,7 @@ def direction_mix_by_sentiment(spark: SparkSession, tagged: DataFrame) -> DataFr
     share = F.lit(100.0) * F.col("fills") / F.sum("fills").over(Window.partitionBy("sentiment"))
     order = domain(spark, "sentiment", REGIMES, "regime_order")
     out = counts.withColumn("share_pct", share).join(F.broadcast(order), "sentiment")
-    return out.orderBy("regime_order", "direction").select("sentiment", "direction", "fills", "share_pct")
+    return ordered_small(out, "regime_order", "direction").select("sentiment", "direction", "fills", "share_pct")
 
 
 DIRECTION_MIX_BY_SENTIMENT_SQL = CLEAN_RELATIONS_SQL + """,

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regimeflow.functions.stats import f_test_p_four_groups, significant, t_test_p_from_r
-from regimeflow.operators.relations import domain
+from regimeflow.operators.relations import domain, ordered_small
 from regimeflow.plans.prepare import CLEAN_RELATIONS_SQL
 from regimeflow.plans.regimes import strategy_label
 from regimeflow.plans.temporal import DAILY_PNL_CTE, daily_mean_pnl, daily_pnl
@@ -306,7 +306,7 @@ def bootstrap_strategy_interval(
         F.count(F.lit(1)).alias("replicates"),
     )
     names = domain(spark, "strategy", [s[0] for s in STRATEGIES], "strategy_order")
-    out = names.join(point, "strategy", "left").join(ci, "strategy", "left").orderBy("strategy_order")
+    out = ordered_small(names.join(point, "strategy", "left").join(ci, "strategy", "left"), "strategy_order")
     return out.select(
         "strategy",
         F.coalesce("trades", F.lit(0).cast("long")).alias("trades"),
