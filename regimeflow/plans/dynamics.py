@@ -8,10 +8,10 @@ one row per calendar day, so the inputs are bounded by the calendar.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regimeflow.functions.columns import win_rate
+from regimeflow.functions.columns import sum_or_zero, win_rate
 from regimeflow.operators.relations import domain, ordered_small
 from regimeflow.plans.prepare import CLEAN_RELATIONS_SQL
 from regimeflow.schema import REGIMES
@@ -135,6 +135,92 @@ FROM names n LEFT JOIN agg USING (day_kind) ORDER BY n.o
 """
 
 
+# Bands of spell age in days (first day of a spell is day 1), each named by
+# its range and starting at the lower bound given beside it.
+AGE_BANDS = [("1", 1), ("2-3", 2), ("4-7", 4), ("8-14", 8), ("15-30", 15), ("31+", 31)]
+
+
+def spell_days(index: DataFrame) -> DataFrame:
+    """``date, sentiment, spell_day`` for each labelled day: its regime and
+    how many days the regime's current spell has lasted, 1 on its first day.
+    Both windows run over one row per day, and the second reuses the
+    first's partitioning by label."""
+    labels = day_labels(index).where(F.col("label").isNotNull())
+    runs = labels.withColumn("_island", F.date_sub("date", F.row_number().over(Window.partitionBy("label").orderBy("date")).cast("int")))
+    start = F.min("date").over(Window.partitionBy("label", "_island"))
+    return runs.select("date", F.col("label").alias("sentiment"), (F.datediff("date", start) + 1).alias("spell_day"))
+
+
+def age_band(spell_day: str = "spell_day") -> Column:
+    """The ``AGE_BANDS`` name of a spell age in days."""
+    band = None
+    for name, lower in reversed(AGE_BANDS):
+        band = F.when(F.col(spell_day) >= lower, name) if band is None else band.when(F.col(spell_day) >= lower, name)
+    return band
+
+
+def regime_age_pnl(spark: SparkSession, index: DataFrame, realized: DataFrame) -> DataFrame:
+    """Realized net PnL by regime and by how long that regime's spell had
+    lasted on the trade's day: do traders do better early in a fear or
+    greed spell, or once it has settled in?
+
+    Each realized trade counts once, under its day's label (a day whose
+    index rows disagree or lack a regime has none, and its trades are left
+    out). ``days`` counts the labelled days in each cell whether or not
+    anyone traded. All 5 x 6 cells are returned; empty ones have 0 days,
+    trades and total and NULL mean and win rate.
+
+    The per-day side has one row per calendar day, so it is broadcast and
+    the trades are never shuffled for the join; the grouping combines map
+    side, so a day holding most trades costs no single task more than its
+    share of the scan.
+    """
+    ages = spell_days(index).withColumn("age_band", age_band())
+    days = ages.groupBy("sentiment", "age_band").agg(F.count(F.lit(1)).alias("days"))
+    x = F.col("net_pnl")
+    cells = realized.join(F.broadcast(ages), "date").groupBy("sentiment", "age_band").agg(
+        F.count(F.lit(1)).alias("trades"),
+        sum_or_zero(x).alias("total_pnl"),
+        F.avg(x).alias("mean_pnl"),
+        win_rate(x).alias("win_rate"),
+    )
+    bands = F.array(*[F.struct(F.lit(i).alias("band_order"), F.lit(name).alias("age_band")) for i, (name, _) in enumerate(AGE_BANDS)])
+    grid = domain(spark, "sentiment", REGIMES, "regime_order").select("sentiment", "regime_order", F.inline(bands))
+    out = grid.join(days, ["sentiment", "age_band"], "left").join(cells, ["sentiment", "age_band"], "left")
+    zero = F.lit(0).cast("long")
+    return ordered_small(out, "regime_order", "band_order").select(
+        "sentiment",
+        "age_band",
+        F.coalesce("days", zero).alias("days"),
+        F.coalesce("trades", zero).alias("trades"),
+        F.coalesce("total_pnl", F.lit(0.0)).alias("total_pnl"),
+        "mean_pnl",
+        "win_rate",
+    )
+
+
+REGIME_AGE_PNL_SQL = CLEAN_RELATIONS_SQL + DAY_LABELS_CTE + """,
+l AS (SELECT date, label, date - CAST(row_number() OVER (PARTITION BY label ORDER BY date) AS INTEGER) AS island
+      FROM day_labels WHERE label IS NOT NULL),
+ages AS (SELECT date, label AS sentiment, CAST(date - min(date) OVER (PARTITION BY label, island) AS INTEGER) + 1 AS spell_day FROM l),
+banded AS (SELECT date, sentiment,
+                  CASE WHEN spell_day >= 31 THEN '31+' WHEN spell_day >= 15 THEN '15-30' WHEN spell_day >= 8 THEN '8-14'
+                       WHEN spell_day >= 4 THEN '4-7' WHEN spell_day >= 2 THEN '2-3' ELSE '1' END AS age_band
+           FROM ages),
+d AS (SELECT sentiment, age_band, count(*) AS days FROM banded GROUP BY sentiment, age_band),
+t AS (SELECT b.sentiment, b.age_band, count(*) AS trades, sum(r.net_pnl) AS total_pnl, avg(r.net_pnl) AS mean_pnl,
+             count(*) FILTER (WHERE r.net_pnl > 0) / count(*) AS win_rate
+      FROM realized r JOIN banded b ON b.date = r.date GROUP BY b.sentiment, b.age_band),
+bands AS (SELECT * FROM (VALUES ('1', 0), ('2-3', 1), ('4-7', 2), ('8-14', 3), ('15-30', 4), ('31+', 5)) v(age_band, band_order))
+SELECT g.sentiment, bands.age_band, CAST(coalesce(d.days, 0) AS BIGINT) AS days, CAST(coalesce(t.trades, 0) AS BIGINT) AS trades,
+       coalesce(t.total_pnl, 0) AS total_pnl, t.mean_pnl, t.win_rate
+FROM regimes g CROSS JOIN bands
+LEFT JOIN d ON d.sentiment = g.sentiment AND d.age_band = bands.age_band
+LEFT JOIN t ON t.sentiment = g.sentiment AND t.age_band = bands.age_band
+ORDER BY g.regime_order, bands.band_order
+"""
+
+
 def regime_stationary_distribution(spark: SparkSession, index: DataFrame) -> DataFrame:
     """Long-run regime shares implied by the day-to-day transition matrix.
 

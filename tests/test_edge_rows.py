@@ -10,7 +10,7 @@ import math
 
 import pytest
 
-from regimeflow.plans import prepare, regimes, temporal, traders
+from regimeflow.plans import dynamics, prepare, regimes, temporal, traders
 from regimeflow.sources.tables import FEAR_GREED_SCHEMA, TRADE_FILLS_SCHEMA
 
 INDEX = [
@@ -108,3 +108,38 @@ def test_unparseable_index_date_fails(spark):
     bad = spark.createDataFrame([("2024-13-45", 10, "Fear", 0)], FEAR_GREED_SCHEMA)
     with pytest.raises(Exception):
         prepare.clean_index(bad).collect()
+
+
+def test_spell_days_restart_after_gaps_and_changes(spark):
+    # Made-up index rows: a three-day Fear spell, a missing day, Fear again,
+    # a day whose two rows disagree, then two Greed days.
+    rows = [
+        ("2024-03-01", 30, "Fear"),
+        ("2024-03-02", 31, "Fear"),
+        ("2024-03-03", 32, "Fear"),
+        ("2024-03-05", 33, "Fear"),
+        ("2024-03-06", 40, "Fear"),
+        ("2024-03-06", 60, "Greed"),
+        ("2024-03-07", 61, "Greed"),
+        ("2024-03-08", 62, "Greed"),
+    ]
+    index = prepare.clean_index(spark.createDataFrame([(d, v, c, 0) for d, v, c in rows], FEAR_GREED_SCHEMA))
+    got = {(str(r["date"]), r["sentiment"], r["spell_day"]) for r in dynamics.spell_days(index).collect()}
+    assert got == {
+        ("2024-03-01", "Fear", 1),
+        ("2024-03-02", "Fear", 2),
+        ("2024-03-03", "Fear", 3),
+        ("2024-03-05", "Fear", 1),
+        ("2024-03-07", "Greed", 1),
+        ("2024-03-08", "Greed", 2),
+    }
+
+
+def test_regime_age_pnl_counts_each_trade_once(spark, prepared):
+    out = {(r["sentiment"], r["age_band"]): r for r in dynamics.regime_age_pnl(spark, prepared.index, prepared.realized).collect()}
+    assert len(out) == 30
+    # 2024-01-30 opens an Extreme Fear spell; its two realized trades net 100 and -50.
+    first = out[("Extreme Fear", "1")]
+    assert (first["days"], first["trades"], first["total_pnl"], first["win_rate"]) == (1, 2, 50.0, 0.5)
+    assert out[("Extreme Fear", "2-3")]["days"] == 0
+    assert out[("Extreme Fear", "2-3")]["mean_pnl"] is None

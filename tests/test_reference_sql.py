@@ -64,6 +64,7 @@ CASES = {
     "account_regime_exposure": exposure.ACCOUNT_REGIME_EXPOSURE_SQL,
     "coin_regime_rotation": exposure.COIN_REGIME_ROTATION_SQL,
     "strategy_by_account": exposure.STRATEGY_BY_ACCOUNT_SQL,
+    "regime_age_pnl": dynamics.REGIME_AGE_PNL_SQL,
 }
 
 
