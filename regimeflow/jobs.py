@@ -289,6 +289,11 @@ def regime_age_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return dynamics.regime_age_pnl(spark, p.index, p.realized)
 
 
+def index_move_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prep.load(spark, data_dir)
+    return dynamics.index_move_pnl(spark, p.index, p.realized)
+
+
 def regime_stationary_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return dynamics.regime_stationary_distribution(spark, prep.load(spark, data_dir).index)
 

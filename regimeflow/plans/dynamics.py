@@ -221,6 +221,95 @@ ORDER BY g.regime_order, bands.band_order
 """
 
 
+# Bands of the day-over-day index move in points, each named and starting
+# at the lower bound given beside it (the first band has no lower bound).
+MOVE_BANDS = [("fall 10+", None), ("fall 3-9", -9), ("flat", -2), ("rise 3-9", 3), ("rise 10+", 10)]
+
+
+def day_values(index: DataFrame) -> DataFrame:
+    """``date, value`` for every index date; value NULL when the date's rows
+    disagree or any of them has no index value."""
+    per_date = index.where(F.col("date").isNotNull()).groupBy("date").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count("fg_value").alias("_nn"),
+        F.min("fg_value").alias("_lo"),
+        F.max("fg_value").alias("_hi"),
+    )
+    value = F.when((F.col("_n") == F.col("_nn")) & (F.col("_lo") == F.col("_hi")), F.col("_lo"))
+    return per_date.select("date", value.alias("value"))
+
+
+def index_moves(index: DataFrame) -> DataFrame:
+    """``date, move, move_band`` for each day with a value whose previous
+    calendar day has one too: the index change into that day."""
+    values = day_values(index).where(F.col("value").isNotNull())
+    prev = values.select(F.date_add("date", 1).alias("date"), F.col("value").alias("_prev"))
+    moves = values.join(prev, "date").select("date", (F.col("value") - F.col("_prev")).alias("move"))
+    band = None
+    for name, lower in reversed(MOVE_BANDS):
+        cond = F.lit(True) if lower is None else F.col("move") >= lower
+        band = F.when(cond, name) if band is None else band.when(cond, name)
+    return moves.withColumn("move_band", band)
+
+
+def index_move_pnl(spark: SparkSession, index: DataFrame, realized: DataFrame) -> DataFrame:
+    """Realized net PnL on days after the index fell sharply, fell, held,
+    rose or rose sharply from the day before: do traders gain or lose when
+    sentiment swings?
+
+    A day counts when it and the calendar day before each have one agreed
+    index value. Each realized trade counts once, under its day's band;
+    ``days`` counts the days in each band whether or not anyone traded.
+    All five bands are returned; empty ones have 0 days, trades and total.
+
+    The per-day side holds one row per calendar day and is broadcast, so the
+    trades are not shuffled for the join and are combined map side before
+    the grouping shuffle.
+    """
+    moves = index_moves(index)
+    days = moves.groupBy("move_band").agg(F.count(F.lit(1)).alias("days"))
+    x = F.col("net_pnl")
+    cells = realized.join(F.broadcast(moves), "date").groupBy("move_band").agg(
+        F.count(F.lit(1)).alias("trades"),
+        sum_or_zero(x).alias("total_pnl"),
+        F.avg(x).alias("mean_pnl"),
+        win_rate(x).alias("win_rate"),
+    )
+    names = domain(spark, "move_band", [name for name, _ in MOVE_BANDS], "band_order")
+    out = names.join(days, "move_band", "left").join(cells, "move_band", "left")
+    zero = F.lit(0).cast("long")
+    return ordered_small(out, "band_order").select(
+        "move_band",
+        F.coalesce("days", zero).alias("days"),
+        F.coalesce("trades", zero).alias("trades"),
+        F.coalesce("total_pnl", F.lit(0.0)).alias("total_pnl"),
+        "mean_pnl",
+        "win_rate",
+    )
+
+
+INDEX_MOVE_PNL_SQL = CLEAN_RELATIONS_SQL + """,
+day_values AS (
+  SELECT date, CASE WHEN count(*) = count(fg_value) AND min(fg_value) = max(fg_value) THEN min(fg_value) END AS value
+  FROM clean_index WHERE date IS NOT NULL GROUP BY date),
+moves AS (SELECT a.date, a.value - b.value AS move
+          FROM day_values a JOIN day_values b ON b.date = a.date - 1
+          WHERE a.value IS NOT NULL AND b.value IS NOT NULL),
+banded AS (SELECT date, CASE WHEN move >= 10 THEN 'rise 10+' WHEN move >= 3 THEN 'rise 3-9' WHEN move >= -2 THEN 'flat'
+                             WHEN move >= -9 THEN 'fall 3-9' ELSE 'fall 10+' END AS move_band
+           FROM moves),
+d AS (SELECT move_band, count(*) AS days FROM banded GROUP BY move_band),
+t AS (SELECT b.move_band, count(*) AS trades, sum(r.net_pnl) AS total_pnl, avg(r.net_pnl) AS mean_pnl,
+             count(*) FILTER (WHERE r.net_pnl > 0) / count(*) AS win_rate
+      FROM realized r JOIN banded b ON b.date = r.date GROUP BY b.move_band),
+names AS (SELECT * FROM (VALUES ('fall 10+', 0), ('fall 3-9', 1), ('flat', 2), ('rise 3-9', 3), ('rise 10+', 4)) v(move_band, o))
+SELECT n.move_band, CAST(coalesce(d.days, 0) AS BIGINT) AS days, CAST(coalesce(t.trades, 0) AS BIGINT) AS trades,
+       coalesce(t.total_pnl, 0) AS total_pnl, t.mean_pnl, t.win_rate
+FROM names n LEFT JOIN d ON d.move_band = n.move_band LEFT JOIN t ON t.move_band = n.move_band
+ORDER BY n.o
+"""
+
+
 def regime_stationary_distribution(spark: SparkSession, index: DataFrame) -> DataFrame:
     """Long-run regime shares implied by the day-to-day transition matrix.
 

@@ -143,3 +143,23 @@ def test_regime_age_pnl_counts_each_trade_once(spark, prepared):
     assert (first["days"], first["trades"], first["total_pnl"], first["win_rate"]) == (1, 2, 50.0, 0.5)
     assert out[("Extreme Fear", "2-3")]["days"] == 0
     assert out[("Extreme Fear", "2-3")]["mean_pnl"] is None
+
+
+def test_index_move_bands_at_their_edges(spark):
+    # Made-up index values chosen so the day-over-day moves hit each band
+    # edge; 2024-04-11 is missing and 2024-04-13 has two disagreeing rows.
+    values = [50, 40, 31, 28, 26, 28, 31, 40, 50]
+    rows = [(f"2024-04-{i + 1:02d}", v, "Neutral") for i, v in enumerate(values)]
+    rows += [("2024-04-12", 50, "Neutral"), ("2024-04-13", 50, "Neutral"), ("2024-04-13", 51, "Neutral"), ("2024-04-14", 52, "Neutral")]
+    index = prepare.clean_index(spark.createDataFrame([(d, v, c, 0) for d, v, c in rows], FEAR_GREED_SCHEMA))
+    got = {str(r["date"]): (r["move"], r["move_band"]) for r in dynamics.index_moves(index).collect()}
+    assert got == {
+        "2024-04-02": (-10, "fall 10+"),
+        "2024-04-03": (-9, "fall 3-9"),
+        "2024-04-04": (-3, "fall 3-9"),
+        "2024-04-05": (-2, "flat"),
+        "2024-04-06": (2, "flat"),
+        "2024-04-07": (3, "rise 3-9"),
+        "2024-04-08": (9, "rise 3-9"),
+        "2024-04-09": (10, "rise 10+"),
+    }
