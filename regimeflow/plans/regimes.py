@@ -254,43 +254,51 @@ FROM regimes r LEFT JOIN agg USING (sentiment) ORDER BY r.regime_order
 """
 
 
-def top_coins(tagged: DataFrame, k: int = 6) -> list[str]:
-    """The k coins with the most rows (ties by ascending coin); a top-k
-    report, so only k names reach the driver."""
-    ranked = (
-        tagged.where(F.col("coin").isNotNull())
-        .groupBy("coin")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), "coin")
-        .limit(k)
-    )
-    return [r["coin"] for r in ranked.collect()]
-
-
 def coin_preference(spark: SparkSession, tagged: DataFrame, k: int = 6) -> DataFrame:
     """USD volume and its share per regime among the k most traded coins.
 
-    The coins are chosen once over all regimes; one pass over the tagged
-    trades then sums each chosen coin's volume per regime with conditional
-    sums, so regimes that occur at all get a row per coin (0 when the coin is
-    absent there) and absent regimes get NULL.
+    The coins are chosen once over all regimes, by row count (ties by
+    ascending coin). The trades are scanned once into an aggregate per
+    (regime, coin), partially combined before the shuffle; it holds at most
+    five rows per coin, so ranking the coins over it is a small window, and
+    one global aggregate of it yields every (regime, rank) volume, which
+    regimes occur and each rank's coin. Regimes that occur at all get a row
+    per chosen coin (0 when the coin is absent there); absent regimes get
+    NULL volume and share.
     """
-    coins = top_coins(tagged, k)
-    if not coins:
-        return spark.createDataFrame([], "sentiment string, coin string, volume_usd double, share_pct double")
-    per_regime = tagged.groupBy("sentiment").agg(
-        *[sum_or_zero(F.when(F.col("coin") == c, F.col("size_usd"))).alias(f"_c{i}") for i, c in enumerate(coins)]
+    cells = tagged.groupBy("sentiment", "coin").agg(
+        F.count(F.lit(1)).alias("_n"), sum_or_zero("size_usd").alias("volume_usd")
     )
-    cells = F.array(*[F.struct(F.lit(i).alias("coin_rank"), F.col(f"_c{i}").alias("volume_usd")) for i in range(len(coins))])
-    stacked = per_regime.select("sentiment", F.inline(cells))
-    stacked = stacked.withColumn(
+    # At most five rows per coin: one shuffle gathers them into a single
+    # partition, which both windows and the global aggregate below accept
+    # without further exchanges (the aggregate above stays parallel).
+    cells = cells.repartition(1)
+    cells = cells.withColumn("_rows", F.sum("_n").over(Window.partitionBy("coin")))
+    by_rows = Window.orderBy(F.col("coin").isNull(), F.desc("_rows"), "coin")
+    cells = cells.withColumn("coin_rank", F.when(F.col("coin").isNotNull(), F.dense_rank().over(by_rows) - 1))
+    measures = [F.max(F.when(F.col("coin_rank") == i, F.col("coin"))).alias(f"_coin{i}") for i in range(k)]
+    for r, regime in enumerate(REGIMES):
+        in_regime = F.col("sentiment") == regime
+        measures.append(F.count_if(in_regime).alias(f"_seen{r}"))
+        measures += [sum_or_zero(F.when(in_regime & (F.col("coin_rank") == i), F.col("volume_usd"))).alias(f"_v{r}_{i}") for i in range(k)]
+    totals = cells.agg(*measures)
+    grid = F.array(*[
+        F.struct(
+            F.lit(regime).alias("sentiment"),
+            F.lit(r).alias("regime_order"),
+            F.lit(i).alias("coin_rank"),
+            F.col(f"_coin{i}").alias("coin"),
+            F.when(F.col(f"_seen{r}") > 0, F.col(f"_v{r}_{i}")).alias("volume_usd"),
+        )
+        for r, regime in enumerate(REGIMES)
+        for i in range(k)
+    ])
+    rows = totals.select(F.inline(grid)).where(F.col("coin").isNotNull())
+    rows = rows.withColumn(
         "share_pct",
         F.try_divide(F.lit(100.0) * F.col("volume_usd"), F.sum("volume_usd").over(Window.partitionBy("sentiment"))),
     )
-    names = F.array(*[F.struct(F.lit(i).alias("coin_rank"), F.lit(c).alias("coin")) for i, c in enumerate(coins)])
-    grid = domain(spark, "sentiment", REGIMES, "regime_order").select("sentiment", "regime_order", F.inline(names))
-    out = ordered_small(grid.join(stacked, ["sentiment", "coin_rank"], "left"), "regime_order", "coin_rank")
-    return out.select("sentiment", "coin", "volume_usd", "share_pct")
+    return ordered_small(rows, "regime_order", "coin_rank").select("sentiment", "coin", "volume_usd", "share_pct")
 
 
 COIN_PREFERENCE_SQL = CLEAN_RELATIONS_SQL + """,
