@@ -344,7 +344,6 @@ def key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
         significance.headline_tests(p.tagged_realized, p.index),
         traders.trader_summary(profile),
         regimes.strategy_comparison(spark, p.tagged_realized),
-        regimes.sentiment_distribution(spark, p.index),
         p.index,
     )
 

@@ -50,7 +50,6 @@ def key_insights(
     tests: DataFrame,
     summary: DataFrame,
     strategies: DataFrame,
-    distribution: DataFrame,
     index: DataFrame,
 ) -> DataFrame:
     """Eight findings as ``n, subject, value, line``."""
@@ -68,9 +67,10 @@ def key_insights(
         F.col("profitable").cast("double").alias("value"),
     )
     strategy = _extreme(strategies, "strategy", "avg_net_pnl", [s[0] for s in STRATEGIES], True)
-    fear_days = distribution.agg(F.sum(F.when(F.col("sentiment").isin(FEAR_SIDE), F.col("days"))).alias("d"))
-    all_days = index.agg(F.count(F.lit(1)).alias("i"))
-    fear = fear_days.withColumn("_one", F.lit(1)).join(all_days.withColumn("_one", F.lit(1)), "_one").select(
+    # Index rows on the fear side (as counted per regime by the sentiment
+    # distribution) and all index rows, from one aggregate.
+    days = index.agg(F.count_if(F.col("sentiment").isin(FEAR_SIDE)).alias("d"), F.count(F.lit(1)).alias("i"))
+    fear = days.select(
         F.concat_ws(" / ", F.col("d").cast("string"), F.col("i").cast("string")).alias("subject"),
         F.try_divide(F.col("d") * 100.0, F.col("i")).alias("value"),
     )
@@ -148,10 +148,7 @@ def full_report_run(spark: SparkSession, index_raw: DataFrame, trades_raw: DataF
             "statistical_tests": tests,
             "strategy_comparison": strategies,
         }
-        insights = key_insights(
-            pnl, tests, traders.trader_summary(profile), strategies,
-            regimes.sentiment_distribution(spark, p.index), p.index,
-        )
+        insights = key_insights(pnl, tests, traders.trader_summary(profile), strategies, p.index)
         counts = []
         for name, df in tables.items():
             file_name, header = OUTPUT_HEADERS[name]
