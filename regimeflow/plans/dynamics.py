@@ -75,11 +75,18 @@ FROM g ORDER BY fo, tor
 """
 
 
-def regime_spells(index: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive calendar days with the same label."""
+def labelled_runs(index: DataFrame) -> DataFrame:
+    """``date, label, _island`` for each labelled day; consecutive days with
+    the same label share an ``_island`` value (gaps and islands over one row
+    per day)."""
     labels = day_labels(index).where(F.col("label").isNotNull())
     order = Window.partitionBy("label").orderBy("date")
-    runs = labels.withColumn("_island", F.date_sub("date", F.row_number().over(order).cast("int")))
+    return labels.withColumn("_island", F.date_sub("date", F.row_number().over(order).cast("int")))
+
+
+def regime_spells(index: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive calendar days with the same label."""
+    runs = labelled_runs(index)
     return (
         runs.groupBy("label", "_island")
         .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).cast("int").alias("days"))
@@ -145,8 +152,7 @@ def spell_days(index: DataFrame) -> DataFrame:
     how many days the regime's current spell has lasted, 1 on its first day.
     Both windows run over one row per day, and the second reuses the
     first's partitioning by label."""
-    labels = day_labels(index).where(F.col("label").isNotNull())
-    runs = labels.withColumn("_island", F.date_sub("date", F.row_number().over(Window.partitionBy("label").orderBy("date")).cast("int")))
+    runs = labelled_runs(index)
     start = F.min("date").over(Window.partitionBy("label", "_island"))
     return runs.select("date", F.col("label").alias("sentiment"), (F.datediff("date", start) + 1).alias("spell_day"))
 
