@@ -9,6 +9,7 @@ distance, and one occurrence of each connected group stays.
 from __future__ import annotations
 
 from itertools import combinations
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,9 @@ MAX_BITS = 3
 #: Widths of the blocks; two more than MAX_BITS, so two blocks always agree.
 BLOCKS = (13, 13, 13, 13, 12)
 
-#: Words whose hash bits are in memory at a time.
-CHUNK_WORDS = 1 << 16
+#: Words whose hash bits are in memory at a time, and words that a task
+#: remembers the hashes of.
+CHUNK_WORDS, TASK_WORDS = 1 << 16, 1_000_000
 
 #: Characters in one part of a group; two parts are compared in one task.
 PART_CHARS = 4_000_000
@@ -62,20 +64,42 @@ def line_hashes(text: bytes | None) -> tuple[list[int], list[int], list[bytes],
     return numbers, exact, lines, words, np.repeat(np.arange(len(owner)), owner)
 
 
-def simhashes(words: list[bytes], owner: np.ndarray, count: int) -> np.ndarray:
+class WordHashes(dict):
+    """Hashes by word, so that a frequent word is hashed once."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= TASK_WORDS:
+            self.clear()
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
+def simhashes(words: list[bytes], owner: np.ndarray, count: int, known: WordHashes) -> np.ndarray:
     """SimHash of each of ``count`` lines: a bit is set if more than half of the
     hashes of the line's words have it set."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     sums = np.zeros((count, 64), np.int64)
     for at in range(0, len(words), CHUNK_WORDS):
         part = owner[at : at + CHUNK_WORDS]
-        first = np.flatnonzero(np.diff(part, prepend=-1))
-        bits = np.unpackbits(hashes[at : at + CHUNK_WORDS].view(np.uint8).reshape(-1, 8), axis=1)
-        sums[part[first]] += np.add.reduceat(bits, first, axis=0, dtype=np.int64)
+        # One byte for each bit, added eight bytes at a time: none can overflow
+        # in stretches of up to 255 words.
+        cut = np.diff(part, prepend=-1) != 0
+        cut[::255] = True
+        first = np.flatnonzero(cut)
+        bits = np.unpackbits(hashes[at : at + CHUNK_WORDS].view(np.uint8).reshape(-1, 8), axis=1).view(np.uint64)
+        np.add.at(sums, part[first], np.add.reduceat(bits, first, axis=0).view(np.uint8))
     sizes = np.bincount(owner, minlength=count)[:, None]
     return np.packbits(2 * sums > sizes, axis=1).view(np.int64)[:, 0]
 
 
+def without_common_ends(a: bytes, b: bytes) -> tuple[bytes, bytes]:
+    """Both texts without their common start and end, which no edit touches."""
+    start = len(commonprefix((a, b)))
+    a, b = a[start:], b[start:]
+    end = len(commonprefix((a[::-1], b[::-1])))
+    return a[: len(a) - end], b[: len(b) - end]
+
+
 def edit_distance(a: bytes, b: bytes) -> int:
     """Levenshtein distance; a column of the table is held as two bit sets of
     where its values rise and fall by one."""
@@ -99,7 +123,7 @@ def edit_distance(a: bytes, b: bytes) -> int:
 def similar(a: bytes, b: bytes, percent: int) -> bool:
     longer = max(len(a), len(b))
     allowed = (100 - percent) * longer
-    return 100 * abs(len(a) - len(b)) <= allowed and 100 * edit_distance(a, b) <= allowed
+    return 100 * abs(len(a) - len(b)) <= allowed and 100 * edit_distance(*without_common_ends(a, b)) <= allowed
 
 
 def _block_keys(simhash: Column) -> Column:
@@ -135,7 +159,11 @@ def _candidates(lines: DataFrame) -> DataFrame:
 
 
 def _verified(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the lines of each group by edit similarity."""
+    """Links that connect the near-duplicates in each group of candidates.
+
+    Each line is compared only with those that the search has not reached yet,
+    so a tight group takes about one comparison for each member.
+    """
     bits = membership_bits(groups, F.col("node"))
 
     def start():
@@ -159,18 +187,21 @@ def _verified(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        waiting = sorted(zip(table["node"].to_pylist(), table["line"].to_pylist(), strict=True))
-        a, b = [], []
-        while waiting:
-            reached = [waiting.pop()]
-            while reached and waiting:
-                node, line = reached.pop()
-                found = [other for other in waiting if similar(line, other[1], percent)]
-                a += [node] * len(found)
-                b += [other[0] for other in found]
+        nodes, lines = table["node"].to_numpy(), table["line"].to_pylist()
+        words = [line.split() for line in lines]
+        owner = np.repeat(np.arange(len(lines)), [len(w) for w in words])
+        hashes = simhashes([w for line in words for w in line], owner, len(lines), WordHashes())
+        waiting, a, b = np.arange(len(lines)), [], []
+        while len(waiting):
+            reached, waiting = [waiting[0]], waiting[1:]
+            while reached and len(waiting):
+                x = reached.pop()
+                close = waiting[np.bitwise_count((hashes[waiting] ^ hashes[x]).view(np.uint64)) <= MAX_BITS]
+                found = [y for y in close if similar(lines[x], lines[y], percent)]
+                a += [int(nodes[x])] * len(found)
+                b += nodes[found].tolist() if found else []
                 reached += found
-                gone = {other[0] for other in found}
-                waiting = [other for other in waiting if other[0] not in gone]
+                waiting = np.setdiff1d(waiting, found, assume_unique=True) if found else waiting
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return paired.groupBy("root", "low", "high").applyInArrow(compare, "a long, b long")
@@ -190,9 +221,11 @@ def repeated_lines(docs: DataFrame, key: str, percent: int = 80) -> DataFrame:
     """
 
     def start():
+        known = WordHashes()
+
         def measure(text: bytes | None) -> tuple:
             numbers, exact, _, words, owner = line_hashes(text)
-            return numbers, exact, simhashes(words, owner, len(numbers)) if numbers else []
+            return numbers, exact, simhashes(words, owner, len(numbers), known) if numbers else []
 
         return measure
 

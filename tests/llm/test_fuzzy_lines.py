@@ -25,7 +25,7 @@ def brute_force(rows, percent=80):
     lines = []
     for row, (key, text) in enumerate(rows):
         numbers, exact, forms, words, owner = fl.line_hashes(text.encode() if text is not None else None)
-        hashes = fl.simhashes(words, owner, len(numbers)) if numbers else []
+        hashes = fl.simhashes(words, owner, len(numbers), fl.WordHashes()) if numbers else []
         lines += [(key is None, key, n, row, e, f, int(h)) for n, e, f, h in zip(numbers, exact, forms, hashes)]
     root = {line[4]: line[4] for line in lines}
 
