@@ -2,12 +2,14 @@
 
 Each normalised line gets a 64-bit SimHash of its words. Hashes are cut into
 five blocks; two that differ in at most three bits agree on at least two
-blocks, so lines meet on pairs of blocks. Lines that meet are compared by edit
-distance, and one occurrence of each connected group stays.
+blocks, so lines meet on pairs of blocks. Lines that meet are compared by the edit
+distance of their words, and one occurrence of each connected group stays.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
 from itertools import combinations
 from os.path import commonprefix
 
@@ -92,26 +94,26 @@ def simhashes(words: list[bytes], owner: np.ndarray, count: int, known: WordHash
     return np.packbits(2 * sums > sizes, axis=1).view(np.int64)[:, 0]
 
 
-def without_common_ends(a: bytes, b: bytes) -> tuple[bytes, bytes]:
-    """Both texts without their common start and end, which no edit touches."""
+def without_common_ends(a: list[bytes], b: list[bytes]) -> tuple[list[bytes], list[bytes]]:
+    """Both word lists without their common start and end, which no edit touches."""
     start = len(commonprefix((a, b)))
     a, b = a[start:], b[start:]
     end = len(commonprefix((a[::-1], b[::-1])))
     return a[: len(a) - end], b[: len(b) - end]
 
 
-def edit_distance(a: bytes, b: bytes) -> int:
-    """Levenshtein distance; a column of the table is held as two bit sets of
+def edit_distance(a: Sequence, b: Sequence) -> int:
+    """Levenshtein distance of two sequences; a column of the table is held as two bit sets of
     where its values rise and fall by one."""
-    places: dict[int, int] = {}
-    for i, char in enumerate(a):
-        places[char] = places.get(char, 0) | 1 << i
+    places = defaultdict(int)
+    for i, item in enumerate(a):
+        places[item] |= 1 << i
     every, last, distance = (1 << len(a)) - 1, 1 << max(0, len(a) - 1), len(a)
     if not a:
         return len(b)
     rise, fall = every, 0
-    for char in b:
-        same = places.get(char, 0)
+    for item in b:
+        same = places.get(item, 0)
         diagonal = (((same & rise) + rise) ^ rise) | same | fall
         up, down = fall | (every & ~(diagonal | rise)), rise & diagonal
         distance += bool(up & last) - bool(down & last)
@@ -120,7 +122,9 @@ def edit_distance(a: bytes, b: bytes) -> int:
     return distance
 
 
-def similar(a: bytes, b: bytes, percent: int) -> bool:
+def similar(a: list[bytes], b: list[bytes], percent: int) -> bool:
+    """Whether an edit of words turns one line into the other and leaves at least
+    ``percent`` of the longer one."""
     longer = max(len(a), len(b))
     allowed = (100 - percent) * longer
     return 100 * abs(len(a) - len(b)) <= allowed and 100 * edit_distance(*without_common_ends(a, b)) <= allowed
@@ -197,7 +201,7 @@ def _verified(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
             while reached and len(waiting):
                 x = reached.pop()
                 close = waiting[np.bitwise_count((hashes[waiting] ^ hashes[x]).view(np.uint64)) <= MAX_BITS]
-                found = [y for y in close if similar(lines[x], lines[y], percent)]
+                found = [y for y in close if similar(words[x], words[y], percent)]
                 a += [int(nodes[x])] * len(found)
                 b += nodes[found].tolist() if found else []
                 reached += found
@@ -214,7 +218,7 @@ def repeated_lines(docs: DataFrame, key: str, percent: int = 80) -> DataFrame:
     Lines are compared by their words, ASCII letters in lower case; those with
     fewer than MIN_WORDS words are ignored. Two distinct lines belong together
     if their SimHashes differ in at most MAX_BITS bits and their edit
-    similarity is ``percent`` or more, directly or through others. Of each
+    similarity, in words, is ``percent`` or more, directly or through others. Of each
     group the occurrence with the smallest key and line stays (a null key comes
     last); rows repeated with the same key count as separate texts. Null and
     empty texts have no lines.

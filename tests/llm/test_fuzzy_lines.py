@@ -37,7 +37,7 @@ def brute_force(rows, percent=80):
     forms = {line[4]: line[5:] for line in lines}
     for a, (form, one) in forms.items():
         for b, (other, two) in forms.items():
-            if a < b and ((one ^ two) & (2**64 - 1)).bit_count() <= fl.MAX_BITS and fl.similar(form, other, percent):
+            if a < b and ((one ^ two) & (2**64 - 1)).bit_count() <= fl.MAX_BITS and fl.similar(form.split(), other.split(), percent):
                 root[find(a)] = find(b)
     groups = {}
     for line in lines:
