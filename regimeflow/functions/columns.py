@@ -13,7 +13,7 @@ from regimeflow.schema import RATIO_GUARD
 
 # Day-first wall clock as the venue exports it: d-m-yyyy H:M, one or two
 # digits per field except the year.
-_IST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})$"
+_IST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})\z"
 
 
 def col(c: str | Column) -> Column:

@@ -4,21 +4,11 @@ For a group of n values sorted ascending, quantile q sits at position
 ``(n - 1) * q`` and is interpolated between its two neighbours (the default
 of pandas and NumPy).
 
-Spark's ``percentile`` aggregate keeps every distinct value of a group in one
-task's memory. That is right for bounded groups and wrong for a regime that
-holds a third of a 100 TB trade log. ``exact_quantiles`` therefore measures
-the largest group first and switches to a distributed rank selection above
-``in_memory_limit`` values:
-
-1. range-partition and sort the values by (group, value); the range
-   partitioner samples the data, so one huge group is spread over many
-   tasks;
-2. number the rows inside each partition and cut lineage with a reliable
-   checkpoint;
-3. count rows per (partition, group) (a small table), turn the counts into
-   the rank at which each block starts, and compute the row ids holding the
-   target ranks;
-4. fetch just those rows with a broadcast join and interpolate.
+Two passes find it without sorting the values. An approximate percentile with
+a guaranteed rank error brackets each position; then the values below a
+bracket, inside it and above it are counted, those inside by value. Repeated
+values collapse before the shuffle, and only the few distinct values inside a
+bracket are ordered.
 """
 
 from __future__ import annotations
@@ -28,99 +18,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regimeflow.session import shared_dir
-
-# Largest group that the in-memory percentile aggregate may hold.
-IN_MEMORY_LIMIT = 5_000_000
-
-
-def _names(probs: Sequence[float], names: Sequence[str] | None) -> list[str]:
-    return list(names) if names else [f"q_{str(p).replace('.', '_')}" for p in probs]
+# A bracket's ends are off by at most one value in this many.
+ACCURACY = 10_000
 
 
 def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str] | None = None,
-    in_memory_limit: int = IN_MEMORY_LIMIT,
-    num_partitions: int | None = None,
-    largest: int | None = None,
+    df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str], accuracy: int = ACCURACY
 ) -> DataFrame:
     """One row per group with at least one non-NULL value: keys + one
-    column per probability. NULL values are skipped.
-
-    ``largest`` is the size of the largest group when the caller already
-    knows it (for example from an aggregate it computes anyway); otherwise
-    one small aggregation measures it.
-    """
-    names = _names(probs, names)
+    column per probability. NULL values are skipped."""
+    keys = list(keys)
     values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    if largest is None:
-        largest = values.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= in_memory_limit:
-        return in_memory_quantiles(values, keys, "_v", probs, names)
-    return distributed_quantiles(values, keys, "_v", probs, names, num_partitions)
-
-
-def in_memory_quantiles(
-    values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]
-) -> DataFrame:
-    q = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]))
-    out = values.groupBy(*keys).agg(q.alias("_q"))
-    return out.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
-
-def distributed_quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    num_partitions: int | None = None,
-) -> DataFrame:
-    spark = values.sparkSession
-    shared_dir(spark)  # make sure a reliable checkpoint folder exists
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = (
-        values.repartitionByRange(n_parts, *keys, value)
-        .sortWithinPartitions(*keys, value)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    blocks = ranked.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_rid").alias("_first"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    totals = blocks.groupBy(*keys).agg(F.sum("_cnt").alias("_n"))
-    # Positions of the wanted quantiles, and the two 1-based ranks around each.
-    targets = totals.select(
-        *keys,
-        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_qi", "_p"),
-        "_n",
-    ).withColumn("_pos", (F.col("_n") - 1) * F.col("_p"))
-    targets = targets.withColumns(
-        {
-            "_lo": F.floor("_pos").cast("long") + 1,
-            "_hi": F.ceil("_pos").cast("long") + 1,
-            "_frac": F.col("_pos") - F.floor("_pos"),
-        }
-    )
-    ranks = targets.select(*keys, "_qi", F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    located = ranks.join(blocks, list(keys)).where(
-        (F.col("_rank") > F.col("_offset")) & (F.col("_rank") <= F.col("_offset") + F.col("_cnt"))
+    slack = 2.0 / accuracy
+    ends = [F.lit(min(1.0, max(0.0, p + side))) for p in probs for side in (-slack, slack)]
+    rough = values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", F.array(*ends), F.lit(accuracy)).alias("_ends")
     )
-    wanted = located.select(*keys, "_rank", (F.col("_first") + F.col("_rank") - F.col("_offset") - 1).alias("_rid"))
-    picked = ranked.select("_rid", value).join(F.broadcast(wanted), "_rid").select(*keys, "_rank", value)
-    lo = picked.withColumnRenamed("_rank", "_lo").withColumnRenamed(value, "_vlo")
-    hi = picked.withColumnRenamed("_rank", "_hi").withColumnRenamed(value, "_vhi")
-    resolved = (
-        targets.join(lo, [*keys, "_lo"])
-        .join(hi, [*keys, "_hi"])
-        .select(*keys, "_qi", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_q"))
+    wanted = [F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"), F.col("_ends")[2 * i].alias("from"), F.col("_ends")[2 * i + 1].alias("to")) for i, p in enumerate(probs)]
+    brackets = rough.select(*[F.col(k).alias(f"_k{j}") for j, k in enumerate(keys)], "_n", F.array(*wanted).alias("_wanted"))
+    same_group = [F.col(k).eqNullSafe(F.col(f"_k{j}")) for j, k in enumerate(keys)]
+    placed = values.join(brackets, same_group).select(*keys, "_v", "_n", F.explode("_wanted").alias("_w"))
+    side = F.when(F.col("_v") < F.col("_w.from"), -1).when(F.col("_v") > F.col("_w.to"), 1).otherwise(0)
+    counted = (
+        placed.select(*keys, "_n", F.col("_w.i").alias("_i"), F.col("_w.p").alias("_p"), side.alias("_side"), "_v")
+        .groupBy(*keys, "_n", "_i", "_p", "_side", F.when(F.col("_side") == 0, F.col("_v")).alias("_inside"))
+        .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_least"), F.max("_v").alias("_most"))
     )
-    wide = resolved.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(n) for i, n in enumerate(names)]
+    # The values beside a bracket are its neighbours in rank: the largest one
+    # below it and the smallest one above it.
+    order = Window.partitionBy(*keys, "_i").orderBy("_side", "_inside")
+    position = (F.col("_n") - 1) * F.col("_p")
+    ranked = counted.withColumn("_end", F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, 0))).withColumn("_at", position)
+
+    def value_at(rank):
+        here = (rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_c"))
+        return F.max(F.when(here, F.when(F.col("_side") < 0, F.col("_most")).otherwise(F.col("_least"))))
+
+    found = ranked.groupBy(*keys, "_i").agg(
+        value_at(F.floor("_at")).alias("_lo"), value_at(F.ceil("_at")).alias("_hi"), F.first("_at").alias("_at")
     )
-    return wide
+    between = F.col("_lo") + (F.col("_at") - F.floor("_at")) * (F.col("_hi") - F.col("_lo"))
+    return found.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, between)).alias(n) for i, n in enumerate(names)])

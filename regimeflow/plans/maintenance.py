@@ -6,11 +6,13 @@ number of partitions. A merge rewrites only the buckets that corrections
 touch: their new contents are materialized with a reliable checkpoint (which
 also cuts the lineage back to the files about to be replaced) and written
 with dynamic partition overwrite, so untouched buckets are never read or
-rewritten.
+rewritten. Cancelled fills stay in the table, marked, so that later corrections
+still find them; readers do not see them.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,12 +31,13 @@ def trade_bucket(buckets: int = TRADE_BUCKETS) -> F.Column:
 
 def create_trade_table(raw_fills: DataFrame, path: str, buckets: int = TRADE_BUCKETS) -> None:
     """One row per trade_id (copies of a fill are identical), bucketed."""
-    table = raw_fills.dropDuplicates(["trade_id"]).select(MERGED_COLUMNS).withColumn("bucket", trade_bucket(buckets))
-    table.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    table = raw_fills.dropDuplicates(["trade_id"]).select(*MERGED_COLUMNS, F.lit(False).alias("cancelled"))
+    table = table.withColumn("bucket", trade_bucket(buckets)).hint("rebalance", "bucket")
+    table.write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def read_trade_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(MERGED_COLUMNS)
+    return spark.read.parquet(path).where(~F.col("cancelled")).select(MERGED_COLUMNS)
 
 
 def fold_amendments(amendments: DataFrame) -> DataFrame:
@@ -61,30 +64,28 @@ def apply_folds(
     replayed stream batch) leaves the table unchanged.
     """
     shared_dir(spark)
-    folds = folds.withColumn("bucket", trade_bucket(buckets))
+    folds = folds.withColumnRenamed("cancelled", "cancel").withColumn("bucket", trade_bucket(buckets))
     touched = [r["bucket"] for r in folds.select("bucket").distinct().collect()]  # at most `buckets` values
     table = spark.read.parquet(table_path)
     current = table.where(F.col("bucket").isin(touched)) if touched else table.limit(0)
     unmatched = folds.join(current.select("trade_id"), "trade_id", "left_anti").drop("bucket")
     unmatched = unmatched.checkpoint()
     joined = current.join(folds.drop("bucket"), "trade_id", "left")
-    merged = joined.where(~F.coalesce("cancelled", F.lit(False))).withColumns(
-        {"closed_pnl": F.coalesce("new_pnl", "closed_pnl"), "fee": F.coalesce("new_fee", "fee")}
-    ).select(*MERGED_COLUMNS, "bucket")
+    merged = joined.withColumns(
+        {
+            "closed_pnl": F.coalesce("new_pnl", "closed_pnl"),
+            "fee": F.coalesce("new_fee", "fee"),
+            "cancelled": F.col("cancelled") | F.coalesce("cancel", F.lit(False)),
+        }
+    ).select(*MERGED_COLUMNS, "cancelled", "bucket")
     merged = merged.checkpoint()
     (
-        merged.repartition("bucket")
+        merged.hint("rebalance", "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(table_path)
     )
-    # A touched bucket left without rows gets no output above; replace it
-    # with an empty file so its cancelled fills disappear too.
-    written = {r["bucket"] for r in merged.select("bucket").distinct().collect()}
-    for b in sorted(set(touched) - written):
-        empty = spark.createDataFrame([], merged.drop("bucket").schema)
-        empty.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/bucket={b}")
     return unmatched
 
 
@@ -104,7 +105,7 @@ def write_tagged_partitions(tagged: DataFrame, path: str) -> DataFrame:
     the partitions written, and return rows and realized rows per written
     partition as read back from the table."""
     (
-        tagged.repartition("month", "sentiment")
+        tagged.hint("rebalance", "month", "sentiment")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month", "sentiment")
@@ -135,7 +136,9 @@ def upsert_index_publication(spark: SparkSession, table_path: str, publication:
     pub = pub.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r")
     try:
         current = spark.read.parquet(table_path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         current = pub.limit(0)
     kept = current.join(pub.select("date"), "date", "left_anti")
     merged = kept.unionByName(pub).checkpoint()

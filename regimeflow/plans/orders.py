@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regimeflow.functions.columns import nan_to_null, utc_day
-from regimeflow.operators.relations import broadcast_if_small
 from regimeflow.plans.prepare import CLEAN_RELATIONS_SQL, TRADE_COLUMNS, labelled_index
 
 
@@ -82,7 +81,7 @@ def asof_tag_trades(trades: DataFrame, index: DataFrame) -> DataFrame:
     The as-of day is resolved once per calendar day, not per trade: the
     distinct trade days and labelled index days form a small relation
     (bounded by the calendar), a running maximum over it gives each day's
-    as-of day, and two broadcast joins then tag the trades.
+    as-of day, and two joins then tag the trades.
     """
     labelled = labelled_index(index)
     trade_days = trades.where(F.col("date").isNotNull()).select("date").distinct()
@@ -92,7 +91,6 @@ def asof_tag_trades(trades: DataFrame, index: DataFrame) -> DataFrame:
     mapping = days.select("date", F.max("_labelled").over(up_to).alias("index_date")).where(
         F.col("index_date").isNotNull()
     )
-    mapping = broadcast_if_small(mapping)
     rows = labelled.select(F.col("date").alias("index_date"), "fg_value", "sentiment")
     tagged = trades.join(mapping, "date").join(rows, "index_date")
     return tagged.select(

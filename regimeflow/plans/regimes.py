@@ -79,11 +79,7 @@ def pnl_by_sentiment(spark: SparkSession, tagged_realized: DataFrame) -> DataFra
         sum_or_zero(F.when(x > 0, x)).alias("_gains"),
         sum_or_zero(F.when(x < 0, x)).alias("_losses"),
     )
-    # The aggregate holds at most five rows and its counts are the group
-    # sizes the median needs: freeze it once instead of measuring again.
-    agg = agg.checkpoint()
-    largest = agg.agg(F.max("trades")).first()[0]
-    median = exact_quantiles(tagged_realized, ["sentiment"], "net_pnl", [0.5], ["median_pnl"], largest=largest)
+    median = exact_quantiles(tagged_realized, ["sentiment"], "net_pnl", [0.5], ["median_pnl"])
     stats = agg.join(median, "sentiment", "left").select(
         "sentiment", "trades", "total_pnl", "mean_pnl", "median_pnl", "std_pnl", "win_rate", "max_win", "max_loss",
         (F.col("_gains") / F.abs(F.col("_losses") + F.lit(RATIO_GUARD))).alias("profit_factor"),
@@ -134,9 +130,7 @@ def pnl_distribution(
     median -/+ 1.57 IQR / sqrt(n); outliers lie beyond the whiskers.
     """
     values = clipped_pnl(tagged_realized, lo, hi)
-    sizes = values.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    largest = sizes.agg(F.max("n")).first()[0]
-    quart = exact_quantiles(values, ["sentiment"], "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], largest=largest)
+    quart = exact_quantiles(values, ["sentiment"], "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     # Second pass: fences from the (at most five) quartile rows, broadcast
     # back. No value lies between a fence and its whisker, so the values
@@ -199,7 +193,7 @@ def pnl_histogram(
     last bin."""
     n_bins = int(round((hi - lo) / width))
     values = clipped_pnl(tagged_realized, lo, hi)
-    bin_no = F.least(F.floor((F.col("v") - lo) / width).cast("int"), F.lit(n_bins - 1))
+    bin_no = F.least((F.floor(F.col("v") / width) - F.lit(lo / width)).cast("int"), F.lit(n_bins - 1))
     counts = values.groupBy("sentiment", bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("trades"))
     grid = domain(spark, "sentiment", REGIMES, "regime_order").select(
         "sentiment", "regime_order", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin")

@@ -263,8 +263,8 @@ def _weighted_sums(replicates: int, seed: int):
         for i, pdf in enumerate(batches):
             rng = np.random.default_rng([seed, part, i])
             out = []
-            for name, part in pdf.groupby("strategy", sort=True):
-                v = part["v"].to_numpy(dtype=float)
+            for name, rows in pdf.groupby("strategy", sort=True):
+                v = rows["v"].to_numpy(dtype=float)
                 w = rng.poisson(1.0, size=(replicates, len(v)))
                 out.append(pd.DataFrame({
                     "strategy": name,

@@ -57,7 +57,10 @@ AMENDMENTS_SCHEMA = T.StructType(
 )
 
 # Text a CSV export uses for a missing value.
-MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
+MISSING_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
 
 
 def table_path(data_dir: str, name: str) -> str:

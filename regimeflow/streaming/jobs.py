@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from regimeflow.functions.columns import nan_to_null, realized_flag, sum_or_zero, win_rate
+from regimeflow.functions.columns import nan_to_null, realized_flag, sum_or_zero, win_rate, utc_day
 from regimeflow.plans import maintenance
 from regimeflow.plans.prepare import clean_trades, labelled_index, realized_trades, tag_trades
 from regimeflow.sources.tables import AMENDMENTS_SCHEMA, TRADE_FILLS_SCHEMA
@@ -121,7 +121,7 @@ def stream_daily_account_pnl(fills: DataFrame, table_dir: str, checkpoint_dir: s
         sum_or_zero(counted).alias("net_pnl"),
         sum_or_zero(nan_to_null("size_usd")).alias("volume_usd"),
     )
-    out = agg.select("account", F.to_date(F.col("w.start")).alias("day"), "fills", "net_pnl", "volume_usd")
+    out = agg.select("account", utc_day("w.start").alias("day"), "fills", "net_pnl", "volume_usd")
     return (
         out.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
@@ -181,8 +181,3 @@ def stream_amendment_upsert(
         .trigger(availableNow=True)
         .start()
     )
-
-
-def static_index(index: DataFrame) -> DataFrame:
-    """The labelled index, broadcast to every micro-batch's join."""
-    return F.broadcast(labelled_index(index))

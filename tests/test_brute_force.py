@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from regimeflow import jobs
+from regimeflow.functions.columns import parse_day_first_wallclock
+from regimeflow.plans import significance
 from regimeflow.functions.stats import f_test_p_four_groups, t_test_p_from_r
 from regimeflow.operators.positions import global_rank, global_row_number
 from regimeflow.operators.quantiles import exact_quantiles
+from regimeflow.plans import maintenance
 from regimeflow.plans import prepare as prep
 from regimeflow.sources import tables
 
@@ -27,18 +30,18 @@ def test_p_values_match_published_vectors(spark):
     assert math.isclose(f, 2.749820611548348e-06, rel_tol=1e-9)
 
 
-def test_distributed_quantiles_equal_in_memory(spark):
+def test_quantiles_equal_pandas(spark):
     rng = random.Random(5)
     rows = [(rng.choice("abc"), float(rng.randint(-20, 20)) if rng.random() > 0.1 else None) for _ in range(700)]
     rows += [("d", 3.0)]  # a group of one value
     df = spark.createDataFrame(rows, "g string, x double")
     probs, names = [0.25, 0.5, 0.75, 0.99], ["a", "b", "c", "d"]
-    fast = exact_quantiles(df, ["g"], "x", probs, names)
-    slow = exact_quantiles(df, ["g"], "x", probs, names, in_memory_limit=0, num_partitions=5)
-    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
     pdf = pd.DataFrame(rows, columns=["g", "x"]).dropna()
-    want = pdf.groupby("g")["x"].quantile(0.5).to_dict()
-    assert {r["g"]: r["b"] for r in slow.collect()} == want
+    for accuracy in (10, 10_000):  # wide brackets and narrow ones
+        got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", probs, names, accuracy).collect()}
+        for p, name in zip(probs, names):
+            want = pdf.groupby("g")["x"].quantile(p).to_dict()
+            assert set(got) == set(want) and all(math.isclose(got[g][name], want[g], abs_tol=1e-9) for g in want)
 
 
 def test_global_positions_match_row_number(spark):
@@ -191,7 +194,6 @@ def test_similarity_blocks_do_not_change_pairs(spark, odd_dir):
 def test_merge_empties_a_fully_cancelled_bucket(spark, tmp_path):
     import datetime as dt
 
-    from regimeflow.plans import maintenance
     from regimeflow.sources.tables import AMENDMENTS_SCHEMA, TRADE_FILLS_SCHEMA
 
     # Two made-up fills in a table of one bucket; both are cancelled.
@@ -207,3 +209,32 @@ def test_merge_empties_a_fully_cancelled_bucket(spark, tmp_path):
     )
     merged = maintenance.fill_amendment_merge(spark, table, cancels, str(tmp_path / "report"), buckets=1)
     assert merged.count() == 0
+
+
+def test_bootstrap_over_several_batches(spark):
+    """More rows than one Arrow batch in a single task; intervals hold the mean."""
+    rows = spark.range(0, 25_000, 1, 1).select(
+        F.when(F.col("id") % 2 == 0, "Fear").otherwise("Greed").alias("sentiment"),
+        F.when(F.col("id") % 3 == 0, "BUY").otherwise("SELL").alias("side"),
+        (F.col("id") % 101 - 20).cast("double").alias("net_pnl"),
+    )
+    found = significance.bootstrap_strategy_interval(spark, rows).collect()
+    assert sum(r["trades"] for r in found) == 25_000
+    assert all(r["ci_lo"] <= r["avg_net_pnl"] <= r["ci_hi"] for r in found)
+
+
+def test_cancelled_fills_stay_known(spark, small_dir, tmp_path):
+    """The report of unknown fills is the same after one run and after two."""
+    table, report = str(tmp_path / "trades"), str(tmp_path / "unmatched")
+    maintenance.create_trade_table(tables.read_trade_fills(spark, small_dir), table)
+    amendments = tables.read_fill_amendments(spark, small_dir)
+    known = tables.read_trade_fills(spark, small_dir).select("trade_id")
+    want = sorted(r["amendment_id"] for r in amendments.join(known, "trade_id", "left_anti").collect())
+    for _ in range(2):
+        maintenance.fill_amendment_merge(spark, table, amendments, report)
+        assert sorted(r["amendment_id"] for r in spark.read.parquet(report).collect()) == want
+
+
+def test_wall_clock_with_line_break_is_null(spark):
+    got = spark.createDataFrame([("30-01-2024 00:10\n",), ("30-01-2024 00:10",)], "t string")
+    assert [r[0] is None for r in got.select(parse_day_first_wallclock("t")).collect()] == [True, False]
