@@ -57,6 +57,7 @@ def repeated_passages(docs: DataFrame, key: str, min_words: int = MIN_WORDS) ->
     )
     rank = F.struct(F.col("key").isNull().alias("no_key"), "key", "row", "start")
     originals = units.groupBy("hash").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    originals = staged(originals, "originals")  # so that the join may split a frequent hash
     later = (F.col("row") != F.col("first.row")) | (F.col("start") != F.col("first.start"))
     text = Window.partitionBy("row").orderBy("unit")
     return (
