@@ -101,6 +101,19 @@ def signed(value: int) -> int:
     return value - (1 << 64) if value >= 1 << 63 else value
 
 
+def block_pairs(members: DataFrame, node: str, blocks: str) -> DataFrame:
+    """``members`` of groups that are cut into a number of ``blocks`` each, once
+    for every two blocks (``low``, ``high``) that a member's block is one of.
+
+    Grouped by these too, every two members of a group meet in some task, and
+    no task gets more than two blocks.
+    """
+    block = F.pmod(F.xxhash64(node), F.col(blocks))
+    others = F.filter(F.sequence(F.lit(0), F.col(blocks) - 1), lambda b: (b != block) | (F.col(blocks) == 1))
+    other = members.withColumn("other", F.explode(others))
+    return other.withColumn("low", F.least(block, "other")).withColumn("high", F.greatest(block, "other")).drop("other")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of the undirected ``edges`` (a, b: long);
     ``root`` is the smallest node of its component.

@@ -16,11 +16,12 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimeflow.llm.common import (
     WORD_TABLE,
+    block_pairs,
     connected_components,
     may_contain,
     membership_bits,
@@ -43,10 +44,12 @@ BLOCKS = (13, 13, 13, 13, 12)
 #: remembers the hashes of.
 CHUNK_WORDS, TASK_WORDS = 1 << 16, 1_000_000
 
+#: Lines under shared keys that one task compares by their SimHashes.
+TASK_LINES = 500_000
+
 #: Characters in one part of a group; two parts are compared in one task.
 PART_CHARS = 4_000_000
 
-
 #: As WORD_TABLE, but line breaks stay.
 _KEEP_BREAKS = WORD_TABLE[:10] + b"\n" + WORD_TABLE[11:]
 
@@ -138,28 +141,56 @@ def _block_keys(simhash: Column) -> Column:
     return F.array(*[F.shiftleft(block[i], 13) + block[j] + F.lit(n << 26) for n, (i, j) in enumerate(pairs)])
 
 
+def spanning_pairs(group: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of pairs that connect, within each group, all SimHashes that differ
+    in at most MAX_BITS bits, directly or through others. ``group`` counts up
+    from 0 without gaps.
+
+    All groups are searched at once, one centre each at a time. A centre is
+    compared only with the places that its group's search has not reached yet.
+    """
+    waiting, found_by, found = np.arange(len(group)), [], []
+    # Places reached but not yet compared: a linked list for each group.
+    head, following = np.full(len(group), -1), np.full(len(group), -1)
+    while len(waiting):
+        own = group[waiting]
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        active = own[first]
+        centre = np.where(head[active] < 0, waiting[first], head[active])
+        head[active] = following[centre]
+        centre = np.repeat(centre, np.diff(first, append=len(own)))
+        rest = centre != waiting
+        near = rest & (np.bitwise_count((hashes[waiting] ^ hashes[centre]).view(np.uint64)) <= MAX_BITS)
+        reached, own = waiting[near], own[near]
+        found_by.append(centre[near])
+        found.append(reached)
+        last = np.diff(own, append=-1) != 0
+        following[reached] = np.where(last, head[own], np.roll(reached, -1))
+        lead = np.diff(own, prepend=-1) != 0
+        head[own[lead]] = reached[lead]
+        waiting = waiting[rest & ~near]
+    return np.concatenate([*found_by, waiting]), np.concatenate([*found, waiting])
+
+
 def _candidates(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of distinct lines (exact, simhash) that connect all lines
-    whose SimHashes differ in at most MAX_BITS bits.
+    whose SimHashes differ in at most MAX_BITS bits: at most one for each line
+    and key. Many keys share a task; a frequent key is cut into parts."""
+    keyed = lines.select(F.explode(_block_keys(F.col("simhash"))).alias("key"), "exact", "simhash")
+    shared = keyed.groupBy("key").count().where("count > 1")
+    shared = shared.select("key", F.ceil(F.col("count") / TASK_LINES).alias("parts"))
+    keyed = staged(block_pairs(keyed.join(shared, "key"), "exact", "parts").drop("parts"), "keys")
+    tasks = keyed.count() // TASK_LINES + 1
 
-    Lines close to the first line of their key are paired with that one alone;
-    only the others are compared with everything under the key.
-    """
-    near = lambda x, y: F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= MAX_BITS
-    key = Window.partitionBy("key")
-    keyed = (
-        lines.select(F.explode(_block_keys(F.col("simhash"))).alias("key"), "exact", "simhash")
-        .withColumn("n", F.count("*").over(key))
-        .withColumn("first", F.min(F.struct("exact", "simhash")).over(key))
-        .where("n > 1")
-        .select("key", "exact", "simhash", F.col("first.exact").alias("hub"), F.col("first.simhash").alias("hub_hash"))
-    )
-    keyed = staged(keyed, "keys")
-    close = near("simhash", "hub_hash")
-    stars = keyed.where(close & (F.col("exact") != F.col("hub"))).select(F.col("exact").alias("a"), F.col("hub").alias("b"))
-    far = keyed.where(~close).select("key", F.col("exact").alias("a"), F.col("simhash").alias("far_hash"))
-    others = far.join(keyed, "key").where((F.col("a") != F.col("exact")) & near("far_hash", "simhash"))
-    return stars.union(others.select("a", F.col("exact").alias("b"))).distinct()
+    def compare(table: pa.Table) -> pa.Table:
+        key, low, high, exact, hashes = (table[c].to_numpy() for c in ("key", "low", "high", "exact", "simhash"))
+        order = np.lexsort((exact, high, low, key))
+        new = np.any([np.diff(c[order], prepend=c[order[0]]) != 0 for c in (key, low, high)], axis=0)
+        a, b = spanning_pairs(np.cumsum(new), hashes[order])
+        return pa.table({"a": exact[order[a]], "b": exact[order[b]]})
+
+    task = F.pmod(F.xxhash64("key", "low", "high"), F.lit(tasks))
+    return keyed.withColumn("task", task).groupBy("task").applyInArrow(compare, "a long, b long")
 
 
 def _verified(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -181,14 +212,7 @@ def _verified(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     texts = over_texts(docs, [], "found array<struct<node: long, line: binary>>", start).select(F.inline("found"))
     members = staged(texts.join(groups, "node").dropDuplicates(["node"]), "lines")
     sizes = members.groupBy("root").agg(F.ceil(F.sum(F.length("line")) / PART_CHARS).alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
-    paired = (
-        members.join(sizes, "root")
-        .withColumn("part", part)
-        .withColumn("other", F.explode(others))
-        .select("root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "line")
-    )
+    paired = block_pairs(members.join(sizes, "root"), "node", "parts").select("root", "low", "high", "node", "line")
 
     def compare(table: pa.Table) -> pa.Table:
         nodes, lines = table["node"].to_numpy(), table["line"].to_pylist()

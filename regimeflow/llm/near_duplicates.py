@@ -16,7 +16,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimeflow.llm.common import connected_components, may_contain, membership_bits, over_texts, read_documents, staged
+from regimeflow.llm.common import (
+    block_pairs,
+    connected_components,
+    may_contain,
+    membership_bits,
+    over_texts,
+    read_documents,
+    staged,
+)
 
 #: 25 bands of 5 registers miss a pair with similarity 0.85 once in two million.
 BANDS, BAND_REGISTERS = 25, 5
@@ -202,15 +210,7 @@ def _verified_links(
     sets = over_texts(source, ["key"], "sketch binary, shingles binary", start).where("sketch is not null")
     joined = members.join(sets.withColumnRenamed("key", "own"), "sketch").where(F.col("key").eqNullSafe(F.col("own")))
     ready = staged(joined.dropDuplicates(["node"]).select("node", "root", "blocks", "sketch", "shingles"), "sets")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != F.col("block")) | (F.col("blocks") == 1))
-    paired = (
-        ready.withColumn("block", block)
-        .withColumn("other", F.explode(others))
-        .withColumn("low", F.least("block", "other"))
-        .withColumn("high", F.greatest("block", "other"))
-        .select("root", "low", "high", "node", "sketch", "shingles")
-    )
+    paired = block_pairs(ready, "node", "blocks").select("root", "low", "high", "node", "sketch", "shingles")
 
     def compare(table: pa.Table) -> pa.Table:
         found = spanning_links(
