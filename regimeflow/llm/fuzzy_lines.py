@@ -9,7 +9,7 @@ distance of their words, and one occurrence of each connected group stays.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 from os.path import commonprefix
 
@@ -47,6 +47,9 @@ CHUNK_WORDS, TASK_WORDS = 1 << 16, 1_000_000
 #: Lines under shared keys that one task compares by their SimHashes.
 TASK_LINES = 500_000
 
+#: Lines in groups that one task, on average, compares by their words.
+TASK_TEXTS = 20_000
+
 #: Characters in one part of a group; two parts are compared in one task.
 PART_CHARS = 4_000_000
 
@@ -141,15 +144,22 @@ def _block_keys(simhash: Column) -> Column:
     return F.array(*[F.shiftleft(block[i], 13) + block[j] + F.lit(n << 26) for n, (i, j) in enumerate(pairs)])
 
 
-def spanning_pairs(group: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of pairs that connect, within each group, all SimHashes that differ
-    in at most MAX_BITS bits, directly or through others. ``group`` counts up
-    from 0 without gaps.
+def group_numbers(columns: list[np.ndarray]) -> np.ndarray:
+    """Numbers from 0 for the stretches of equal rows in sorted ``columns``."""
+    return np.cumsum(np.any([np.diff(c, prepend=c[:1]) != 0 for c in columns], axis=0))
+
+
+def first_connected(
+    group: np.ndarray, hashes: np.ndarray, alike: Callable[[int, int], bool] | None = None
+) -> np.ndarray:
+    """For each place the first one of its group that it is connected to, itself
+    included: by SimHashes that differ in at most MAX_BITS bits (and texts that
+    are ``alike``), directly or through others. ``group`` counts up from 0.
 
     All groups are searched at once, one centre each at a time. A centre is
     compared only with the places that its group's search has not reached yet.
     """
-    waiting, found_by, found = np.arange(len(group)), [], []
+    waiting, root = np.arange(len(group)), np.arange(len(group))
     # Places reached but not yet compared: a linked list for each group.
     head, following = np.full(len(group), -1), np.full(len(group), -1)
     while len(waiting):
@@ -161,15 +171,22 @@ def spanning_pairs(group: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, n
         centre = np.repeat(centre, np.diff(first, append=len(own)))
         rest = centre != waiting
         near = rest & (np.bitwise_count((hashes[waiting] ^ hashes[centre]).view(np.uint64)) <= MAX_BITS)
+        if alike:
+            near[near] = [alike(x, y) for x, y in zip(centre[near].tolist(), waiting[near].tolist(), strict=True)]
         reached, own = waiting[near], own[near]
-        found_by.append(centre[near])
-        found.append(reached)
+        root[reached] = root[centre[near]]
         last = np.diff(own, append=-1) != 0
         following[reached] = np.where(last, head[own], np.roll(reached, -1))
         lead = np.diff(own, prepend=-1) != 0
         head[own[lead]] = reached[lead]
         waiting = waiting[rest & ~near]
-    return np.concatenate([*found_by, waiting]), np.concatenate([*found, waiting])
+    return root
+
+
+def _links(names: np.ndarray, root: np.ndarray) -> pa.Table:
+    """A link from every connected place to the first one."""
+    joined = np.flatnonzero(root != np.arange(len(root)))
+    return pa.table({"a": names[root[joined]], "b": names[joined]})
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
@@ -185,9 +202,8 @@ def _candidates(lines: DataFrame) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         key, low, high, exact, hashes = (table[c].to_numpy() for c in ("key", "low", "high", "exact", "simhash"))
         order = np.lexsort((exact, high, low, key))
-        new = np.any([np.diff(c[order], prepend=c[order[0]]) != 0 for c in (key, low, high)], axis=0)
-        a, b = spanning_pairs(np.cumsum(new), hashes[order])
-        return pa.table({"a": exact[order[a]], "b": exact[order[b]]})
+        group = group_numbers([key[order], low[order], high[order]])
+        return _links(exact[order], first_connected(group, hashes[order]))
 
     task = F.pmod(F.xxhash64("key", "low", "high"), F.lit(tasks))
     return keyed.withColumn("task", task).groupBy("task").applyInArrow(compare, "a long, b long")
@@ -196,8 +212,8 @@ def _candidates(lines: DataFrame) -> DataFrame:
 def _verified(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links that connect the near-duplicates in each group of candidates.
 
-    Each line is compared only with those that the search has not reached yet,
-    so a tight group takes about one comparison for each member.
+    Many groups share a task; a large one is cut into parts. A tight group takes
+    about one comparison for each member.
     """
     bits = membership_bits(groups, F.col("node"))
 
@@ -215,24 +231,16 @@ def _verified(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     paired = block_pairs(members.join(sizes, "root"), "node", "parts").select("root", "low", "high", "node", "line")
 
     def compare(table: pa.Table) -> pa.Table:
-        nodes, lines = table["node"].to_numpy(), table["line"].to_pylist()
-        words = [line.split() for line in lines]
-        owner = np.repeat(np.arange(len(lines)), [len(w) for w in words])
-        hashes = simhashes([w for line in words for w in line], owner, len(lines), WordHashes())
-        waiting, a, b = np.arange(len(lines)), [], []
-        while len(waiting):
-            reached, waiting = [waiting[0]], waiting[1:]
-            while reached and len(waiting):
-                x = reached.pop()
-                close = waiting[np.bitwise_count((hashes[waiting] ^ hashes[x]).view(np.uint64)) <= MAX_BITS]
-                found = [y for y in close if similar(words[x], words[y], percent)]
-                a += [int(nodes[x])] * len(found)
-                b += nodes[found].tolist() if found else []
-                reached += found
-                waiting = np.setdiff1d(waiting, found, assume_unique=True) if found else waiting
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return paired.groupBy("root", "low", "high").applyInArrow(compare, "a long, b long")
+        table = table.sort_by([(c, "ascending") for c in ("root", "low", "high", "node")])
+        words = [line.split() for line in table["line"].to_pylist()]
+        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        hashes = simhashes([w for line in words for w in line], owner, len(words), WordHashes())
+        group = group_numbers([table[c].to_numpy() for c in ("root", "low", "high")])
+        return _links(table["node"].to_numpy(), first_connected(group, hashes, lambda x, y: similar(words[x], words[y], percent)))
+
+    tasks = members.count() // TASK_TEXTS + 1
+    task = F.pmod(F.xxhash64("root", "low", "high"), F.lit(tasks))
+    return paired.withColumn("task", task).repartition(tasks, "task").groupBy("task").applyInArrow(compare, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame, key: str, percent: int = 80) -> DataFrame:

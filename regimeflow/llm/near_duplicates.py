@@ -112,7 +112,8 @@ def spanning_links(
     present = np.zeros(int(numbers.max()) + 1, bool)
     links, waiting = [], np.arange(len(sets))
     while len(waiting):
-        reached, waiting = [int(waiting[0])], waiting[1:]
+        first, waiting = int(waiting[0]), waiting[1:]
+        reached = [first]
         while reached and len(waiting):
             x = reached.pop()
             hopeful = waiting[plausible(sketches[x], sizes[x], sketches[waiting], sizes[waiting], percent / 100 - SLACK)]
@@ -120,7 +121,7 @@ def spanning_links(
             shared = np.array([np.count_nonzero(present[parts[y]]) for y in hopeful], np.int64)
             present[parts[x]] = False
             found = hopeful[100 * shared >= percent * (sizes[x] + sizes[hopeful] - shared)] if len(hopeful) else hopeful
-            links += [(int(nodes[x]), int(nodes[y])) for y in found]
+            links += [(int(nodes[first]), int(nodes[y])) for y in found]
             reached += found.tolist()
             waiting = np.setdiff1d(waiting, found, assume_unique=True)
     return links

@@ -23,25 +23,19 @@ def test_edit_distance():
         assert fl.edit_distance(a, b) == slow_distance(a, b), (a, b)
 
 
-def test_spanning_pairs():
+def test_first_connected():
     draw = np.random.default_rng(3)
-    group = np.sort(draw.integers(0, 40, 600))
-    group = np.unique(group, return_inverse=True)[1]
+    group = np.unique(np.sort(draw.integers(0, 40, 600)), return_inverse=True)[1]
     hashes = np.bitwise_or.reduce(np.int64(1) << draw.integers(0, 16, (600, 4)), axis=1)
-    a, b = fl.spanning_pairs(group, hashes)
-    near = lambda x, y: group[x] == group[y] and int(hashes[x] ^ hashes[y]).bit_count() <= fl.MAX_BITS
-    assert all(near(x, y) for x, y in zip(a, b)) and len(set(b)) == len(b)
-
-    def classes(pairs):
-        root = list(range(600))
-        for x, y in pairs:
-            old, new = root[x], root[y]
-            root = [new if r == old else r for r in root]
-        return len(set(root))
-
-    every = [(x, y) for x in range(600) for y in range(x) if near(x, y)]
-    assert classes(zip(a, b)) == classes(every) == 600 - len(a) < 600
-    assert len(fl.spanning_pairs(group[:0], hashes[:0])[0]) == 0
+    want = list(range(600))
+    for x in range(600):
+        for y in range(x):
+            if group[x] == group[y] and int(hashes[x] ^ hashes[y]).bit_count() <= fl.MAX_BITS:
+                low, high = sorted((want[x], want[y]))
+                want = [low if r == high else r for r in want]
+    assert fl.first_connected(group, hashes).tolist() == want
+    assert 40 < len(set(want)) < 600
+    assert len(fl.first_connected(group[:0], hashes[:0])) == 0
 
 
 def brute_force(rows, percent=80):
@@ -91,6 +85,7 @@ def test_all_pairs(make_docs, monkeypatch):
     assert result() == want and sum(not kept for *_, kept in want) > 150
     monkeypatch.setattr(fl, "PART_CHARS", 2000)
     monkeypatch.setattr(fl, "TASK_LINES", 5)
+    monkeypatch.setattr(fl, "TASK_TEXTS", 50)
     assert result() == want
 
 
