@@ -26,29 +26,34 @@ def t_test_p_from_r(r: Column, n: Column) -> Column:
 
     where ``z`` sums the first ``floor(v/2)`` terms of ``t_1 = 1``,
     ``t_(j+1) = t_j * c * (2j - 1 + o) / (2j + o)`` and ``o = v mod 2``.
-    NULL when n < 3 or r is NULL; clamped to [0, 1].
+    The whole series makes p 0. Where p is small, it is therefore summed from
+    the terms left out of ``z``, which keeps its digits; with ``a^2 * v >= 20``
+    the next ``2 * v`` of them suffice. NULL when n < 3 or r is NULL; clamped
+    to [0, 1].
     """
     v = (n - 2).cast("long")
     a = F.least(F.abs(r), F.lit(1.0))
     c = F.lit(1.0) - a * a
     o = F.pmod(v, F.lit(2))
     terms = F.floor(v / 2).cast("int")
-    # (sum, term) carried through j = 1 .. terms.
+    small = a * a * v >= 20
+    last = F.when(small, terms + 2 * v).otherwise(terms).cast("int")
+    # (sum, term) carried through j = 1 .. last.
     z = F.when(
         terms >= 1,
         F.aggregate(
-            F.sequence(F.lit(1), F.greatest(terms, F.lit(1))),
+            F.sequence(F.lit(1), F.greatest(last, F.lit(1))),
             F.struct(F.lit(0.0).alias("s"), F.lit(1.0).alias("t")),
             lambda acc, j: F.struct(
-                (acc["s"] + acc["t"]).alias("s"),
+                (acc["s"] + F.when(small & (j <= terms), 0.0).otherwise(acc["t"])).alias("s"),
                 (acc["t"] * c * (2 * j - 1 + o) / (2 * j + o)).alias("t"),
             ),
             lambda acc: acc["s"],
         ),
     ).otherwise(F.lit(0.0))
-    even = F.lit(1.0) - a * z
-    odd = F.lit(1.0) - F.lit(2.0 / math.pi) * (F.asin(a) + a * F.sqrt(c) * z)
-    p = F.when(o == 0, even).otherwise(odd)
+    part = z * F.when(o == 0, a).otherwise(F.lit(2.0 / math.pi) * a * F.sqrt(c))
+    whole = F.when(o == 0, 1.0).otherwise(F.lit(1.0) - F.lit(2.0 / math.pi) * F.asin(a))
+    p = F.when(small, part).otherwise(whole - part)
     p = F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))
     return F.when((n >= 3) & r.isNotNull() & ~F.isnan(r), p)
 

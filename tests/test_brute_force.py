@@ -30,6 +30,19 @@ def test_p_values_match_published_vectors(spark):
     assert math.isclose(f, 2.749820611548348e-06, rel_tol=1e-9)
 
 
+def test_small_p_values_keep_their_digits(spark):
+    cases = [(0.8, 100), (-0.8, 101), (0.6, 200), (0.6, 201), (0.95, 40), (0.3, 150), (0.44, 103), (0.44, 106)]
+    df = spark.createDataFrame([*cases, (1.0, 50)], "r double, n long")
+    *got, none = [r["p"] for r in df.select(t_test_p_from_r(F.col("r"), F.col("n")).alias("p")).collect()]
+    for (r, n), p in zip(cases, got, strict=True):
+        # Under independence r has the density (1 - x^2)^(n/2 - 2) / B(1/2, n/2 - 1).
+        beta = math.exp(math.lgamma(0.5) + math.lgamma(n / 2 - 1) - math.lgamma(n / 2 - 0.5))
+        step = (1 - abs(r)) / 100_000
+        tail = sum((1 - (abs(r) + (i + 0.5) * step) ** 2) ** (n / 2 - 2) for i in range(100_000)) * step
+        assert math.isclose(p, 2 * tail / beta, rel_tol=1e-6), (r, n)
+    assert none == 0
+
+
 def test_quantiles_equal_pandas(spark):
     rng = random.Random(5)
     rows = [(rng.choice("abc"), float(rng.randint(-20, 20)) if rng.random() > 0.1 else None) for _ in range(700)]
