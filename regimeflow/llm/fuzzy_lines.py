@@ -40,15 +40,14 @@ MAX_BITS = 3
 #: Widths of the blocks; two more than MAX_BITS, so two blocks always agree.
 BLOCKS = (13, 13, 13, 13, 12)
 
-#: Words whose hash bits are in memory at a time, and words that a task
-#: remembers the hashes of.
-CHUNK_WORDS, TASK_WORDS = 1 << 16, 1_000_000
+#: Words whose hash bits are in memory at a time.
+CHUNK_WORDS = 1 << 16
 
-#: Lines under shared keys that one task compares by their SimHashes.
-TASK_LINES = 500_000
+#: Lines in one range of keys on average, and the most that stay in one part.
+RANGE_LINES, TASK_LINES = 50_000, 500_000
 
 #: Lines in groups that one task, on average, compares by their words.
-TASK_TEXTS = 20_000
+TASK_TEXTS = 5_000
 
 #: Characters in one part of a group; two parts are compared in one task.
 PART_CHARS = 4_000_000
@@ -72,20 +71,10 @@ def line_hashes(text: bytes | None) -> tuple[list[int], list[int], list[bytes],
     return numbers, exact, lines, words, np.repeat(np.arange(len(owner)), owner)
 
 
-class WordHashes(dict):
-    """Hashes by word, so that a frequent word is hashed once."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= TASK_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def simhashes(words: list[bytes], owner: np.ndarray, count: int, known: WordHashes) -> np.ndarray:
+def simhashes(words: list[bytes], owner: np.ndarray, count: int) -> np.ndarray:
     """SimHash of each of ``count`` lines: a bit is set if more than half of the
     hashes of the line's words have it set."""
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     sums = np.zeros((count, 64), np.int64)
     for at in range(0, len(words), CHUNK_WORDS):
         part = owner[at : at + CHUNK_WORDS]
@@ -95,7 +84,9 @@ def simhashes(words: list[bytes], owner: np.ndarray, count: int, known: WordHash
         cut[::255] = True
         first = np.flatnonzero(cut)
         bits = np.unpackbits(hashes[at : at + CHUNK_WORDS].view(np.uint8).reshape(-1, 8), axis=1).view(np.uint64)
-        np.add.at(sums, part[first], np.add.reduceat(bits, first, axis=0).view(np.uint8))
+        stretches = np.add.reduceat(bits, first, axis=0).view(np.uint8)
+        lines = np.flatnonzero(np.diff(part[first], prepend=-1))
+        sums[part[first][lines]] += np.add.reduceat(stretches, lines, axis=0, dtype=np.int64)
     sizes = np.bincount(owner, minlength=count)[:, None]
     return np.packbits(2 * sums > sizes, axis=1).view(np.int64)[:, 0]
 
@@ -108,9 +99,10 @@ def without_common_ends(a: list[bytes], b: list[bytes]) -> tuple[list[bytes], li
     return a[: len(a) - end], b[: len(b) - end]
 
 
-def edit_distance(a: Sequence, b: Sequence) -> int:
-    """Levenshtein distance of two sequences; a column of the table is held as two bit sets of
-    where its values rise and fall by one."""
+def edit_distance(a: Sequence, b: Sequence, limit: int) -> int:
+    """Levenshtein distance of two sequences, or any larger number than ``limit`` if it
+    exceeds that; a column of the table is held as two bit sets of where its values
+    rise and fall by one."""
     places = defaultdict(int)
     for i, item in enumerate(a):
         places[item] |= 1 << i
@@ -118,7 +110,9 @@ def edit_distance(a: Sequence, b: Sequence) -> int:
     if not a:
         return len(b)
     rise, fall = every, 0
-    for item in b:
+    for left, item in zip(range(len(b), 0, -1), b, strict=True):
+        if distance - left > limit:  # each further column takes away one at most
+            return distance - left
         same = places.get(item, 0)
         diagonal = (((same & rise) + rise) ^ rise) | same | fall
         up, down = fall | (every & ~(diagonal | rise)), rise & diagonal
@@ -133,7 +127,9 @@ def similar(a: list[bytes], b: list[bytes], percent: int) -> bool:
     ``percent`` of the longer one."""
     longer = max(len(a), len(b))
     allowed = (100 - percent) * longer
-    return 100 * abs(len(a) - len(b)) <= allowed and 100 * edit_distance(*without_common_ends(a, b)) <= allowed
+    if 100 * abs(len(a) - len(b)) > allowed:
+        return False
+    return edit_distance(*without_common_ends(a, b), allowed // 100) <= allowed // 100
 
 
 def _block_keys(simhash: Column) -> Column:
@@ -192,21 +188,23 @@ def _links(names: np.ndarray, root: np.ndarray) -> pa.Table:
 def _candidates(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of distinct lines (exact, simhash) that connect all lines
     whose SimHashes differ in at most MAX_BITS bits: at most one for each line
-    and key. Many keys share a task; a frequent key is cut into parts."""
+    and key. Many keys share a range of keys; one with too many lines, which
+    then has a frequent key, is cut into parts."""
+    ranges = len(BLOCKS) * (len(BLOCKS) - 1) // 2 * lines.count() // RANGE_LINES + 1
     keyed = lines.select(F.explode(_block_keys(F.col("simhash"))).alias("key"), "exact", "simhash")
-    shared = keyed.groupBy("key").count().where("count > 1")
-    shared = shared.select("key", F.ceil(F.col("count") / TASK_LINES).alias("parts"))
-    keyed = staged(block_pairs(keyed.join(shared, "key"), "exact", "parts").drop("parts"), "keys")
-    tasks = keyed.count() // TASK_LINES + 1
+    keyed = keyed.withColumn("range", F.pmod(F.xxhash64("key"), F.lit(ranges)))
+    sizes = keyed.groupBy("range").agg(F.ceil(F.count("*") / TASK_LINES).alias("parts"))
+    keyed = block_pairs(keyed.join(sizes, "range"), "exact", "parts").drop("parts")
 
     def compare(table: pa.Table) -> pa.Table:
-        key, low, high, exact, hashes = (table[c].to_numpy() for c in ("key", "low", "high", "exact", "simhash"))
-        order = np.lexsort((exact, high, low, key))
-        group = group_numbers([key[order], low[order], high[order]])
-        return _links(exact[order], first_connected(group, hashes[order]))
+        key, exact, hashes = (table[c].to_numpy() for c in ("key", "exact", "simhash"))
+        order = np.argsort(key)
+        same = np.diff(key[order]) == 0
+        order = order[np.append(same, False) | np.append(False, same)]  # keys of one line link nothing
+        order = order[np.lexsort((exact[order], key[order]))]
+        return _links(exact[order], first_connected(group_numbers([key[order]]), hashes[order]))
 
-    task = F.pmod(F.xxhash64("key", "low", "high"), F.lit(tasks))
-    return keyed.withColumn("task", task).groupBy("task").applyInArrow(compare, "a long, b long")
+    return keyed.groupBy("range", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def _verified(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -234,7 +232,7 @@ def _verified(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         table = table.sort_by([(c, "ascending") for c in ("root", "low", "high", "node")])
         words = [line.split() for line in table["line"].to_pylist()]
         owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        hashes = simhashes([w for line in words for w in line], owner, len(words), WordHashes())
+        hashes = simhashes([w for line in words for w in line], owner, len(words))
         group = group_numbers([table[c].to_numpy() for c in ("root", "low", "high")])
         return _links(table["node"].to_numpy(), first_connected(group, hashes, lambda x, y: similar(words[x], words[y], percent)))
 
@@ -257,11 +255,9 @@ def repeated_lines(docs: DataFrame, key: str, percent: int = 80) -> DataFrame:
     """
 
     def start():
-        known = WordHashes()
-
         def measure(text: bytes | None) -> tuple:
             numbers, exact, _, words, owner = line_hashes(text)
-            return numbers, exact, simhashes(words, owner, len(numbers), known) if numbers else []
+            return numbers, exact, simhashes(words, owner, len(numbers)) if numbers else []
 
         return measure
 
@@ -269,7 +265,7 @@ def repeated_lines(docs: DataFrame, key: str, percent: int = 80) -> DataFrame:
     lines = over_texts(source, ["key"], "line array<int>, exact array<long>, simhash array<long>", start)
     lines = lines.withColumn("row", F.monotonically_increasing_id())
     lines = staged(lines.select("key", "row", F.inline(F.arrays_zip("line", "exact", "simhash"))), "line_hashes")
-    distinct = lines.groupBy("exact").agg(F.min("simhash").alias("simhash"))
+    distinct = staged(lines.groupBy("exact").agg(F.min("simhash").alias("simhash")), "distinct")
     groups = staged(connected_components(_candidates(distinct)), "groups")
     roots = staged(connected_components(_verified(source, groups, percent)), "roots")
     placed = lines.join(roots, F.col("exact") == F.col("node"), "left").select(
@@ -277,6 +273,7 @@ def repeated_lines(docs: DataFrame, key: str, percent: int = 80) -> DataFrame:
     )
     order = F.struct(F.col("key").isNull().alias("no_key"), "key", "line", "row")
     firsts = placed.groupBy("group_id").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = staged(firsts, "firsts")  # so that the join may split a frequent line
     kept = (F.col("row") == F.col("first.row")) & (F.col("line") == F.col("first.line"))
     return placed.join(firsts, "group_id").select(F.col("key").alias(key), "line", "group_id", kept.alias("kept"))
 

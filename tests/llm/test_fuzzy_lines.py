@@ -20,7 +20,10 @@ def test_edit_distance():
     draw = random.Random(5)
     for _ in range(300):
         a, b = (bytes(draw.choice(b"abc") for _ in range(draw.randrange(12))) for _ in range(2))
-        assert fl.edit_distance(a, b) == slow_distance(a, b), (a, b)
+        want, limit = slow_distance(a, b), draw.randrange(12)
+        assert fl.edit_distance(a, b, 12) == want, (a, b)
+        found = fl.edit_distance(a, b, limit)
+        assert found == want if want <= limit else found > limit, (a, b, limit)
 
 
 def test_first_connected():
@@ -42,7 +45,7 @@ def brute_force(rows, percent=80):
     lines = []
     for row, (key, text) in enumerate(rows):
         numbers, exact, forms, words, owner = fl.line_hashes(text.encode() if text is not None else None)
-        hashes = fl.simhashes(words, owner, len(numbers), fl.WordHashes()) if numbers else []
+        hashes = fl.simhashes(words, owner, len(numbers)) if numbers else []
         lines += [(key is None, key, n, row, e, f, int(h)) for n, e, f, h in zip(numbers, exact, forms, hashes)]
     root = {line[4]: line[4] for line in lines}
 
@@ -84,7 +87,8 @@ def test_all_pairs(make_docs, monkeypatch):
     result = lambda: sorted((str(r.doc_id), r.line, r.kept) for r in fl.repeated_lines(make_docs(rows), "doc_id").collect())
     assert result() == want and sum(not kept for *_, kept in want) > 150
     monkeypatch.setattr(fl, "PART_CHARS", 2000)
-    monkeypatch.setattr(fl, "TASK_LINES", 5)
+    monkeypatch.setattr(fl, "RANGE_LINES", 50)
+    monkeypatch.setattr(fl, "TASK_LINES", 60)
     monkeypatch.setattr(fl, "TASK_TEXTS", 50)
     assert result() == want
 
