@@ -219,26 +219,31 @@ def _verified(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         def measure(text: bytes | None) -> tuple:
             _, exact, lines, _, _ = line_hashes(text)
             wanted = {e: line for e, line in zip(exact, lines, strict=True) if may_contain(bits, e)}
-            return ([{"node": e, "line": line} for e, line in wanted.items()],)
+            words = [line.split() for line in wanted.values()]
+            owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+            hashes = simhashes([w for line in words for w in line], owner, len(words)).tolist() if words else []
+            return list(wanted), hashes, list(wanted.values())
 
         return measure
 
-    texts = over_texts(docs, [], "found array<struct<node: long, line: binary>>", start).select(F.inline("found"))
+    texts = over_texts(docs, [], "node array<long>, simhash array<long>, line array<binary>", start)
+    texts = texts.select(F.inline(F.arrays_zip("node", "simhash", "line")))
     members = staged(texts.join(groups, "node").dropDuplicates(["node"]), "lines")
     sizes = members.groupBy("root").agg(F.ceil(F.sum(F.length("line")) / PART_CHARS).alias("parts"))
-    paired = block_pairs(members.join(sizes, "root"), "node", "parts").select("root", "low", "high", "node", "line")
+    paired = block_pairs(members.join(sizes, "root"), "node", "parts").drop("parts")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in ("root", "low", "high", "node")])
-        words = [line.split() for line in table["line"].to_pylist()]
-        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        hashes = simhashes([w for line in words for w in line], owner, len(words))
+        lines, hashes = table["line"].to_pylist(), table["simhash"].to_numpy()
         group = group_numbers([table[c].to_numpy() for c in ("root", "low", "high")])
-        return _links(table["node"].to_numpy(), first_connected(group, hashes, lambda x, y: similar(words[x], words[y], percent)))
+        alike = lambda x, y: similar(lines[x].split(), lines[y].split(), percent)
+        return _links(table["node"].to_numpy(), first_connected(group, hashes, alike))
 
     tasks = members.count() // TASK_TEXTS + 1
     task = F.pmod(F.xxhash64("root", "low", "high"), F.lit(tasks))
-    return paired.withColumn("task", task).repartition(tasks, "task").groupBy("task").applyInArrow(compare, "a long, b long")
+    placed = paired.withColumn("task", task).repartition(tasks, "task")
+    # Grouped by the parts too, so that a task holds two parts of a large group at a time.
+    return placed.groupBy("task", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame, key: str, percent: int = 80) -> DataFrame:
