@@ -14,6 +14,7 @@ def build_session(app_name: str = "regimeflow", master: str | None = None, **con
     Adaptive execution re-plans joins and coalesces small shuffle partitions
     at run time; the session time zone is pinned to UTC so that instants
     print the same everywhere (the analyses themselves never depend on it).
+    Streams keep their state in RocksDB, on disk, since it outgrows the heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +27,9 @@ def build_session(app_name: str = "regimeflow", master: str | None = None, **con
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     defaults.update(conf)
     for key, value in defaults.items():
