@@ -259,6 +259,10 @@ def account_regime_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.account_regime_exposure(prep.load(spark, data_dir).tagged)
 
 
+def account_regime_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure.account_regime_positioning(prep.load(spark, data_dir).tagged)
+
+
 def coin_regime_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prep.load(spark, data_dir)
     return exposure.coin_regime_rotation(p.index, p.tagged)

@@ -11,6 +11,9 @@ coins and regimes.
 * ``strategy_by_account``      the four contrarian/trend strategies' net PnL
                                per account, with each account's share of the
                                strategy's pooled PnL
+* ``account_regime_positioning`` each account's long share of opening trades
+                               in fear against greed: who leans against the
+                               crowd and who follows it
 
 Every analysis aggregates with partial (map-side) combining first; the
 windows and joins that follow run on the aggregated rows only (at most five
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from regimeflow.functions.columns import realized_flag, sum_or_zero, win_rate
 from regimeflow.plans.dynamics import DAY_LABELS_CTE, day_kinds
 from regimeflow.plans.prepare import CLEAN_RELATIONS_SQL
-from regimeflow.plans.regimes import strategy_label
+from regimeflow.plans.regimes import OPEN_LONG, OPEN_SHORT, strategy_label
 
 
 def account_regime_exposure(tagged: DataFrame) -> DataFrame:
@@ -63,6 +66,55 @@ FROM agg
 """
 
 
+def account_regime_positioning(tagged: DataFrame) -> DataFrame:
+    """Per account with opening trades in a fear or greed regime (extreme ones
+    included): how many it opened in each and the long share of them in percent
+    (NULL without any). ``lean_pct`` is the share in fear minus the share in
+    greed; ``positioning`` is 'contrarian' if the fear share is greater,
+    'crowd' if the greed share is, and 'even' if both are the same fraction.
+    """
+    fear, greed = (F.col("sentiment").isin(mood, f"Extreme {mood}") for mood in ("Fear", "Greed"))
+    long = F.col("direction") == OPEN_LONG
+    counts = (
+        tagged.where(F.col("direction").isin(OPEN_LONG, OPEN_SHORT) & (fear | greed))
+        .groupBy("account")
+        .agg(
+            F.count_if(fear).alias("fear_opens"),
+            F.count_if(greed).alias("greed_opens"),
+            F.count_if(fear & long).alias("fear_longs"),
+            F.count_if(greed & long).alias("greed_longs"),
+        )
+    )
+    share = lambda mood: F.when(F.col(f"{mood}_opens") > 0, F.lit(100.0) * F.col(f"{mood}_longs") / F.col(f"{mood}_opens"))
+    # Fractions are compared by whole numbers, wide enough for any counts.
+    wide = lambda name: F.col(name).cast("decimal(18,0)")
+    in_fear, in_greed = wide("fear_longs") * wide("greed_opens"), wide("greed_longs") * wide("fear_opens")
+    positioning = F.when(in_fear > in_greed, "contrarian").when(in_fear < in_greed, "crowd").otherwise("even")
+    return counts.select(
+        "account",
+        "fear_opens",
+        "greed_opens",
+        share("fear").alias("fear_long_pct"),
+        share("greed").alias("greed_long_pct"),
+        (share("fear") - share("greed")).alias("lean_pct"),
+        F.when((F.col("fear_opens") > 0) & (F.col("greed_opens") > 0), positioning).alias("positioning"),
+    )
+
+
+ACCOUNT_REGIME_POSITIONING_SQL = CLEAN_RELATIONS_SQL + """,
+opens AS (SELECT account, sentiment LIKE '%Fear' AS fear, CAST(direction = 'Open Long' AS INTEGER) AS long
+          FROM tagged WHERE direction IN ('Open Long', 'Open Short') AND sentiment <> 'Neutral'),
+agg AS (SELECT account, count(*) FILTER (WHERE fear) AS nf, sum(long) FILTER (WHERE fear) AS lf,
+               count(*) FILTER (WHERE NOT fear) AS ng, sum(long) FILTER (WHERE NOT fear) AS lg
+        FROM opens GROUP BY account)
+SELECT account, CAST(nf AS BIGINT) AS fear_opens, CAST(ng AS BIGINT) AS greed_opens,
+       100.0 * lf / nullif(nf, 0) AS fear_long_pct, 100.0 * lg / nullif(ng, 0) AS greed_long_pct,
+       100.0 * lf / nullif(nf, 0) - 100.0 * lg / nullif(ng, 0) AS lean_pct,
+       CASE sign(lf * ng - lg * nf) WHEN 1 THEN 'contrarian' WHEN -1 THEN 'crowd' WHEN 0 THEN 'even' END AS positioning
+FROM agg
+"""
+
+
 def coin_regime_rotation(index: DataFrame, tagged: DataFrame) -> DataFrame:
     """Per coin traded on a change or stable day: its USD volume on each
     kind of day, its share of all coins' volume on that kind of day (NULL

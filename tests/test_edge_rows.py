@@ -10,7 +10,7 @@ import math
 
 import pytest
 
-from regimeflow.plans import dynamics, prepare, regimes, temporal, traders
+from regimeflow.plans import dynamics, exposure, prepare, regimes, temporal, traders
 from regimeflow.sources.tables import FEAR_GREED_SCHEMA, TRADE_FILLS_SCHEMA
 
 INDEX = [
@@ -51,6 +51,23 @@ def prepared(spark):
     return prepare.prepare(index, trades)
 
 
+def test_account_regime_positioning(spark):
+    opened = [("a", "Fear", "Open Long"), ("a", "Extreme Fear", "Open Long"), ("a", "Greed", "Open Long")]
+    opened += [("a", "Extreme Greed", "Open Short"), ("a", "Neutral", "Open Short"), ("a", "Fear", "Close Long")]
+    opened += [("b", "Greed", "Open Short"), ("c", "Neutral", "Open Long"), ("c", "Fear", None), (None, "Fear", "Open Short")]
+    opened += [("d", mood, f"Open {side}") for mood in ("Fear", "Greed", "Greed") for side in ("Long", "Short", "Short")]
+    opened += [("e", "Fear", "Open Short"), ("e", "Greed", "Open Long")]
+    tagged = spark.createDataFrame(opened, "account string, sentiment string, direction string")
+    found = {r.account: tuple(r)[1:] for r in exposure.account_regime_positioning(tagged).collect()}
+    assert found == {
+        "a": (2, 2, 100.0, 50.0, 50.0, "contrarian"),
+        "b": (0, 1, None, 0.0, None, None),
+        "d": (3, 6, 100 / 3, 100 / 3, 0.0, "even"),
+        "e": (1, 1, 0.0, 100.0, -100.0, "crowd"),
+        None: (1, 0, 0.0, None, None, None),
+    }
+
+
 def test_row_counts(prepared):
     assert prepared.trades.count() == 13
     assert prepared.realized.count() == 11

@@ -62,6 +62,7 @@ CASES = {
     "tagged_trade_table_write": maintenance.TAGGED_TRADE_TABLE_WRITE_SQL,
     "trader_similarity": similarity.TRADER_SIMILARITY_SQL,
     "account_regime_exposure": exposure.ACCOUNT_REGIME_EXPOSURE_SQL,
+    "account_regime_positioning": exposure.ACCOUNT_REGIME_POSITIONING_SQL,
     "coin_regime_rotation": exposure.COIN_REGIME_ROTATION_SQL,
     "strategy_by_account": exposure.STRATEGY_BY_ACCOUNT_SQL,
     "regime_age_pnl": dynamics.REGIME_AGE_PNL_SQL,
