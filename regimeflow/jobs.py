@@ -293,6 +293,11 @@ def regime_age_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return dynamics.regime_age_pnl(spark, p.index, p.realized)
 
 
+def forward_return_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    index = prep.load(spark, data_dir).index
+    return dynamics.forward_return_by_sentiment(spark, index, tables.read_trade_fills(spark, data_dir))
+
+
 def index_move_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prep.load(spark, data_dir)
     return dynamics.index_move_pnl(spark, p.index, p.realized)

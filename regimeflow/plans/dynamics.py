@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regimeflow.functions.columns import sum_or_zero, win_rate
+from regimeflow.functions.columns import parse_day_first_wallclock, sum_or_zero, win_rate
 from regimeflow.operators.relations import domain, ordered_small
 from regimeflow.plans.prepare import CLEAN_RELATIONS_SQL
 from regimeflow.schema import REGIMES
@@ -316,6 +316,69 @@ ORDER BY n.o
 """
 
 
+#: Calendar days over which coin prices are followed after a day of a regime.
+HORIZONS = [1, 7, 30]
+
+
+def forward_return_by_sentiment(spark: SparkSession, index: DataFrame, raw: DataFrame) -> DataFrame:
+    """How coin prices move in the days after a day of each regime.
+
+    A coin's price on a date is that of its last fill (ties: greatest trade id).
+    A return, in percent, needs a price on both dates and a label on the first;
+    nothing carries over a gap. All 5 x 3 cells are returned; ``up_pct`` is the
+    percentage of returns above 0.
+
+    The fills are scanned once. The windows run over one row per coin and day,
+    so a coin's partition is bounded by the calendar.
+    """
+    fills = raw.select("coin", F.to_date(parse_day_first_wallclock("ts_ist")).alias("date"), "exec_time", "trade_id", "exec_price")
+    fills = fills.where(F.col("coin").isNotNull() & F.col("date").isNotNull() & (F.col("exec_price") > 0) & ~F.isnan("exec_price"))
+    last = F.max(F.struct("exec_time", "trade_id", "exec_price"))["exec_price"]
+    prices = fills.groupBy("coin", "date").agg(last.alias("price"))
+    days = Window.partitionBy("coin").orderBy(F.unix_date("date"))
+    later = [
+        F.struct(F.lit(h).alias("horizon_days"), F.first("price").over(days.rangeBetween(h, h)).alias("later")) for h in HORIZONS
+    ]
+    moves = prices.select("date", "price", F.array(*later).alias("moves")).select("date", "price", F.inline("moves"))
+    labels = day_labels(index).where(F.col("label").isNotNull()).select("date", F.col("label").alias("sentiment"))
+    change = 100.0 * (F.col("later") / F.col("price") - 1)
+    cells = (
+        moves.where(F.col("later").isNotNull())
+        .join(F.broadcast(labels), "date")
+        .groupBy("sentiment", "horizon_days")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(change).alias("mean_return_pct"),
+            F.avg(F.when(change > 0, 100.0).otherwise(0.0)).alias("up_pct"),
+        )
+    )
+    grid = domain(spark, "sentiment", REGIMES, "regime_order")
+    grid = grid.select("sentiment", "regime_order", F.explode(F.array(*map(F.lit, HORIZONS))).alias("horizon_days"))
+    out = grid.join(cells, ["sentiment", "horizon_days"], "left")
+    return ordered_small(out, "regime_order", "horizon_days").select(
+        "sentiment", "horizon_days", F.coalesce("n", F.lit(0).cast("long")).alias("observations"), "mean_return_pct", "up_pct"
+    )
+
+
+FORWARD_RETURN_BY_SENTIMENT_SQL = CLEAN_RELATIONS_SQL + DAY_LABELS_CTE + r""",
+fills AS (SELECT coin, exec_time, trade_id, exec_price,
+                 CASE WHEN regexp_full_match(ts_ist, '\d{1,2}-\d{1,2}-\d{4} \d{1,2}:\d{1,2}')
+                      THEN CAST(try_strptime(ts_ist, '%d-%m-%Y %H:%M') AS DATE) END AS date
+          FROM trade_fills WHERE exec_price > 0 AND NOT isnan(exec_price) AND coin IS NOT NULL),
+prices AS (SELECT coin, date, exec_price AS price FROM fills WHERE date IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY coin, date
+                                      ORDER BY exec_time DESC NULLS LAST, trade_id DESC NULLS LAST, exec_price DESC) = 1),
+horizons AS (SELECT * FROM (VALUES (1), (7), (30)) v(h)),
+returns AS (SELECT l.label, h, 100.0 * (b.price / a.price - 1) AS change
+            FROM prices a JOIN day_labels l ON l.date = a.date AND l.label IS NOT NULL CROSS JOIN horizons
+            JOIN prices b ON b.coin = a.coin AND b.date = a.date + h)
+SELECT r.sentiment, h.h AS horizon_days, CAST(count(change) AS BIGINT) AS observations, avg(change) AS mean_return_pct,
+       100.0 * count(*) FILTER (WHERE change > 0) / nullif(count(change), 0) AS up_pct
+FROM regimes r CROSS JOIN horizons h LEFT JOIN returns x ON x.label = r.sentiment AND x.h = h.h
+GROUP BY r.sentiment, r.regime_order, h.h ORDER BY r.regime_order, h.h
+"""
+
+
 def regime_stationary_distribution(spark: SparkSession, index: DataFrame) -> DataFrame:
     """Long-run regime shares implied by the day-to-day transition matrix.
 

@@ -66,6 +66,7 @@ CASES = {
     "coin_regime_rotation": exposure.COIN_REGIME_ROTATION_SQL,
     "strategy_by_account": exposure.STRATEGY_BY_ACCOUNT_SQL,
     "regime_age_pnl": dynamics.REGIME_AGE_PNL_SQL,
+    "forward_return_by_sentiment": dynamics.FORWARD_RETURN_BY_SENTIMENT_SQL,
     "index_move_pnl": dynamics.INDEX_MOVE_PNL_SQL,
 }
 
