@@ -1,16 +1,18 @@
 """Remove lines that repeat another line of the corpus, exactly or nearly.
 
-Each normalised line gets a 64-bit SimHash of its words. Hashes are cut into
-five blocks; two that differ in at most three bits agree on at least two
-blocks, so lines meet on pairs of blocks. Lines that meet are compared by the edit
-distance of their words, and one occurrence of each connected group stays.
+Lines meet on their rarest words. If an edit of k words turns one line into
+another, all but k words of each are in both; so, with all words in one fixed
+order, the first k + 1 of both lines have a word in common. Lines that meet are
+compared by the parity of their word hashes, in which an edited word changes at
+most two bits, and then by the edit distance of their words. None of this misses
+a similar pair. One occurrence of each connected group stays.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from itertools import combinations
+from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -34,17 +36,15 @@ from regimeflow.llm.common import (
 #: Lines with fewer words are stock phrases rather than copies and stay.
 MIN_WORDS = 5
 
-#: Bits in which the SimHashes of two near-duplicate lines may differ.
-MAX_BITS = 3
+#: 64-bit parts of the word parities that keys carry, and that texts are compared by.
+KEY_PARTS, TEXT_PARTS = 4, 16
 
-#: Widths of the blocks; two more than MAX_BITS, so two blocks always agree.
-BLOCKS = (13, 13, 13, 13, 12)
+#: Texts from which the frequent words are learned, and counters for them. They
+#: set the order of the words, which has no influence on the result.
+SAMPLE_TEXTS, COUNTERS = 5_000, 1 << 20
 
-#: Words whose hash bits are in memory at a time.
-CHUNK_WORDS = 1 << 16
-
-#: Lines in one range of keys on average, and the most that stay in one part.
-RANGE_LINES, TASK_LINES = 50_000, 500_000
+#: Keys in one range on average, and the most that stay in one part.
+RANGE_KEYS, TASK_KEYS = 250_000, 500_000
 
 #: Lines in groups that one task, on average, compares by their words.
 TASK_TEXTS = 5_000
@@ -56,39 +56,62 @@ PART_CHARS = 4_000_000
 _KEEP_BREAKS = WORD_TABLE[:10] + b"\n" + WORD_TABLE[11:]
 
 
-def line_hashes(text: bytes | None) -> tuple[list[int], list[int], list[bytes], list[bytes], np.ndarray]:
-    """The lines with enough words: their numbers (from 0), hashes, normalised
-    forms, all their words, and for each word the place of its line."""
-    numbers, exact, lines, words, owner = [], [], [], [], []
-    for number, line in enumerate((text or b"").translate(_KEEP_BREAKS).split(b"\n")):
-        found = line.split()
-        if len(found) >= MIN_WORDS:
-            lines.append(b" ".join(found))
-            exact.append(signed(xxhash.xxh3_64_intdigest(lines[-1])))
-            owner.append(len(found))
-            words += found
-            numbers.append(number)
-    return numbers, exact, lines, words, np.repeat(np.arange(len(owner)), owner)
-
-
-def simhashes(words: list[bytes], owner: np.ndarray, count: int) -> np.ndarray:
-    """SimHash of each of ``count`` lines: a bit is set if more than half of the
-    hashes of the line's words have it set."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    sums = np.zeros((count, 64), np.int64)
-    for at in range(0, len(words), CHUNK_WORDS):
-        part = owner[at : at + CHUNK_WORDS]
-        # One byte for each bit, added eight bytes at a time: none can overflow
-        # in stretches of up to 255 words.
-        cut = np.diff(part, prepend=-1) != 0
-        cut[::255] = True
-        first = np.flatnonzero(cut)
-        bits = np.unpackbits(hashes[at : at + CHUNK_WORDS].view(np.uint8).reshape(-1, 8), axis=1).view(np.uint64)
-        stretches = np.add.reduceat(bits, first, axis=0).view(np.uint8)
-        lines = np.flatnonzero(np.diff(part[first], prepend=-1))
-        sums[part[first][lines]] += np.add.reduceat(stretches, lines, axis=0, dtype=np.int64)
-    sizes = np.bincount(owner, minlength=count)[:, None]
-    return np.packbits(2 * sums > sizes, axis=1).view(np.int64)[:, 0]
+def line_words(text: bytes | None) -> tuple[list[int], list[list[bytes]]]:
+    """Numbers (from 0) and words of the lines with enough words."""
+    text = (text or b"").translate(_KEEP_BREAKS)
+    found = [(number, words) for number, line in enumerate(text.split(b"\n")) if len(words := line.split()) >= MIN_WORDS]
+    return [number for number, _ in found], [words for _, words in found]
+
+
+def exact_hash(words: list[bytes]) -> int:
+    return signed(xxhash.xxh3_64_intdigest(b" ".join(words)))
+
+
+def word_hashes(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the lines, and the number of words of each line."""
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(lines)), np.uint64, sizes.sum()), sizes
+
+
+def parities(hashes: np.ndarray, sizes: np.ndarray, parts: int) -> np.ndarray:
+    """For each line ``parts`` 64-bit numbers: a bit is set if an odd number of the
+    line's words fall on it."""
+    out = np.zeros((len(sizes), parts), np.uint64)
+    starts = np.cumsum(sizes) - sizes
+    bits, part = np.uint64(1) << (hashes & np.uint64(63)), (hashes >> np.uint64(6)) % np.uint64(parts)
+    for n in range(parts if len(sizes) else 0):
+        out[:, n] = np.bitwise_xor.reduceat(np.where(part == n, bits, np.uint64(0)), starts)
+    return out
+
+
+def rare_words(hashes: np.ndarray, sizes: np.ndarray, counts: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Keys of each line: its rarest words by ``counts``, one more than the most
+    edits that a similar line may be away. A word's repeats in a line count as
+    words of their own. Lines too short for any edit have none."""
+    owner, place = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(hashes))
+    starts = np.cumsum(sizes) - sizes
+    order = np.lexsort((hashes, owner))
+    hashes = hashes[order]
+    new = (np.diff(hashes, prepend=hashes[:1]) != 0) | (place == starts[owner])
+    repeat = place - np.maximum.accumulate(np.where(new, place, 0))
+    keys = ((hashes >> np.uint64(32)) + repeat.astype(np.uint64) * np.uint64(0x9E3779B1)).astype(np.uint32).view(np.int32)
+    keys = keys[np.lexsort((keys, counts[hashes % np.uint64(COUNTERS)], owner))]
+    edits = sizes * (100 - percent) // percent
+    return [keys[s : s + k + 1] if k else keys[:0] for s, k in zip(starts.tolist(), edits.tolist(), strict=True)]
+
+
+def frequent_words(docs: DataFrame) -> np.ndarray:
+    """How often words occur in some of the texts, by their hash modulo COUNTERS."""
+    share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
+
+    def measure(text: bytes | None) -> tuple:
+        return ((word_hashes(line_words(text)[1])[0] % np.uint64(COUNTERS)).astype(np.int32),)
+
+    words = over_texts(docs.sample(share, seed=1), [], "word array<int>", lambda: measure)
+    table = words.select(F.explode("word").alias("word")).groupBy("word").count().where("count > 1").toArrow()
+    counts = np.zeros(COUNTERS, np.int32)
+    counts[table["word"].to_numpy()] = table["count"].to_numpy()
+    return counts
 
 
 def without_common_ends(a: list[bytes], b: list[bytes]) -> tuple[list[bytes], list[bytes]]:
@@ -132,25 +155,18 @@ def similar(a: list[bytes], b: list[bytes], percent: int) -> bool:
     return edit_distance(*without_common_ends(a, b), allowed // 100) <= allowed // 100
 
 
-def _block_keys(simhash: Column) -> Column:
-    """One key for every two blocks of a SimHash."""
-    starts = [sum(BLOCKS[:i]) for i in range(len(BLOCKS))]
-    block = [F.shiftrightunsigned(simhash, s).bitwiseAND((1 << w) - 1) for s, w in zip(starts, BLOCKS, strict=True)]
-    pairs = combinations(range(len(BLOCKS)), 2)
-    return F.array(*[F.shiftleft(block[i], 13) + block[j] + F.lit(n << 26) for n, (i, j) in enumerate(pairs)])
-
-
 def group_numbers(columns: list[np.ndarray]) -> np.ndarray:
     """Numbers from 0 for the stretches of equal rows in sorted ``columns``."""
     return np.cumsum(np.any([np.diff(c, prepend=c[:1]) != 0 for c in columns], axis=0))
 
 
 def first_connected(
-    group: np.ndarray, hashes: np.ndarray, alike: Callable[[int, int], bool] | None = None
+    group: np.ndarray, sizes: np.ndarray, parity: np.ndarray, percent: int, alike: Callable[[int, int], bool] | None = None
 ) -> np.ndarray:
     """For each place the first one of its group that it is connected to, itself
-    included: by SimHashes that differ in at most MAX_BITS bits (and texts that
-    are ``alike``), directly or through others. ``group`` counts up from 0.
+    included: by numbers of words and parities that a similarity of ``percent``
+    allows (and texts that are ``alike``), directly or through others. ``group``
+    counts up from 0.
 
     All groups are searched at once, one centre each at a time. A centre is
     compared only with the places that its group's search has not reached yet.
@@ -166,7 +182,12 @@ def first_connected(
         head[active] = following[centre]
         centre = np.repeat(centre, np.diff(first, append=len(own)))
         rest = centre != waiting
-        near = rest & (np.bitwise_count((hashes[waiting] ^ hashes[centre]).view(np.uint64)) <= MAX_BITS)
+        one, two = sizes[waiting], sizes[centre]
+        edits = np.maximum(one, two) * (100 - percent) // 100
+        near = rest & (np.abs(one - two) <= edits)
+        maybe = np.flatnonzero(near)
+        changed = np.bitwise_count(parity[waiting[maybe]] ^ parity[centre[maybe]]).sum(axis=1, dtype=np.int64)
+        near[maybe] = changed <= 2 * edits[maybe]
         if alike:
             near[near] = [alike(x, y) for x, y in zip(centre[near].tolist(), waiting[near].tolist(), strict=True)]
         reached, own = waiting[near], own[near]
@@ -185,24 +206,26 @@ def _links(names: np.ndarray, root: np.ndarray) -> pa.Table:
     return pa.table({"a": names[root[joined]], "b": names[joined]})
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of distinct lines (exact, simhash) that connect all lines
-    whose SimHashes differ in at most MAX_BITS bits: at most one for each line
-    and key. Many keys share a range of keys; one with too many lines, which
-    then has a frequent key, is cut into parts."""
-    ranges = len(BLOCKS) * (len(BLOCKS) - 1) // 2 * lines.count() // RANGE_LINES + 1
-    keyed = lines.select(F.explode(_block_keys(F.col("simhash"))).alias("key"), "exact", "simhash")
-    keyed = keyed.withColumn("range", F.pmod(F.xxhash64("key"), F.lit(ranges)))
-    sizes = keyed.groupBy("range").agg(F.ceil(F.count("*") / TASK_LINES).alias("parts"))
+def _candidates(lines: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of distinct lines that connect all lines which share a key and
+    may be similar by their parities: at most one for each line and key. Many
+    keys share a range of keys; one with too many lines, which then has a
+    frequent key, is cut into parts."""
+    parts = [f"p{n}" for n in range(KEY_PARTS)]
+    ranges = lines.agg(F.sum(F.size("keys"))).first()[0] or 0
+    keyed = lines.select(F.explode(F.array_distinct("keys")).alias("key"), "exact", "size", *parts)
+    keyed = keyed.withColumn("range", F.pmod(F.xxhash64("key"), F.lit(ranges // RANGE_KEYS + 1)))
+    sizes = keyed.groupBy("range").agg(F.ceil(F.count("*") / TASK_KEYS).alias("parts"))
     keyed = block_pairs(keyed.join(sizes, "range"), "exact", "parts").drop("parts")
 
     def compare(table: pa.Table) -> pa.Table:
-        key, exact, hashes = (table[c].to_numpy() for c in ("key", "exact", "simhash"))
+        key, exact, size = (table[c].to_numpy() for c in ("key", "exact", "size"))
         order = np.argsort(key)
         same = np.diff(key[order]) == 0
         order = order[np.append(same, False) | np.append(False, same)]  # keys of one line link nothing
         order = order[np.lexsort((exact[order], key[order]))]
-        return _links(exact[order], first_connected(group_numbers([key[order]]), hashes[order]))
+        parity = np.stack([table[p].to_numpy()[order] for p in parts], axis=1).view(np.uint64)
+        return _links(exact[order], first_connected(group_numbers([key[order]]), size[order].astype(np.int64), parity, percent))
 
     return keyed.groupBy("range", "low", "high").applyInArrow(compare, "a long, b long")
 
@@ -215,29 +238,24 @@ def _verified(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """
     bits = membership_bits(groups, F.col("node"))
 
-    def start():
-        def measure(text: bytes | None) -> tuple:
-            _, exact, lines, _, _ = line_hashes(text)
-            wanted = {e: line for e, line in zip(exact, lines, strict=True) if may_contain(bits, e)}
-            words = [line.split() for line in wanted.values()]
-            owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-            hashes = simhashes([w for line in words for w in line], owner, len(words)).tolist() if words else []
-            return list(wanted), hashes, list(wanted.values())
+    def measure(text: bytes | None) -> tuple:
+        wanted = {e: b" ".join(words) for words in line_words(text)[1] if may_contain(bits, e := exact_hash(words))}
+        return list(wanted), list(wanted.values())
 
-        return measure
-
-    texts = over_texts(docs, [], "node array<long>, simhash array<long>, line array<binary>", start)
-    texts = texts.select(F.inline(F.arrays_zip("node", "simhash", "line")))
+    texts = over_texts(docs, [], "node array<long>, line array<binary>", lambda: measure)
+    texts = texts.select(F.inline(F.arrays_zip("node", "line")))
     members = staged(texts.join(groups, "node").dropDuplicates(["node"]), "lines")
     sizes = members.groupBy("root").agg(F.ceil(F.sum(F.length("line")) / PART_CHARS).alias("parts"))
     paired = block_pairs(members.join(sizes, "root"), "node", "parts").drop("parts")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in ("root", "low", "high", "node")])
-        lines, hashes = table["line"].to_pylist(), table["simhash"].to_numpy()
+        lines = [line.split() for line in table["line"].to_pylist()]
+        hashes, sizes = word_hashes(lines)
         group = group_numbers([table[c].to_numpy() for c in ("root", "low", "high")])
-        alike = lambda x, y: similar(lines[x].split(), lines[y].split(), percent)
-        return _links(table["node"].to_numpy(), first_connected(group, hashes, alike))
+        alike = lambda x, y: similar(lines[x], lines[y], percent)
+        root = first_connected(group, sizes, parities(hashes, sizes, TEXT_PARTS), percent, alike)
+        return _links(table["node"].to_numpy(), root)
 
     tasks = members.count() // TASK_TEXTS + 1
     task = F.pmod(F.xxhash64("root", "low", "high"), F.lit(tasks))
@@ -251,27 +269,31 @@ def repeated_lines(docs: DataFrame, key: str, percent: int = 80) -> DataFrame:
     number in the text, from 0), ``group_id`` and ``kept``.
 
     Lines are compared by their words, ASCII letters in lower case; those with
-    fewer than MIN_WORDS words are ignored. Two distinct lines belong together
-    if their SimHashes differ in at most MAX_BITS bits and their edit
-    similarity, in words, is ``percent`` or more, directly or through others. Of each
-    group the occurrence with the smallest key and line stays (a null key comes
-    last); rows repeated with the same key count as separate texts. Null and
-    empty texts have no lines.
+    fewer than MIN_WORDS words are ignored.
+    Two distinct lines belong together if their edit similarity, in words, is
+    ``percent`` (over 50) or more, directly or through others. Of each group the
+    occurrence with the smallest key and line stays (a null key comes last);
+    rows repeated with the same key count as separate texts. Null and empty
+    texts have no lines.
     """
-
-    def start():
-        def measure(text: bytes | None) -> tuple:
-            numbers, exact, _, words, owner = line_hashes(text)
-            return numbers, exact, simhashes(words, owner, len(numbers)) if numbers else []
-
-        return measure
-
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be over 50 and at most 100: less similar lines need not share a rare word")
     source = docs.select(F.col(key).alias("key"), "text")
-    lines = over_texts(source, ["key"], "line array<int>, exact array<long>, simhash array<long>", start)
-    lines = lines.withColumn("row", F.monotonically_increasing_id())
-    lines = staged(lines.select("key", "row", F.inline(F.arrays_zip("line", "exact", "simhash"))), "line_hashes")
-    distinct = staged(lines.groupBy("exact").agg(F.min("simhash").alias("simhash")), "distinct")
-    groups = staged(connected_components(_candidates(distinct)), "groups")
+    counts = frequent_words(source)
+
+    def measure(text: bytes | None) -> tuple:
+        numbers, lines = line_words(text)
+        hashes, sizes = word_hashes(lines)
+        parity = parities(hashes, sizes, KEY_PARTS).view(np.int64).T
+        return numbers, list(map(exact_hash, lines)), sizes, rare_words(hashes, sizes, counts, percent), *parity
+
+    parts = [f"p{n}" for n in range(KEY_PARTS)]
+    fields = ", ".join(["line array<int>, exact array<long>, size array<int>, keys array<array<int>>", *[f"{p} array<long>" for p in parts]])
+    lines = over_texts(source, ["key"], fields, lambda: measure).withColumn("row", F.monotonically_increasing_id())
+    found = F.inline(F.arrays_zip("line", "exact", "size", "keys", *parts))
+    lines = staged(lines.select("key", "row", found), "line_hashes")
+    distinct = staged(lines.where(F.size("keys") > 0).select("exact", "size", "keys", *parts).dropDuplicates(["exact"]), "distinct")
+    groups = staged(connected_components(_candidates(distinct, percent)), "groups")
     roots = staged(connected_components(_verified(source, groups, percent)), "roots")
     placed = lines.join(roots, F.col("exact") == F.col("node"), "left").select(
         "key", "row", "line", F.coalesce("root", "exact").alias("group_id")

@@ -29,24 +29,26 @@ def test_edit_distance():
 def test_first_connected():
     draw = np.random.default_rng(3)
     group = np.unique(np.sort(draw.integers(0, 40, 600)), return_inverse=True)[1]
-    hashes = np.bitwise_or.reduce(np.int64(1) << draw.integers(0, 16, (600, 4)), axis=1)
+    sizes = draw.integers(5, 12, 600)
+    parity = np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 5, (600, 2, 2), np.uint64), axis=2)
     want = list(range(600))
     for x in range(600):
         for y in range(x):
-            if group[x] == group[y] and int(hashes[x] ^ hashes[y]).bit_count() <= fl.MAX_BITS:
+            edits = max(sizes[x], sizes[y]) // 5
+            bits = sum(int(a ^ b).bit_count() for a, b in zip(parity[x], parity[y]))
+            if group[x] == group[y] and abs(sizes[x] - sizes[y]) <= edits and bits <= 2 * edits:
                 low, high = sorted((want[x], want[y]))
                 want = [low if r == high else r for r in want]
-    assert fl.first_connected(group, hashes).tolist() == want
+    assert fl.first_connected(group, sizes, parity, 80).tolist() == want
     assert 40 < len(set(want)) < 600
-    assert len(fl.first_connected(group[:0], hashes[:0])) == 0
+    assert len(fl.first_connected(group[:0], sizes[:0], parity[:0], 80)) == 0
 
 
 def brute_force(rows, percent=80):
     lines = []
     for row, (key, text) in enumerate(rows):
-        numbers, exact, forms, words, owner = fl.line_hashes(text.encode() if text is not None else None)
-        hashes = fl.simhashes(words, owner, len(numbers)) if numbers else []
-        lines += [(key is None, key, n, row, e, f, int(h)) for n, e, f, h in zip(numbers, exact, forms, hashes)]
+        numbers, words = fl.line_words(text.encode() if text is not None else None)
+        lines += [(key is None, key, n, row, tuple(w)) for n, w in zip(numbers, words)]
     root = {line[4]: line[4] for line in lines}
 
     def find(x):
@@ -54,10 +56,9 @@ def brute_force(rows, percent=80):
             x = root[x]
         return x
 
-    forms = {line[4]: line[5:] for line in lines}
-    for a, (form, one) in forms.items():
-        for b, (other, two) in forms.items():
-            if a < b and ((one ^ two) & (2**64 - 1)).bit_count() <= fl.MAX_BITS and fl.similar(form.split(), other.split(), percent):
+    for a in root:
+        for b in root:
+            if a < b and fl.similar(list(a), list(b), percent):
                 root[find(a)] = find(b)
     groups = {}
     for line in lines:
@@ -70,7 +71,7 @@ def edited_lines():
     """Lines made up for the test: long ones that differ in a word or two."""
     draw, rows = random.Random(2), []
     words = [f"w{i}" for i in range(300)]
-    bases = [[draw.choice(words) for _ in range(n)] for n in (5, 8, 60, 120, 200)]
+    bases = [[draw.choice(words) for _ in range(n)] for n in (5, 8, 10, 20, 30, 60, 120, 200)]
     for doc in range(60):
         picked = [list(draw.choice(bases)) for _ in range(4)]
         for line in picked:
@@ -87,12 +88,25 @@ def test_all_pairs(make_docs, monkeypatch):
     result = lambda: sorted((str(r.doc_id), r.line, r.kept) for r in fl.repeated_lines(make_docs(rows), "doc_id").collect())
     assert result() == want and sum(not kept for *_, kept in want) > 150
     monkeypatch.setattr(fl, "PART_CHARS", 2000)
-    monkeypatch.setattr(fl, "RANGE_LINES", 50)
-    monkeypatch.setattr(fl, "TASK_LINES", 60)
+    monkeypatch.setattr(fl, "RANGE_KEYS", 50)
+    monkeypatch.setattr(fl, "TASK_KEYS", 60)
     monkeypatch.setattr(fl, "TASK_TEXTS", 50)
     assert result() == want
 
 
+def test_every_similar_pair_is_found(make_docs):
+    """Lines made up for the test: each has one copy with a fifth of its words replaced."""
+    draw, rows = random.Random(4), []
+    for n in (5, 10, 20, 30, 50) * 20:
+        line = [f"v{draw.randrange(5000)}" for _ in range(n)]
+        copy = list(line)
+        for at in draw.sample(range(n), n // 5):
+            copy[at] = f"new{draw.randrange(10**9)}"
+        rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(copy))]
+    found = fl.repeated_lines(make_docs(rows), "doc_id").where("not kept").collect()
+    assert sorted(r.doc_id for r in found) == list(range(1, 200, 2))
+
+
 def test_removal(make_docs):
     a, b = "a line of six plain words", "another line that has some words"
     docs = make_docs([(1, f"{a}\n{b}"), (2, f"{a}\nshort\n{b}"), (3, b), (4, None), (5, "")])
