@@ -3,6 +3,7 @@ fixed-size membership filters and connected components."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,6 +22,12 @@ WORD_TABLE = bytes(
     b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256)
 )
 
+#: One character, in UTF-8, of a script written without spaces: Thai, Lao, Burmese,
+#: Khmer, Chinese and Japanese.
+_UNSPACED = re.compile(
+    rb"(?:[\xe3-\xe9][\x80-\xbf]|\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|\xf0[\xa0-\xb3][\x80-\xbf])[\x80-\xbf]"
+)
+
 #: Bits of a membership filter: 2 MB, whatever the number of values.
 FILTER_BITS = 1 << 24
 _BUCKET_BITS = 32768
@@ -30,6 +37,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def spaced(text: bytes) -> bytes:
+    """``text`` with each character of a script without spaces as a word of its own."""
+    return text if text.isascii() else _UNSPACED.sub(rb" \g<0> ", text)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, so that later
     steps neither repeat its work nor depend on executors that may be lost."""

@@ -30,12 +30,10 @@ from regimeflow.llm.common import (
     over_texts,
     read_documents,
     signed,
+    spaced,
     staged,
 )
 
-#: Lines with fewer words are stock phrases rather than copies and stay.
-MIN_WORDS = 5
-
 #: 64-bit parts of the word parities that keys carry, and that texts are compared by.
 KEY_PARTS, TEXT_PARTS = 4, 16
 
@@ -57,9 +55,9 @@ _KEEP_BREAKS = WORD_TABLE[:10] + b"\n" + WORD_TABLE[11:]
 
 
 def line_words(text: bytes | None) -> tuple[list[int], list[list[bytes]]]:
-    """Numbers (from 0) and words of the lines with enough words."""
-    text = (text or b"").translate(_KEEP_BREAKS)
-    found = [(number, words) for number, line in enumerate(text.split(b"\n")) if len(words := line.split()) >= MIN_WORDS]
+    """Numbers (from 0) and words of the lines that have any."""
+    text = spaced((text or b"").translate(_KEEP_BREAKS))
+    found = [(number, words) for number, line in enumerate(text.split(b"\n")) if (words := line.split())]
     return [number for number, _ in found], [words for _, words in found]
 
 
@@ -268,8 +266,8 @@ def repeated_lines(docs: DataFrame, key: str, percent: int = 80) -> DataFrame:
     """Every occurrence of a line that the corpus repeats: ``key``, ``line`` (its
     number in the text, from 0), ``group_id`` and ``kept``.
 
-    Lines are compared by their words, ASCII letters in lower case; those with
-    fewer than MIN_WORDS words are ignored.
+    Lines are compared by their words, ASCII letters in lower case; in scripts
+    without spaces each character is a word. Lines without a word are ignored.
     Two distinct lines belong together if their edit similarity, in words, is
     ``percent`` (over 50) or more, directly or through others. Of each group the
     occurrence with the smallest key and line stays (a null key comes last);

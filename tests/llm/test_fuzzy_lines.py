@@ -107,6 +107,13 @@ def test_every_similar_pair_is_found(make_docs):
     assert sorted(r.doc_id for r in found) == list(range(1, 200, 2))
 
 
+def test_short_and_unspaced_lines(make_docs):
+    """Lines made up for the test."""
+    docs = make_docs([(1, "Home\n...\n今天的天气很好我们去公园"), (2, "home!\n...\n今天的天气很好我们去学园\nContact")])
+    found = fl.repeated_lines(docs, "doc_id").where("not kept").collect()
+    assert sorted((r.doc_id, r.line) for r in found) == [(2, 0), (2, 2)]
+
+
 def test_removal(make_docs):
     a, b = "a line of six plain words", "another line that has some words"
     docs = make_docs([(1, f"{a}\n{b}"), (2, f"{a}\nshort\n{b}"), (3, b), (4, None), (5, "")])
