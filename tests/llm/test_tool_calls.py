@@ -19,8 +19,14 @@ def test_link(spark):
     results = [(1, 4, "a", 'said "3"\n'), (1, 4, "a", "zz"), (1, 6, "c", None), (2, 0, "g", "early"), (3, 1, "a", "no call"), (None, 1, "a", "x")]
     schemas = [("add", "x", "object", True), ("add", "y", "number", True), ("say", "t", "string", True)]
     linked = tc.link_tool_calls(spark.createDataFrame(calls, CALL), spark.createDataFrame(results, RESULT), spark.createDataFrame(schemas, SCHEMA))
-    got = {(r.conv_id, r.call_id): r for r in linked.collect()}
-    assert len(got) == linked.count() == 10
+    own = ("repeated call", "no id", "repeated result", "no call")
+    rows = linked.collect()
+    assert sorted((r.status, str(r.conv_id), r.turn, str(r.call_id)) for r in rows if r.status in own) == [
+        ("no call", "3", 1, "a"), ("no call", "None", 1, "a"), ("no id", "2", 4, "None"), ("no id", "None", 1, "a"),
+        ("repeated call", "1", 9, "f"), ("repeated result", "1", 4, "a"),
+    ]
+    got = {(r.conv_id, r.call_id): r for r in rows if r.status not in own}
+    assert len(got) == len(rows) - 6 == 10
     one = {k[1]: (r.level, r.status) for k, r in got.items() if k[0] == 1}
     assert one == {"a": (0, "linked"), "c": (1, "linked"), "b": (2, "no result"), "d": (None, "unordered"), "e": (None, "unordered"), "f": (0, "no result")}
     assert {k[1]: (r.level, r.status) for k, r in got.items() if k[0] == 2} == {
@@ -38,6 +44,17 @@ def test_link(spark):
     assert json.loads(got[1, "a"].record)["result"] == 'said "3"\n'
 
 
+def test_ids_used_again(spark):
+    """Turns made up for the test: each numbers its calls anew."""
+    calls = [(1, 1, "call_0", "say", '{"t": "one"}'), (1, 3, "call_0", "say", '{"t": "${call_0}"}'), (1, 5, "call_0", "say", '{"t": "three"}')]
+    results = [(1, 2, "call_0", "first"), (1, 4, "call_0", "second")]
+    linked = tc.link_tool_calls(
+        spark.createDataFrame(calls, CALL), spark.createDataFrame(results, RESULT), spark.createDataFrame([("say", "t", "string", True)], SCHEMA)
+    )
+    got = sorted((r.turn, r.level, r.status, json.loads(r.record)["result"]) for r in linked.collect())
+    assert got == [(1, 0, "linked", "first"), (3, 1, "linked", "second"), (5, 0, "no result", None)]
+
+
 def test_empty(spark):
     none = [spark.createDataFrame([], s) for s in (CALL, RESULT, SCHEMA)]
     assert tc.link_tool_calls(*none).count() == 0
