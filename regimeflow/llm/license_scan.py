@@ -132,6 +132,7 @@ class LicenseScanner:
         lists = [split_words(text.encode()) for text in (*phrases, *templates.values())]
         self.labels = [*phrases.values(), *templates]
         self.sizes = [len(words) for words in lists]
+        self.shortest = min(2, *self.sizes) if self.sizes else 2  # a single word matters only if it is a whole phrase
         self.phrases = len(phrases)
         self.ids = {word: i for i, word in enumerate(dict.fromkeys(w for words in lists for w in words), 1)}
         coded = [[self.ids[w] for w in words] for words in lists]
@@ -153,7 +154,7 @@ class LicenseScanner:
         ids = np.fromiter(map(self.ids.get, words, repeat(0)), np.int32, len(words))
         inside = np.flatnonzero(np.diff(ids > 0, prepend=False, append=False)).reshape(-1, 2)
         places, runs = [], []
-        for first, end in inside[np.diff(inside, axis=1)[:, 0] > 1].tolist():
+        for first, end in inside[np.diff(inside, axis=1)[:, 0] >= self.shortest].tolist():
             before = (0, 0)
             for at, (state, size) in enumerate(self.automaton.runs(ids[first:end].tolist()), first + 1):
                 places += [(at - self.sizes[n], n) for n in self.ending[state] if size >= self.sizes[n]]

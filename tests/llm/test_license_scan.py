@@ -42,3 +42,8 @@ def test_runs():
         known = {tuple(x[i:j]) for x in lists for i in range(len(x)) for j in range(i + 1, len(x) + 1)}
         longest = [max((k for k in range(1, e + 1) if tuple(text[e - k : e]) in known), default=0) for e in range(1, 31)]
         assert [size for _, size in ls.SuffixAutomaton(lists).runs(text)] == longest
+
+
+def test_phrase_and_template_of_one_word():
+    found = ls.LicenseScanner({"unlicense": "Unlicense"}, {"WTFPL": "wtfpl"}).scan(b"under the Unlicense, or maybe WTFPL terms")
+    assert found[1:6] == (1, 2, 2, ["Unlicense"], ["Unlicense", "WTFPL"])
