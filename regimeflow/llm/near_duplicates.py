@@ -30,6 +30,9 @@ from regimeflow.llm.common import (
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
 
+#: Of pairs with just this similarity the bands miss one in a hundred, below it more.
+LEAST_PERCENT = 70
+
 #: The register scale: base, rate of the exponential hashes, largest value.
 BASE, RATE, LIMIT = 1.001, 20.0, (1 << 16) - 2
 
@@ -135,8 +138,10 @@ def near_duplicates(docs: DataFrame, key: str, shingle_words: int = 5, percent:
     ``kept`` marks the rows that carry it. Null and empty texts have no
     shingles and no links. A null key never becomes a component's id unless all
     its keys are null (then ``kept`` is true). Repeated rows are copies of each
-    other like any other rows.
+    other like any other rows. ``percent`` under LEAST_PERCENT is refused.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be from {LEAST_PERCENT} to 100: less similar texts would often be missed")
 
     def start():
         def measure(text: bytes | None) -> tuple:

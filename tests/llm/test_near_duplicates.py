@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from regimeflow.llm import near_duplicates as nd
@@ -78,3 +79,8 @@ def test_sketches_merge_and_estimate():
     near = np.union1d(a[:2900], b[:50])  # similarity about 0.95
     many, sizes = np.array([nd.sketch(near), nd.sketch(b)]), np.array([len(near), len(b)])
     assert nd.plausible(nd.sketch(a), len(a), many, sizes, 0.6).tolist() == [True, False]
+
+
+def test_thresholds_that_bands_miss_are_refused(make_docs):
+    with pytest.raises(ValueError, match="percent"):
+        nd.near_duplicates(make_docs([(1, "a b c")]), "doc_id", percent=60)
