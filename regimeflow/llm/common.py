@@ -56,14 +56,17 @@ def over_texts(
     fields: str,
     start: Callable[[], Callable],
     text: str = "text",
+    key: str | None = None,
 ) -> DataFrame:
     """``columns`` of ``df`` beside what a Python function makes of each whole text.
 
     ``start`` runs once in each task and returns the function, which gets one
-    text as UTF-8 bytes (or None) and returns a tuple for ``fields`` (a DDL
-    string). Rows pass in Arrow batches; one text is worked on at a time.
+    text as UTF-8 bytes (or None), and the row's ``key`` if one is named, and
+    returns a tuple for ``fields`` (a DDL string). Rows pass in Arrow batches;
+    one text is worked on at a time.
     """
-    source = df.select(*columns, F.col(text).cast("string").cast("binary").alias("_text"))
+    given = [F.col(text).cast("string").cast("binary").alias("_text"), *([F.col(key).alias("_key")] if key else [])]
+    source = df.select(*columns, *given)
     made = StructType.fromDDL(fields)
     arrow = to_arrow_schema(made)
     width = len(columns)
@@ -71,7 +74,7 @@ def over_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = start()
         for batch in batches:
-            rows = [measure(value.as_py()) for value in batch.column(width)]
+            rows = [measure(*(v.as_py() for v in values)) for values in zip(*batch.columns[width:], strict=True)]
             cells = list(zip(*rows, strict=True)) or [()] * len(arrow)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:width], *(pa.array(cell, f.type) for cell, f in zip(cells, arrow, strict=True))],
