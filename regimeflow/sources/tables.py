@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regimeflow.schema import AMENDMENTS_TABLE, FEAR_GREED_TABLE, TRADE_FILLS_TABLE
+from regimeflow.sources.sinks import read_table
 
 FEAR_GREED_SCHEMA = T.StructType(
     [
@@ -111,22 +112,21 @@ def read_csv_export(
     """Read a CSV export whose header names the columns.
 
     Every field is read as text and then bound by header name (``header_names``
-    maps a header to a schema column when they differ). Missing-value tokens
-    become NULL before the cast, so a stray ``NaN`` in a text column does not
-    survive as text. Headers that the schema does not name are ignored.
+    maps a header to a schema column when they differ); headers that the schema
+    does not name are ignored, columns without a header are NULL. A field that is
+    exactly one of the missing-value tokens is NULL, in text columns too; any
+    other text stays as it is, with its quotes, line breaks and outer spaces. A
+    number that cannot be read fails the job. Since a value may contain line
+    breaks, one file is read by one task: large exports should come in many.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = read_table(spark, path)
     renames = header_names or {}
     by_target = {renames.get(h, h): h for h in raw.columns}
     cols = []
     for f in schema.fields:
         if f.name in by_target:
             src = F.col(f"`{by_target[f.name]}`")
-            text = F.when(~F.trim(src).isin(MISSING_TOKENS), src)
-            if isinstance(f.dataType, T.StringType):
-                cols.append(text.alias(f.name))
-            else:
-                cols.append(F.trim(text).cast(f.dataType).alias(f.name))
+            cols.append(F.when(~src.isin(MISSING_TOKENS), src).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return raw.select(cols)

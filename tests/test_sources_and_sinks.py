@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regimeflow import jobs
 from regimeflow.plans import maintenance, prepare, quality, regimes, report
-from regimeflow.sources import landing, tables
+from regimeflow.sources import landing, sinks, tables
 
 # The two CSV exports below are made up for the test. The index has a label
 # in the wrong case; the fill export carries an extra Note column, an
@@ -57,6 +57,32 @@ def test_csv_exports_read_by_header_name(spark, csv_inputs):
     assert (greed["trades"], greed["total_pnl"], greed["median_pnl"]) == (2, 2010.0, 1005.0)
 
 
+# Values made up for the test: what a comma-separated file easily spoils.
+HARD_VALUES = [
+    "a,b", 'a"b', '"q"', '""', " lead", "trail ", "  ", "a\nb", "a\r\nb", "\n", "x\\", '\\"', "#c", "é", " NA ", "na", "NAN", "-", None,
+]
+
+
+def test_text_comes_back_from_files_unchanged(spark, tmp_path):
+    rows = [(str(n), value, value) for n, value in enumerate(HARD_VALUES)]
+    sinks.write_table(spark.createDataFrame(rows, "n string, a string, b string"), str(tmp_path / "t"), ["n", "first one", "b"])
+    back = sinks.read_table(spark, str(tmp_path / "t"))
+    assert back.columns == ["n", "first one", "b"] and sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_only_exact_missing_words_are_null(spark, tmp_path):
+    values = HARD_VALUES + tables.MISSING_TOKENS
+    rows = [(value, n / 3) for n, value in enumerate(values)]
+    file = spark.createDataFrame(rows, "Coin string, Fee double").withColumn("Note", F.lit("further column"))
+    sinks.write_table(file.select("Note", "Fee", "Coin"), str(tmp_path / "t"))
+    got = {r.fee: r.coin for r in tables.read_trade_fills_csv(spark, str(tmp_path / "t")).collect()}
+    assert got == {n / 3: value if n < len(HARD_VALUES) else None for n, value in enumerate(values)}
+    # Numbers made up for the test, with every missing word in a number column.
+    (tmp_path / "n.csv").write_text("Fee\n" + "\n".join(f'"{w}"' for w in ["1e-3", *tables.MISSING_TOKENS]) + "\n")
+    fees = [r.fee for r in tables.read_trade_fills_csv(spark, str(tmp_path / "n.csv")).collect()]
+    assert fees == [0.001] + [None] * len(tables.MISSING_TOKENS)
+
+
 def test_report_fails_before_writing_on_bad_index_date(spark, csv_inputs, tmp_path):
     index, trades = csv_inputs
     bad = index.unionByName(spark.createDataFrame([("2024-02-30", 1, "Fear", 0)], tables.FEAR_GREED_SCHEMA))
