@@ -13,14 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from regimeflow.plans import (
     approx,
     dynamics,
+    effects,
     exposure,
     maintenance,
     models,
+    moments,
     orders,
+    persistence,
     quality,
     reconcile,
     regimes,
     report,
+    restatement,
+    round_trips,
+    sessions,
     significance,
     similarity,
     temporal,
@@ -220,6 +226,30 @@ def bootstrap_strategy_interval(spark: SparkSession, data_dir: str) -> DataFrame
     return significance.bootstrap_strategy_interval(spark, prep.load(spark, data_dir).tagged_realized)
 
 
+def regime_effect_within_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return effects.regime_effect_within_accounts(spark, prep.load(spark, data_dir).tagged_realized)
+
+
+# --- positions, sessions and whether results last ---------------------------
+
+
+def entry_regime_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return round_trips.entry_regime_pnl(spark, tables.read_trade_fills(spark, data_dir), prep.load(spark, data_dir).index)
+
+
+def trading_sessions_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    index = prep.load(spark, data_dir).index
+    return sessions.trading_sessions_by_sentiment(spark, tables.read_trade_fills(spark, data_dir), index)
+
+
+def trader_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return persistence.trader_persistence(spark, prep.load(spark, data_dir).realized)
+
+
+def strategy_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    return persistence.strategy_walk_forward(prep.load(spark, data_dir).tagged_realized)
+
+
 # --- overview and data quality ----------------------------------------------
 
 
@@ -298,6 +328,10 @@ def forward_return_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame
     return dynamics.forward_return_by_sentiment(spark, index, tables.read_trade_fills(spark, data_dir))
 
 
+def regime_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dynamics.regime_survival(prep.load(spark, data_dir).index)
+
+
 def index_move_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prep.load(spark, data_dir)
     return dynamics.index_move_pnl(spark, p.index, p.realized)
@@ -347,12 +381,12 @@ def stratified_trade_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prep.load(spark, data_dir)
-    profile = traders.trader_profile(p.tagged_realized)
+    cells = moments.pnl_cells(p.tagged_realized)
     return report.key_insights(
-        regimes.regime_means(p.tagged_realized),
-        significance.headline_tests(p.tagged_realized, p.index),
-        traders.trader_summary(profile),
-        regimes.strategy_comparison(spark, p.tagged_realized),
+        moments.regime_means(cells),
+        moments.headline_tests(cells, p.index),
+        moments.trader_summary(cells),
+        moments.strategy_comparison(spark, cells),
         p.index,
     )
 
@@ -366,6 +400,12 @@ def full_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prep.load(spark, data_dir)
+    fills, amendments = tables.read_trade_fills(spark, data_dir), tables.read_fill_amendments(spark, data_dir)
+    return restatement.report_restatement(spark, p.tagged_realized, fills, p.index, amendments)
+
+
 # --- table maintenance ------------------------------------------------------
 
 

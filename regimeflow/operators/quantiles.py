@@ -21,12 +21,26 @@ from pyspark.sql import functions as F
 # A bracket's ends are off by at most one value in this many.
 ACCURACY = 10_000
 
+# Groups whose brackets (about 100 bytes each) may go to every task.
+FEW_GROUPS = 10_000
+
 
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str], accuracy: int = ACCURACY
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+    accuracy: int = ACCURACY,
+    most_groups: int | None = None,
 ) -> DataFrame:
     """One row per group with at least one non-NULL value: keys + one
-    column per probability. NULL values are skipped."""
+    column per probability. NULL values are skipped.
+
+    ``most_groups`` is how many groups there can be, if the keys' domain tells.
+    Brackets of up to FEW_GROUPS then go to the values, which stay where they
+    are; otherwise Spark chooses the join by the brackets' size.
+    """
     keys = list(keys)
     values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
     slack = 2.0 / accuracy
@@ -36,6 +50,8 @@ def exact_quantiles(
     )
     wanted = [F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"), F.col("_ends")[2 * i].alias("from"), F.col("_ends")[2 * i + 1].alias("to")) for i, p in enumerate(probs)]
     brackets = rough.select(*[F.col(k).alias(f"_k{j}") for j, k in enumerate(keys)], "_n", F.array(*wanted).alias("_wanted"))
+    if most_groups is not None and most_groups <= FEW_GROUPS:
+        brackets = F.broadcast(brackets)
     same_group = [F.col(k).eqNullSafe(F.col(f"_k{j}")) for j, k in enumerate(keys)]
     placed = values.join(brackets, same_group).select(*keys, "_v", "_n", F.explode("_wanted").alias("_w"))
     side = F.when(F.col("_v") < F.col("_w.from"), -1).when(F.col("_v") > F.col("_w.to"), 1).otherwise(0)

@@ -30,6 +30,14 @@ def day_labels(index: DataFrame) -> DataFrame:
     return per_date.select("date", label.alias("label"))
 
 
+def labelled_fills(raw: DataFrame, index: DataFrame, columns: list[str]) -> DataFrame:
+    """``trade_id`` and ``columns`` of every fill, once however often it was
+    delivered, with its wall-clock ``date`` and that day's ``label`` (NULL if the
+    day has none or the fill no valid time)."""
+    fills = raw.select("trade_id", *columns, F.to_date(parse_day_first_wallclock("ts_ist")).alias("date"))
+    return fills.dropDuplicates(["trade_id"]).join(day_labels(index), "date", "left")
+
+
 def transitions(index: DataFrame) -> DataFrame:
     """``from_sentiment, to_sentiment`` for each labelled day d whose next
     calendar day d + 1 is labelled too."""
@@ -103,6 +111,44 @@ FROM l GROUP BY label, island ORDER BY start_date
 """
 
 
+def regime_survival(index: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of the chance that a regime lasts longer than a
+    number of days: one row per regime and length at which a spell ended.
+
+    A spell whose next day has no label (a gap, an unlabelled day, the end of the
+    index) has not been seen to end and counts as at risk only up to its length.
+    Spells that begin after an unlabelled day are left out.
+    """
+    labels = day_labels(index).where(F.col("label").isNotNull())
+    next_to = lambda shift, name: labels.select(F.date_add("date", shift).alias(name), F.lit(True).alias(f"has_{name}"))
+    spells = regime_spells(index).join(next_to(1, "start_date"), "start_date").join(next_to(-1, "end_date"), "end_date", "left")
+    lengths = spells.groupBy("sentiment", "days").agg(F.count(F.lit(1)).alias("spells"), F.count("has_end_date").alias("ended"))
+    # One row per regime and length: windows bounded by the calendar.
+    longer = Window.partitionBy("sentiment").orderBy(F.desc("days"))
+    up_to = Window.partitionBy("sentiment").orderBy("days")
+    risk = lengths.withColumn("at_risk", F.sum("spells").over(longer)).where("ended > 0")
+    # Where every spell at risk ended, the chance is 0 from there on.
+    logs = F.sum(F.when(F.col("ended") < F.col("at_risk"), F.log1p(-F.col("ended") / F.col("at_risk")))).over(up_to)
+    none_left = F.max(F.col("ended") == F.col("at_risk")).over(up_to)
+    survival = F.when(none_left, 0.0).otherwise(F.exp(logs))
+    order = F.array_position(F.array(*map(F.lit, REGIMES)), F.col("sentiment"))
+    return ordered_small(risk.select("sentiment", "days", "at_risk", "ended", survival.alias("survival")), order, "days")
+
+
+REGIME_SURVIVAL_SQL = CLEAN_RELATIONS_SQL + DAY_LABELS_CTE + """,
+l AS (SELECT date, label, date - CAST(row_number() OVER (PARTITION BY label ORDER BY date) AS INTEGER) AS island
+      FROM day_labels WHERE label IS NOT NULL),
+spells AS (SELECT label, min(date) AS d0, max(date) AS d1, CAST(count(*) AS INTEGER) AS days FROM l GROUP BY label, island),
+seen AS (SELECT label, days, EXISTS (SELECT 1 FROM l WHERE l.date = d1 + 1) AS ended
+         FROM spells WHERE EXISTS (SELECT 1 FROM l WHERE l.date = d0 - 1)),
+k AS (SELECT label, days, count(*) FILTER (WHERE ended) AS ended FROM seen GROUP BY label, days HAVING count(*) FILTER (WHERE ended) > 0),
+r AS (SELECT k.*, (SELECT count(*) FROM seen s WHERE s.label = k.label AND s.days >= k.days) AS at_risk FROM k)
+SELECT label AS sentiment, days, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY label ORDER BY days) AS survival
+FROM r ORDER BY sentiment, days
+"""
+
+
 def day_kinds(index: DataFrame) -> DataFrame:
     """``date, day_kind`` for each labelled day: 'change' when its label
     differs from the day before's, 'stable' when it equals it, 'unknown'

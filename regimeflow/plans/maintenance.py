@@ -147,20 +147,22 @@ def upsert_index_publication(spark: SparkSession, table_path: str, publication:
 
 
 # Reference SQL (DuckDB) of the merged trade table.
-FILL_AMENDMENT_MERGE_SQL = """
-WITH f AS (SELECT DISTINCT ON (trade_id) * FROM trade_fills),
-a AS (SELECT DISTINCT ON (amendment_id) * FROM fill_amendments),
+CORRECTED_FILLS_CTE = """
+f AS (SELECT DISTINCT ON (trade_id) * FROM trade_fills),
+a0 AS (SELECT DISTINCT ON (amendment_id) * FROM fill_amendments),
 fold AS (
   SELECT trade_id, bool_or(action = 'cancel') AS cancelled,
          last(closed_pnl ORDER BY amended_at, amendment_id) FILTER (WHERE action = 'update' AND closed_pnl IS NOT NULL) AS new_pnl,
          last(fee ORDER BY amended_at, amendment_id) FILTER (WHERE action = 'update' AND fee IS NOT NULL) AS new_fee
-  FROM a GROUP BY trade_id)
-SELECT f.trade_id, f.account, f.coin, f.exec_price, f.size_tokens, f.size_usd, f.side, f.ts_ist, f.start_position,
-       f.direction, coalesce(fold.new_pnl, f.closed_pnl) AS closed_pnl, f.tx_hash, f.order_id, f.crossed,
-       coalesce(fold.new_fee, f.fee) AS fee, f.exec_time
-FROM f LEFT JOIN fold USING (trade_id)
-WHERE NOT coalesce(fold.cancelled, false)
+  FROM a0 GROUP BY trade_id),
+corrected AS (
+  SELECT f.trade_id, f.account, f.coin, f.exec_price, f.size_tokens, f.size_usd, f.side, f.ts_ist, f.start_position,
+         f.direction, coalesce(fold.new_pnl, f.closed_pnl) AS closed_pnl, f.tx_hash, f.order_id, f.crossed,
+         coalesce(fold.new_fee, f.fee) AS fee, f.exec_time
+  FROM f LEFT JOIN fold USING (trade_id)
+  WHERE NOT coalesce(fold.cancelled, false))
 """
+FILL_AMENDMENT_MERGE_SQL = "WITH" + CORRECTED_FILLS_CTE + "SELECT * FROM corrected"
 
 TAGGED_TRADE_TABLE_WRITE_SQL = CLEAN_RELATIONS_SQL + """
 SELECT month, sentiment, CAST(count(*) AS BIGINT) AS "rows",

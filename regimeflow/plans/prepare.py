@@ -59,13 +59,13 @@ def sorted_index(index: DataFrame) -> DataFrame:
     return index.orderBy("date", F.col("fg_value").asc_nulls_first())
 
 
-def clean_trades(raw: DataFrame) -> DataFrame:
+def clean_trades(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The trade columns the analyses use, with derived fields.
 
     ``ts`` is the India wall clock parsed as written (no time zone applied);
     ``date``, ``hour``, ``weekday`` and ``month`` derive from it and are NULL
     when it does not parse. NaN amounts become NULL. ``net_pnl`` is the
-    closed PnL after the fill's own fee.
+    closed PnL after the fill's own fee. ``extra`` columns of the input are kept.
     """
     ts = parse_day_first_wallclock("ts_ist")
     base = raw.select(
@@ -77,6 +77,7 @@ def clean_trades(raw: DataFrame) -> DataFrame:
         "direction",
         nan_to_null("closed_pnl").alias("closed_pnl"),
         nan_to_null("fee").alias("fee"),
+        *(extra or []),
     )
     return base.select(
         "*",
@@ -122,12 +123,6 @@ class Prepared:
     tagged: DataFrame
     tagged_realized: DataFrame
 
-    def persist(self) -> "Prepared":
-        """Keep the relations that a multi-analysis job rereads."""
-        for df in (self.index, self.tagged, self.tagged_realized):
-            df.persist()
-        return self
-
 
 def prepare(index_raw: DataFrame, trades_raw: DataFrame) -> Prepared:
     """The cleaned, realized and tagged relations of one pair of raw tables.

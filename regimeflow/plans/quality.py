@@ -91,13 +91,11 @@ def with_failed_checks(raw: DataFrame) -> DataFrame:
 
 def split_fills(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write passing rows unchanged to ``clean_path`` and failing rows with
-    their reasons to ``quarantine_path`` (one pass, two outputs)."""
-    checked = with_failed_checks(raw).persist()
-    try:
-        checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
-        checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
+    their reasons to ``quarantine_path``. The rows are read twice: keeping them
+    between the writes would cost another write and read."""
+    checked = with_failed_checks(raw)
+    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
+    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
 
 
 def failure_counts(spark: SparkSession, quarantine: DataFrame) -> DataFrame:

@@ -34,5 +34,5 @@ def pnl_reconciliation(spark: SparkSession, tagged_realized: DataFrame, rel_tol:
         views = row if views is None else views.unionByName(row)
     ref = direct.select(F.col("trades").alias("_dt"), F.col("total_pnl").alias("_dp"), F.lit(1).alias("_one"))
     out = views.withColumn("_one", F.lit(1)).join(ref, "_one")
-    close = F.abs(F.col("total_pnl") - F.col("_dp")) <= F.lit(rel_tol) * F.greatest(F.abs("_dp"), F.lit(1.0))
+    close = F.abs(F.col("total_pnl") - F.col("_dp")) <= F.lit(rel_tol) * F.abs("_dp")
     return out.select("view", "trades", "total_pnl", ((F.col("trades") == F.col("_dt")) & close).alias("matches"))

@@ -79,7 +79,7 @@ def pnl_by_sentiment(spark: SparkSession, tagged_realized: DataFrame) -> DataFra
         sum_or_zero(F.when(x > 0, x)).alias("_gains"),
         sum_or_zero(F.when(x < 0, x)).alias("_losses"),
     )
-    median = exact_quantiles(tagged_realized, ["sentiment"], "net_pnl", [0.5], ["median_pnl"])
+    median = exact_quantiles(tagged_realized, ["sentiment"], "net_pnl", [0.5], ["median_pnl"], most_groups=len(REGIMES))
     stats = agg.join(median, "sentiment", "left").select(
         "sentiment", "trades", "total_pnl", "mean_pnl", "median_pnl", "std_pnl", "win_rate", "max_win", "max_loss",
         (F.col("_gains") / F.abs(F.col("_losses") + F.lit(RATIO_GUARD))).alias("profit_factor"),
@@ -87,13 +87,6 @@ def pnl_by_sentiment(spark: SparkSession, tagged_realized: DataFrame) -> DataFra
     return complete_regimes(spark, stats, {"profit_factor": F.lit(0.0)})
 
 
-def regime_means(tagged_realized: DataFrame) -> DataFrame:
-    """Mean net PnL and win rate per regime that occurs (the part of
-    ``pnl_by_sentiment`` the findings read)."""
-    x = F.col("net_pnl")
-    return tagged_realized.groupBy("sentiment").agg(F.avg(x).alias("mean_pnl"), win_rate(x).alias("win_rate"))
-
-
 PNL_BY_SENTIMENT_SQL = CLEAN_RELATIONS_SQL + """,
 agg AS (
   SELECT sentiment,
@@ -130,7 +123,7 @@ def pnl_distribution(
     median -/+ 1.57 IQR / sqrt(n); outliers lie beyond the whiskers.
     """
     values = clipped_pnl(tagged_realized, lo, hi)
-    quart = exact_quantiles(values, ["sentiment"], "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    quart = exact_quantiles(values, ["sentiment"], "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], most_groups=len(REGIMES))
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     # Second pass: fences from the (at most five) quartile rows, broadcast
     # back. No value lies between a fence and its whisker, so the values
@@ -330,6 +323,11 @@ def strategy_comparison(spark: SparkSession, tagged_realized: DataFrame) -> Data
         .groupBy("strategy")
         .agg(F.avg("net_pnl").alias("avg_net_pnl"))
     )
+    return in_strategy_order(spark, agg)
+
+
+def in_strategy_order(spark: SparkSession, agg: DataFrame) -> DataFrame:
+    """``avg_net_pnl`` of all four strategies, NULL for those without trades."""
     names = domain(spark, "strategy", [s[0] for s in STRATEGIES], "strategy_order")
     out = names.join(F.broadcast(agg), "strategy", "left")
     return ordered_small(out, "strategy_order").select("strategy", "avg_net_pnl")

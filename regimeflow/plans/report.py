@@ -1,10 +1,10 @@
 """The findings and the whole report job.
 
 ``key_insights`` turns the regime, test, trader and strategy results into
-eight numbered findings. ``full_report_run`` reads both raw tables, prepares
-them once (cached, since every analysis rereads the tagged trades), writes
-six result tables and the findings file, and returns the row count of each
-output as read back from storage.
+eight numbered findings. ``full_report_run`` reads both raw tables, writes six
+result tables and the findings file, and returns the row count of each output
+as read back from storage. The findings and the strategies come from shared
+moments of the net PnL; no trade is cached.
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimeflow.plans import prepare as prep
-from regimeflow.plans import regimes, significance, traders
+from regimeflow.plans import moments, regimes, significance, traders
 from regimeflow.schema import REGIMES, STRATEGIES
 from regimeflow.sources import sinks
 
 FEAR_SIDE = ["Extreme Fear", "Fear"]
 TITLE = "Trading performance by market sentiment: key findings"
 
+# Width of a finding's number and label, before its colon.
+LABEL_WIDTH = 35
+
 
 def _ordinal(values: list[str], c: str) -> F.Column:
     expr = None
@@ -42,7 +45,7 @@ def _extreme(df: DataFrame, label: str, value: str, order: list[str], greatest:
 
 
 def _fmt(value: F.Column, digits: int) -> F.Column:
-    return F.coalesce(F.format_string(f"%.{digits}f", F.bround(value, digits)), F.lit("n/a"))
+    return F.when(value.isNull(), "nan").otherwise(F.format_string(f"%.{digits}f", F.bround(value, digits)))
 
 
 def key_insights(
@@ -52,7 +55,8 @@ def key_insights(
     strategies: DataFrame,
     index: DataFrame,
 ) -> DataFrame:
-    """Eight findings as ``n, subject, value, line``."""
+    """Eight findings as ``n, subject, value, line``. A line is the number and
+    label, padded to LABEL_WIDTH, and what was found; a missing part reads nan."""
     best = _extreme(pnl, "sentiment", "mean_pnl", REGIMES, True)
     worst = _extreme(pnl, "sentiment", "mean_pnl", REGIMES, False)
     wins = _extreme(pnl.withColumn("win_pct", F.col("win_rate") * 100), "sentiment", "win_pct", REGIMES, True)
@@ -60,7 +64,7 @@ def key_insights(
         F.when(F.col("significant"), "SIG").otherwise("NOT SIG").alias("subject"), F.col("statistic").alias("value"), "p_value"
     )
     pearson = tests.where(F.col("test") == significance.PEARSON_TEST).select(
-        F.when(F.col("significant"), "sig").otherwise("not sig").alias("subject"), F.col("statistic").alias("value"), "p_value"
+        F.when(F.col("significant"), "sig").otherwise("not sig").alias("subject"), F.col("statistic").alias("value")
     )
     profitable = summary.select(
         F.concat_ws(" / ", F.col("profitable").cast("string"), F.col("traders").cast("string")).alias("subject"),
@@ -74,20 +78,21 @@ def key_insights(
         F.concat_ws(" / ", F.col("d").cast("string"), F.col("i").cast("string")).alias("subject"),
         F.try_divide(F.col("d") * 100.0, F.col("i")).alias("value"),
     )
-    s, v = F.col("subject"), F.col("value")
-    parts = [
-        (1, best, F.format_string("1. Best regime by mean net PnL: %s (mean %s)", s, _fmt(v, 2))),
-        (2, worst, F.format_string("2. Worst regime by mean net PnL: %s (mean %s)", s, _fmt(v, 2))),
-        (3, wins, F.format_string("3. Best regime by win rate: %s (%s%%)", s, _fmt(v, 2))),
-        (4, anova, F.format_string("4. ANOVA of net PnL across regimes: F=%s, p=%s (%s)", _fmt(v, 3), _fmt(F.col("p_value"), 4), s)),
-        (5, pearson, F.format_string("5. Pearson r of index value and daily PnL: %s, p=%s (%s)", _fmt(v, 4), _fmt(F.col("p_value"), 4), s)),
-        (6, profitable, F.format_string("6. Profitable accounts: %s", s)),
-        (7, strategy, F.format_string("7. Best strategy: %s (mean %s)", s, _fmt(v, 2))),
-        (8, fear, F.format_string("8. Fear-dominated index days: %s (%s%%)", s, _fmt(v, 2))),
+    s, v = F.coalesce("subject", F.lit("nan")), F.col("value")
+    found = [
+        ("BEST sentiment for avg PnL", best, F.format_string("%s (avg $%s)", s, _fmt(v, 2))),
+        ("WORST sentiment for avg PnL", worst, F.format_string("%s (avg $%s)", s, _fmt(v, 2))),
+        ("BEST win rate sentiment", wins, F.format_string("%s (%s%%)", s, _fmt(v, 1))),
+        ("ANOVA significance", anova, F.format_string("F=%s, p=%s (%s)", _fmt(v, 3), _fmt(F.col("p_value"), 4), s)),
+        ("Pearson r (FG value vs PnL)", pearson, F.format_string("%s (%s)", _fmt(v, 4), s)),
+        ("Profitable traders", profitable, s),
+        ("Best strategy (contrarian)", strategy, s),
+        ("Fear-dominated market days", fear, F.format_string("%s (%s%%)", s, _fmt(v, 1))),
     ]
     out = None
-    for n, df, line in parts:
-        row = df.select(F.lit(n).alias("n"), F.col("subject").cast("string"), F.col("value").cast("double"), F.coalesce(line, F.lit(f"{n}. n/a")).alias("line"))
+    for n, (label, df, ending) in enumerate(found, 1):
+        line = F.concat(F.lit(f"{n}. {label}".ljust(LABEL_WIDTH) + ": "), ending)
+        row = df.select(F.lit(n).alias("n"), F.col("subject").cast("string"), F.col("value").cast("double"), line.alias("line"))
         out = row if out is None else out.unionByName(row)
     return out.orderBy("n")
 
@@ -132,34 +137,28 @@ def full_report_run(spark: SparkSession, index_raw: DataFrame, trades_raw: DataF
     ).limit(1).collect()
     if bad:
         raise ValueError(f"unparseable index_date: {bad[0]['index_date']!r}")
-    p = prep.prepare(index_raw, trades_raw).persist()
-    kept = [p.index, p.tagged, p.tagged_realized]
-    try:
-        profile = traders.trader_profile(p.tagged_realized).persist()
-        pnl = regimes.pnl_by_sentiment(spark, p.tagged_realized).persist()
-        tests = significance.statistical_tests(p.tagged_realized, p.index).persist()
-        strategies = regimes.strategy_comparison(spark, p.tagged_realized).persist()
-        kept += [profile, pnl, tests, strategies]
-        tables = {
-            "volume_by_sentiment": regimes.volume_by_sentiment(spark, p.tagged),
-            "pnl_by_sentiment": pnl,
-            "trader_profile": profile,
-            "long_short_by_sentiment": regimes.long_short_by_sentiment(spark, p.tagged),
-            "statistical_tests": tests,
-            "strategy_comparison": strategies,
-        }
-        insights = key_insights(pnl, tests, traders.trader_summary(profile), strategies, p.index)
-        counts = []
-        for name, df in tables.items():
-            file_name, header = OUTPUT_HEADERS[name]
-            path = f"{out_dir}/{file_name}"
-            small = name != "trader_profile"
-            sinks.write_table(df, path, header, single_file=small)
-            counts.append((name, sinks.read_table(spark, path).count()))
-        path = f"{out_dir}/{FINDINGS_FILE}"
-        sinks.write_lines(findings_lines(insights), path)
-        counts.append((FINDINGS_FILE, sinks.read_lines(spark, path).count() - 2))
-    finally:
-        for df in kept:
-            df.unpersist()
+    p = prep.prepare(index_raw, trades_raw)
+    cells = moments.pnl_cells(p.tagged_realized)
+    strategies = moments.strategy_comparison(spark, cells)
+    tables = {
+        "volume_by_sentiment": regimes.volume_by_sentiment(spark, p.tagged),
+        "pnl_by_sentiment": regimes.pnl_by_sentiment(spark, p.tagged_realized),
+        "trader_profile": traders.trader_profile(p.tagged_realized),
+        "long_short_by_sentiment": regimes.long_short_by_sentiment(spark, p.tagged),
+        "statistical_tests": significance.statistical_tests(p.tagged_realized, p.index),
+        "strategy_comparison": strategies,
+    }
+    counts = []
+    for name, df in tables.items():
+        file_name, header = OUTPUT_HEADERS[name]
+        path = f"{out_dir}/{file_name}"
+        small = name != "trader_profile"
+        sinks.write_table(df, path, header, single_file=small)
+        counts.append((name, sinks.read_table(spark, path).count()))
+    insights = key_insights(
+        moments.regime_means(cells), moments.headline_tests(cells, p.index), moments.trader_summary(cells), strategies, p.index
+    )
+    path = f"{out_dir}/{FINDINGS_FILE}"
+    sinks.write_lines(findings_lines(insights), path)
+    counts.append((FINDINGS_FILE, sinks.read_lines(spark, path).count() - 2))
     return spark.createDataFrame(counts, "output string, rows bigint")

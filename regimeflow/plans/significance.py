@@ -43,10 +43,10 @@ def regime_moments(tagged_realized: DataFrame) -> DataFrame:
     )
 
 
-def anova(tagged_realized: DataFrame) -> DataFrame:
+def anova(g: DataFrame) -> DataFrame:
     """One row ``statistic, p_value`` of the one-way, equal-variance ANOVA
-    of net PnL across the five regimes; NULL unless all five occur."""
-    g = regime_moments(tagged_realized)
+    of net PnL across the five regimes, from their moments; NULL unless all
+    five occur."""
     everything = Window.partitionBy()  # five rows at most
     g = g.withColumn("_N", F.sum("n").over(everything)).withColumn(
         "_grand", F.sum(F.col("n") * F.col("mean")).over(everything) / F.col("_N")
@@ -95,7 +95,7 @@ def statistical_tests(tagged_realized: DataFrame, index: DataFrame, alpha: float
     against the index value)."""
     pairs = _complete_pairs(daily_pnl(tagged_realized, index))
     rows = [
-        anova(tagged_realized).select(F.lit(ANOVA_TEST).alias("test"), "statistic", "p_value"),
+        anova(regime_moments(tagged_realized)).select(F.lit(ANOVA_TEST).alias("test"), "statistic", "p_value"),
         correlation_test(pairs).select(F.lit(PEARSON_TEST).alias("test"), "statistic", "p_value"),
         correlation_test(average_ranks(pairs)).select(F.lit(SPEARMAN_TEST).alias("test"), "statistic", "p_value"),
     ]
@@ -103,12 +103,11 @@ def statistical_tests(tagged_realized: DataFrame, index: DataFrame, alpha: float
     return out.withColumn("significant", significant(F.col("p_value"), alpha))
 
 
-def headline_tests(tagged_realized: DataFrame, index: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """The ANOVA and Pearson rows of ``statistical_tests`` (what the
-    findings read), without the rank correlation."""
-    pairs = _complete_pairs(daily_pnl(tagged_realized, index))
-    out = anova(tagged_realized).select(F.lit(ANOVA_TEST).alias("test"), "statistic", "p_value").unionByName(
-        correlation_test(pairs).select(F.lit(PEARSON_TEST).alias("test"), "statistic", "p_value")
+def headline_tests(moments: DataFrame, daily: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """The ANOVA and Pearson rows of ``statistical_tests`` (what the findings
+    read), from the regimes' moments and the daily PnL beside the index."""
+    out = anova(moments).select(F.lit(ANOVA_TEST).alias("test"), "statistic", "p_value").unionByName(
+        correlation_test(_complete_pairs(daily)).select(F.lit(PEARSON_TEST).alias("test"), "statistic", "p_value")
     )
     return out.withColumn("significant", significant(F.col("p_value"), alpha))
 

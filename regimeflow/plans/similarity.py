@@ -34,6 +34,14 @@ MIN_COMMON_DAYS = 20
 ACCOUNTS_PER_BLOCK = 2000
 
 
+def _correlation(x: np.ndarray, y: np.ndarray) -> float:
+    """Pearson correlation; NaN if either series is constant."""
+    if np.ptp(x) == 0 or np.ptp(y) == 0:
+        return math.nan
+    x, y = x - x.mean(), y - y.mean()
+    return float(x @ y / math.sqrt((x @ x) * (y @ y)))
+
+
 def _pair_stats(min_days: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
@@ -62,15 +70,20 @@ def _pair_stats(min_days: int):
             vy = syy - sy * sy / n
             cov = sxy - sx * sy / n
             r = cov / np.sqrt(vx * vy)
-        const = (vx <= 1e-10 * np.maximum(sxx, 1e-300)) | (vy <= 1e-10 * np.maximum(syy, 1e-300))
         keep = n >= min_days
         if hi == lo:
             keep &= np.triu(np.ones_like(n, dtype=bool), k=1)
+        # Where a series hardly varies over the shared days, the differences above
+        # lose their digits: those pairs are computed from the values themselves.
+        flat = keep & ((vx <= 1e-6 * sxx) | (vy <= 1e-6 * syy))
+        for a, b in zip(*np.nonzero(flat)):
+            shared = (ma[a] > 0) & (mb[b] > 0)
+            r[a, b] = _correlation(xa[a, shared], xb[b, shared])
         i, j = np.nonzero(keep)
         a, b = na[i], nb[j]
         first = np.where(a < b, a, b)
         second = np.where(a < b, b, a)
-        vals = np.where(const[i, j], np.nan, np.clip(r[i, j], -1.0, 1.0))
+        vals = np.clip(r[i, j], -1.0, 1.0)
         return pd.DataFrame(
             {"account_a": first, "account_b": second, "common_days": n[i, j].astype("int64"), "pearson_r": vals}
         )
@@ -89,12 +102,15 @@ def trader_similarity(
 
     The number of blocks follows the number of accounts, so a dense block
     holds about ``accounts_per_block`` accounts by the days they traded.
+    Accounts with fewer than ``min_days`` trading days are left out first: they
+    cannot be in any pair.
     """
-    daily = daily_account_pnl(realized)
+    of_account = Window.partitionBy("account")
+    daily = daily_account_pnl(realized).withColumn("_days", F.count(F.lit(1)).over(of_account)).where(F.col("_days") >= min_days)
     if blocks is None:
         accounts = daily.select("account").distinct().count()
         blocks = max(1, math.ceil(accounts / accounts_per_block))
-    centred = daily.withColumn("_x", F.col("daily_pnl") - F.avg("daily_pnl").over(Window.partitionBy("account")))
+    centred = daily.withColumn("_x", F.col("daily_pnl") - F.avg("daily_pnl").over(of_account))
     rows = centred.select(
         "account",
         F.unix_date("date").alias("_d"),

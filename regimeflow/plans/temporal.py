@@ -117,7 +117,11 @@ def daily_mean_pnl(tagged_realized: DataFrame) -> DataFrame:
 def daily_pnl(tagged_realized: DataFrame, index: DataFrame) -> DataFrame:
     """Daily mean net PnL beside the index value of every index row of the
     day (a day with two index rows gives two rows)."""
-    return daily_mean_pnl(tagged_realized).join(index.select("date", "fg_value"), "date").orderBy("date", "fg_value")
+    return beside_index(daily_mean_pnl(tagged_realized), index)
+
+
+def beside_index(daily: DataFrame, index: DataFrame) -> DataFrame:
+    return daily.join(index.select("date", "fg_value"), "date").orderBy("date", "fg_value")
 
 
 DAILY_PNL_CTE = """,

@@ -3,6 +3,7 @@ published values, round trips or their stated error bounds."""
 
 import math
 import random
+from datetime import date, timedelta
 
 import pandas as pd
 import pytest
@@ -14,7 +15,7 @@ from regimeflow.plans import significance
 from regimeflow.functions.stats import f_test_p_four_groups, t_test_p_from_r
 from regimeflow.operators.positions import global_rank, global_row_number
 from regimeflow.operators.quantiles import exact_quantiles
-from regimeflow.plans import maintenance
+from regimeflow.plans import maintenance, moments, regimes, report, similarity, traders
 from regimeflow.plans import prepare as prep
 from regimeflow.sources import tables
 
@@ -167,9 +168,62 @@ def test_stationary_distribution_is_fixed_point(spark, small_dir):
 
 def test_reconciliation_and_findings(spark, small_dir):
     assert all(r["matches"] for r in jobs.pnl_reconciliation(spark, small_dir).collect())
-    lines = jobs.key_insights(spark, small_dir).collect()
-    assert [r["n"] for r in lines] == list(range(1, 9))
-    assert all(r["line"] for r in lines)
+
+
+def expected_findings(pnl, tests, summary, strategies, days):
+    """The findings from the results of the other analyses, in plain Python."""
+    shown = lambda x, digits: "nan" if x is None else f"{x:.{digits}f}"
+    known = lambda rows, value: [r for r in rows if r[value] is not None] or [{0: None, value: None}]
+    best, worst = max(known(pnl, "mean_pnl"), key=lambda r: r["mean_pnl"] or 0), min(known(pnl, "mean_pnl"), key=lambda r: r["mean_pnl"] or 0)
+    wins, strategy = max(known(pnl, "win_rate"), key=lambda r: r["win_rate"] or 0), max(known(strategies, "avg_net_pnl"), key=lambda r: r["avg_net_pnl"] or 0)
+    rate = None if wins["win_rate"] is None else 100 * wins["win_rate"]
+    (f, p, sig), (r, _, correlated) = [(t["statistic"], t["p_value"], t["significant"]) for t in tests[:2]]
+    fear, rows = sum(d["days"] for d in days[:2]), days[-1]["days"]
+    anova, pearson = "SIG" if sig else "NOT SIG", "sig" if correlated else "not sig"
+    share = 100 * fear / rows if rows else None
+    name = lambda x: x or "nan"
+    profitable = f"{summary['profitable']} / {summary['traders']}"
+    return [
+        (1, best[0], best["mean_pnl"], f"1. BEST sentiment for avg PnL      : {name(best[0])} (avg ${shown(best['mean_pnl'], 2)})"),
+        (2, worst[0], worst["mean_pnl"], f"2. WORST sentiment for avg PnL     : {name(worst[0])} (avg ${shown(worst['mean_pnl'], 2)})"),
+        (3, wins[0], rate, f"3. BEST win rate sentiment         : {name(wins[0])} ({shown(rate, 1)}%)"),
+        (4, anova, f, f"4. ANOVA significance              : F={shown(f, 3)}, p={shown(p, 4)} ({anova})"),
+        (5, pearson, r, f"5. Pearson r (FG value vs PnL)     : {shown(r, 4)} ({pearson})"),
+        (6, profitable, float(summary["profitable"]), f"6. Profitable traders              : {profitable}"),
+        (7, strategy[0], strategy["avg_net_pnl"], f"7. Best strategy (contrarian)      : {name(strategy[0])}"),
+        (8, f"{fear} / {rows}", share, f"8. Fear-dominated market days      : {fear} / {rows} ({shown(share, 1)}%)"),
+    ]
+
+
+@pytest.mark.parametrize("which", ["small", "odd", "no trades", "nothing"])
+def test_findings(spark, data_root, which):
+    data_dir = f"{data_root}/{'odd' if which == 'odd' else 'sf0.001'}"
+    p = prep.load(spark, data_dir)
+    index = p.index.limit(0) if which == "nothing" else p.index
+    trades = p.tagged_realized if which in ("small", "odd") else p.tagged_realized.limit(0)
+    cells = moments.pnl_cells(trades)
+    got = report.key_insights(
+        moments.regime_means(cells), moments.headline_tests(cells, index), moments.trader_summary(cells),
+        moments.strategy_comparison(spark, cells), index,
+    ).collect()
+    want = expected_findings(
+        regimes.pnl_by_sentiment(spark, trades).collect(), significance.statistical_tests(trades, index).collect(),
+        traders.trader_summary(traders.trader_profile(trades)).first(), regimes.strategy_comparison(spark, trades).collect(),
+        [*regimes.sentiment_distribution(spark, index).collect(), {"days": index.count()}],
+    )
+    for found, expected in zip(got, want, strict=True):
+        assert (found.n, found.subject, found.line) == (expected[0], expected[1], expected[3])
+        assert found.value == (expected[2] if expected[2] is None else pytest.approx(expected[2], rel=1e-9))
+
+
+def test_similarity_of_nearly_constant_series(spark):
+    """Made up for the test: b hardly varies on its shared days, far from its mean; c is constant there."""
+    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(40)]
+    series = {"a": [float(n % 7) for n in range(25)], "b": [1e6 + n % 7 * 1e-3 for n in range(25)] + [-1e7] * 15, "c": [5.5] * 25 + [9.0] * 15}
+    rows = [(name, day, value) for name, values in series.items() for day, value in zip(days, values)]
+    realized = spark.createDataFrame(rows, "account string, date date, net_pnl double")
+    got = {(r.account_a, r.account_b): r.pearson_r for r in similarity.trader_similarity(realized).collect()}
+    assert got["a", "b"] == pytest.approx(1, abs=1e-6) and got["a", "c"] is None and got["b", "c"] == pytest.approx(-1)
 
 
 def test_win_model_beats_regime_baseline(spark, data_root):
@@ -193,8 +247,6 @@ def test_full_report_round_trip(spark, small_dir):
 
 
 def test_similarity_blocks_do_not_change_pairs(spark, odd_dir):
-    from regimeflow.plans import similarity
-
     realized = prep.load(spark, odd_dir).realized
     one = sorted(map(tuple, similarity.trader_similarity(realized, blocks=1).collect()))
     many = sorted(map(tuple, similarity.trader_similarity(realized, blocks=5).collect()))

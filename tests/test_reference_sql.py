@@ -3,7 +3,22 @@
 import pytest
 
 from regimeflow import jobs, oracle
-from regimeflow.plans import dynamics, exposure, maintenance, orders, prepare, quality, regimes, significance, similarity, temporal, traders
+from regimeflow.plans import (
+    dynamics,
+    exposure,
+    maintenance,
+    orders,
+    persistence,
+    prepare,
+    quality,
+    regimes,
+    restatement,
+    sessions,
+    significance,
+    similarity,
+    temporal,
+    traders,
+)
 
 CASES = {
     "clean_index": prepare.CLEAN_INDEX_SQL,
@@ -68,6 +83,11 @@ CASES = {
     "regime_age_pnl": dynamics.REGIME_AGE_PNL_SQL,
     "forward_return_by_sentiment": dynamics.FORWARD_RETURN_BY_SENTIMENT_SQL,
     "index_move_pnl": dynamics.INDEX_MOVE_PNL_SQL,
+    "regime_survival": dynamics.REGIME_SURVIVAL_SQL,
+    "trader_persistence": persistence.TRADER_PERSISTENCE_SQL,
+    "strategy_walk_forward": persistence.STRATEGY_WALK_FORWARD_SQL,
+    "report_restatement": restatement.REPORT_RESTATEMENT_SQL,
+    "trading_sessions_by_sentiment": sessions.TRADING_SESSIONS_BY_SENTIMENT_SQL,
 }
 
 

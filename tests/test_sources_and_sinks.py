@@ -182,6 +182,21 @@ def test_tag_join_broadcasts_the_index(spark, small_dir):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+def test_quantiles_leave_the_trades_where_they_are(spark, small_dir):
+    """Even if no table is small enough to be broadcast by its size."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    trades = prepare.load(spark, small_dir)
+    tagged = prepare.tag_trades(trades.realized, trades.index)
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        values = tagged.select("sentiment", F.col("net_pnl").alias("v"))
+        made = regimes.exact_quantiles(values, ["sentiment"], "v", [0.5], ["median"], most_groups=5)
+        plan = physical_plan(made)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 3
+
+
 def test_trade_scan_reads_only_needed_columns(spark, small_dir):
     plan = physical_plan(jobs.hourly_activity(spark, small_dir))
     assert "ReadSchema: struct<ts_ist:string,closed_pnl:double,fee:double>" in plan
