@@ -1,17 +1,17 @@
 """Remove lines that repeat another line of the corpus, exactly or nearly.
 
-Lines meet on their rarest words. If an edit of k words turns one line into
-another, all but k words of each are in both; so, with all words in one fixed
-order, the first k + 1 of both lines have a word in common. Lines that meet are
-compared by the parity of their word hashes, in which an edited word changes at
-most two bits, and then by the edit distance of their words. None of this misses
-a similar pair. One occurrence of each connected group stays.
+Each distinct line gets a SimHash of its words and is cut into blocks where a
+word's hash is smaller than its neighbours' hashes. An edit changes only the block
+it falls in, and later cuts stay with their words; so, by the pigeonhole
+principle, lines with fewer edits than blocks share one. Lines that share a block
+and have close SimHashes are candidates; the edit distance of their words decides.
+One occurrence of each connected group stays.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 from os.path import commonprefix
 
@@ -34,12 +34,23 @@ from regimeflow.llm.common import (
     staged,
 )
 
-#: 64-bit parts of the word parities that keys carry, and that texts are compared by.
-KEY_PARTS, TEXT_PARTS = 4, 16
+#: Blocks by which a line is found: those with the smallest hashes, so that similar
+#: lines keep the same ones.
+BLOCKS = 8
 
-#: Texts from which the frequent words are learned, and counters for them. They
-#: set the order of the words, which has no influence on the result.
-SAMPLE_TEXTS, COUNTERS = 5_000, 1 << 20
+#: Bits in which the SimHashes of candidates may differ. Of lines with a fifth of
+#: their words replaced, 13 of 64 differ on average, of unrelated ones 32.
+SIMHASH_BITS = 22
+
+#: Lines up to this length are cut in a second way too, and those in which one edit
+#: is all that can be also found by what is left without any one word.
+SHORT_WORDS, ONE_EDIT_WORDS = 30, 9
+
+#: Lines with less in common seldom share a block.
+LEAST_PERCENT = 80
+
+#: 64-bit parts of the word parities that the texts of candidates are compared by.
+TEXT_PARTS = 16
 
 #: Keys in one range on average, and the most that stay in one part.
 RANGE_KEYS, TASK_KEYS = 250_000, 500_000
@@ -50,6 +61,8 @@ TASK_TEXTS = 5_000
 #: Characters in one part of a group; two parts are compared in one task.
 PART_CHARS = 4_000_000
 
+_WEIGHTS = np.random.default_rng(7).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 #: As WORD_TABLE, but line breaks stay.
 _KEEP_BREAKS = WORD_TABLE[:10] + b"\n" + WORD_TABLE[11:]
 
@@ -82,34 +95,65 @@ def parities(hashes: np.ndarray, sizes: np.ndarray, parts: int) -> np.ndarray:
     return out
 
 
-def rare_words(hashes: np.ndarray, sizes: np.ndarray, counts: np.ndarray, percent: int) -> list[np.ndarray]:
-    """Keys of each line: its rarest words by ``counts``, one more than the most
-    edits that a similar line may be away. A word's repeats in a line count as
-    words of their own. Lines too short for any edit have none."""
-    owner, place = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(hashes))
-    starts = np.cumsum(sizes) - sizes
-    order = np.lexsort((hashes, owner))
-    hashes = hashes[order]
-    new = (np.diff(hashes, prepend=hashes[:1]) != 0) | (place == starts[owner])
-    repeat = place - np.maximum.accumulate(np.where(new, place, 0))
-    keys = ((hashes >> np.uint64(32)) + repeat.astype(np.uint64) * np.uint64(0x9E3779B1)).astype(np.uint32).view(np.int32)
-    keys = keys[np.lexsort((keys, counts[hashes % np.uint64(COUNTERS)], owner))]
-    edits = sizes * (100 - percent) // percent
-    return [keys[s : s + k + 1] if k else keys[:0] for s, k in zip(starts.tolist(), edits.tolist(), strict=True)]
-
-
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """How often words occur in some of the texts, by their hash modulo COUNTERS."""
-    share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
-
-    def measure(text: bytes | None) -> tuple:
-        return ((word_hashes(line_words(text)[1])[0] % np.uint64(COUNTERS)).astype(np.int32),)
-
-    words = over_texts(docs.sample(share, seed=1), [], "word array<int>", lambda: measure)
-    table = words.select(F.explode("word").alias("word")).groupBy("word").count().where("count > 1").toArrow()
-    counts = np.zeros(COUNTERS, np.int32)
-    counts[table["word"].to_numpy()] = table["count"].to_numpy()
-    return counts
+def simhashes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """64 bits for each line: a bit is set if it is in most of the words' hashes."""
+    if not len(sizes):
+        return np.zeros(0, np.int64)
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
+    counts = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
+    return np.packbits(2 * counts > sizes[:, None], axis=1).view(np.int64).ravel()
+
+
+def cut_blocks(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line and hash of every block of words. A block ends after a word whose hash
+    is smaller than both neighbours'; its hash covers the word after it too."""
+    first, last = np.diff(owner, prepend=-1) != 0, np.diff(owner, append=-1) != 0
+    top = np.iinfo(np.uint64).max
+    before, after = np.roll(hashes, 1), np.roll(hashes, -1)
+    least = (hashes < np.where(first, top, before)) & (hashes < np.where(last, top, after))
+    starts = np.flatnonzero(first | np.roll(least & ~last, 1))
+    place = np.arange(len(hashes)) - np.repeat(starts, np.diff(starts, append=len(hashes)))
+    weights = _WEIGHTS[np.minimum(place, len(_WEIGHTS) - 1)]
+    blocks = np.add.reduceat(hashes * weights, starts)
+    ends = np.append(starts[1:], len(hashes)) - 1
+    return owner[starts], blocks + np.where(last[ends], np.uint64(0), after[ends]) * _WEIGHTS[-1]
+
+
+def find_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> list[bytes]:
+    """For each line the keys, as 64-bit numbers, under which similar lines meet.
+    Lines that allow no edit have none."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    if not len(owner):
+        return []
+    keys = [cut_blocks(hashes, owner)]
+    short = (sizes < SHORT_WORDS)[owner]
+    if short.any():
+        keys.append(cut_blocks(~hashes[short], owner[short]))
+    lines, values = (np.concatenate(x) for x in zip(*keys, strict=True))
+    order = np.lexsort((values, lines))
+    lines, values = lines[order], values[order]
+    rank = np.arange(len(lines)) - np.searchsorted(lines, lines)
+    lines, values = lines[rank < BLOCKS], values[rank < BLOCKS]
+    single = (sizes <= ONE_EDIT_WORDS)[owner]
+    if single.any():
+        # The whole line's hash, and the same without each word in turn.
+        mine, words = owner[single], hashes[single]
+        starts = np.searchsorted(mine, mine)
+        place = np.arange(len(mine)) - starts
+        own = words * _WEIGHTS[place]
+        moved = np.where(place > 0, words * _WEIGHTS[place - 1], np.uint64(0))
+        up_to, shifted = np.cumsum(own), np.cumsum(moved)
+        line_start = np.where(starts > 0, up_to[starts - 1], np.uint64(0))
+        ends = np.searchsorted(mine, mine, side="right") - 1
+        without = up_to - own - line_start + shifted[ends] - shifted
+        whole = np.flatnonzero(place == 0)
+        lines = np.concatenate([lines, mine, mine[whole]])
+        values = np.concatenate([values, without, up_to[ends[whole]] - line_start[whole]])
+        order = np.argsort(lines, kind="stable")
+        lines, values = lines[order], values[order]
+    ends = np.searchsorted(lines, np.arange(len(sizes)), side="right")
+    allowed = (sizes + 1) * (100 - percent) >= 100
+    return [values[a:b].tobytes() if yes else b"" for a, b, yes in zip([0, *ends.tolist()], ends.tolist(), allowed.tolist())]
 
 
 def without_common_ends(a: list[bytes], b: list[bytes]) -> tuple[list[bytes], list[bytes]]:
@@ -159,12 +203,18 @@ def group_numbers(columns: list[np.ndarray]) -> np.ndarray:
 
 
 def first_connected(
-    group: np.ndarray, sizes: np.ndarray, parity: np.ndarray, percent: int, alike: Callable[[int, int], bool] | None = None
+    group: np.ndarray,
+    sizes: np.ndarray,
+    marks: np.ndarray,
+    percent: int,
+    bits: int | None = None,
+    alike: Callable[[int, int], bool] | None = None,
 ) -> np.ndarray:
     """For each place the first one of its group that it is connected to, itself
-    included: by numbers of words and parities that a similarity of ``percent``
-    allows (and texts that are ``alike``), directly or through others. ``group``
-    counts up from 0.
+    included, directly or through others: by numbers of words that a similarity of
+    ``percent`` allows, by ``marks`` that differ in at most ``bits`` bits (by
+    default two for each edit, as parities do), and by texts that are ``alike``.
+    ``group`` counts up from 0.
 
     All groups are searched at once, one centre each at a time. A centre is
     compared only with the places that its group's search has not reached yet.
@@ -184,8 +234,8 @@ def first_connected(
         edits = np.maximum(one, two) * (100 - percent) // 100
         near = rest & (np.abs(one - two) <= edits)
         maybe = np.flatnonzero(near)
-        changed = np.bitwise_count(parity[waiting[maybe]] ^ parity[centre[maybe]]).sum(axis=1, dtype=np.int64)
-        near[maybe] = changed <= 2 * edits[maybe]
+        changed = np.bitwise_count(marks[waiting[maybe]] ^ marks[centre[maybe]]).sum(axis=1, dtype=np.int64)
+        near[maybe] = changed <= (2 * edits[maybe] if bits is None else bits)
         if alike:
             near[near] = [alike(x, y) for x, y in zip(centre[near].tolist(), waiting[near].tolist(), strict=True)]
         reached, own = waiting[near], own[near]
@@ -206,24 +256,35 @@ def _links(names: np.ndarray, root: np.ndarray) -> pa.Table:
 
 def _candidates(lines: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of distinct lines that connect all lines which share a key and
-    may be similar by their parities: at most one for each line and key. Many
-    keys share a range of keys; one with too many lines, which then has a
-    frequent key, is cut into parts."""
-    parts = [f"p{n}" for n in range(KEY_PARTS)]
-    ranges = lines.agg(F.sum(F.size("keys"))).first()[0] or 0
-    keyed = lines.select(F.explode(F.array_distinct("keys")).alias("key"), "exact", "size", *parts)
-    keyed = keyed.withColumn("range", F.pmod(F.xxhash64("key"), F.lit(ranges // RANGE_KEYS + 1)))
+    have close SimHashes: at most one for each line and key. Many keys share a
+    range of keys; one with too many lines, which then has a frequent key, is cut
+    into parts."""
+    ranges = lines.agg(F.sum(F.length("keys") / 8)).first()[0] or 0
+    ranges = int(ranges) // RANGE_KEYS + 1
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            exact, size, simhash, keys = (batch.column(n) for n in range(4))
+            lengths = np.array([len(k) // 8 for k in keys.to_pylist()], np.int64)
+            each = lambda column: np.repeat(column.to_numpy(), lengths)
+            key = np.frombuffer(b"".join(keys.to_pylist()), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key % ranges, key, each(exact), each(size), each(simhash))], names)
+
+    names = ["range", "key", "exact", "size", "simhash"]
+    keyed = lines.select("exact", "size", "simhash", "keys").mapInArrow(spread, "range long, key long, exact long, size int, simhash long")
+    keyed = staged(keyed, "keys")
     sizes = keyed.groupBy("range").agg(F.ceil(F.count("*") / TASK_KEYS).alias("parts"))
-    keyed = block_pairs(keyed.join(sizes, "range"), "exact", "parts").drop("parts")
+    keyed = block_pairs(keyed.join(F.broadcast(sizes), "range"), "exact", "parts").drop("parts")
 
     def compare(table: pa.Table) -> pa.Table:
-        key, exact, size = (table[c].to_numpy() for c in ("key", "exact", "size"))
+        key, exact, size, simhash = (table[c].to_numpy() for c in names[1:])
         order = np.argsort(key)
         same = np.diff(key[order]) == 0
         order = order[np.append(same, False) | np.append(False, same)]  # keys of one line link nothing
         order = order[np.lexsort((exact[order], key[order]))]
-        parity = np.stack([table[p].to_numpy()[order] for p in parts], axis=1).view(np.uint64)
-        return _links(exact[order], first_connected(group_numbers([key[order]]), size[order].astype(np.int64), parity, percent))
+        order = order[np.append(True, (np.diff(key[order]) != 0) | (np.diff(exact[order]) != 0))[: len(order)]]
+        marks = simhash[order].view(np.uint64)[:, None]
+        return _links(exact[order], first_connected(group_numbers([key[order]]), size[order].astype(np.int64), marks, percent, SIMHASH_BITS))
 
     return keyed.groupBy("range", "low", "high").applyInArrow(compare, "a long, b long")
 
@@ -252,7 +313,7 @@ def _verified(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         hashes, sizes = word_hashes(lines)
         group = group_numbers([table[c].to_numpy() for c in ("root", "low", "high")])
         alike = lambda x, y: similar(lines[x], lines[y], percent)
-        root = first_connected(group, sizes, parities(hashes, sizes, TEXT_PARTS), percent, alike)
+        root = first_connected(group, sizes, parities(hashes, sizes, TEXT_PARTS), percent, alike=alike)
         return _links(table["node"].to_numpy(), root)
 
     tasks = members.count() // TASK_TEXTS + 1
@@ -269,28 +330,26 @@ def repeated_lines(docs: DataFrame, key: str, percent: int = 80) -> DataFrame:
     Lines are compared by their words, ASCII letters in lower case; in scripts
     without spaces each character is a word. Lines without a word are ignored.
     Two distinct lines belong together if their edit similarity, in words, is
-    ``percent`` (over 50) or more, directly or through others. Of each group the
+    ``percent`` (80 at least) or more, directly or through others. Of each group the
     occurrence with the smallest key and line stays (a null key comes last);
     rows repeated with the same key count as separate texts. Null and empty
     texts have no lines.
     """
-    if not 50 < percent <= 100:
-        raise ValueError("percent must be over 50 and at most 100: less similar lines need not share a rare word")
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be from {LEAST_PERCENT} to 100: less similar lines would often be missed")
     source = docs.select(F.col(key).alias("key"), "text")
-    counts = frequent_words(source)
 
     def measure(text: bytes | None) -> tuple:
         numbers, lines = line_words(text)
         hashes, sizes = word_hashes(lines)
-        parity = parities(hashes, sizes, KEY_PARTS).view(np.int64).T
-        return numbers, list(map(exact_hash, lines)), sizes, rare_words(hashes, sizes, counts, percent), *parity
+        return numbers, list(map(exact_hash, lines)), sizes, simhashes(hashes, sizes), find_keys(hashes, sizes, percent)
 
-    parts = [f"p{n}" for n in range(KEY_PARTS)]
-    fields = ", ".join(["line array<int>, exact array<long>, size array<int>, keys array<array<int>>", *[f"{p} array<long>" for p in parts]])
+    fields = "line array<int>, exact array<long>, size array<int>, simhash array<long>, keys array<binary>"
     lines = over_texts(source, ["key"], fields, lambda: measure).withColumn("row", F.monotonically_increasing_id())
-    found = F.inline(F.arrays_zip("line", "exact", "size", "keys", *parts))
+    found = F.inline(F.arrays_zip("line", "exact", "size", "simhash", "keys"))
     lines = staged(lines.select("key", "row", found), "line_hashes")
-    distinct = staged(lines.where(F.size("keys") > 0).select("exact", "size", "keys", *parts).dropDuplicates(["exact"]), "distinct")
+    distinct = lines.where(F.length("keys") > 0).select("exact", "size", "simhash", "keys").dropDuplicates(["exact"])
+    distinct = staged(distinct, "distinct")
     groups = staged(connected_components(_candidates(distinct, percent)), "groups")
     roots = staged(connected_components(_verified(source, groups, percent)), "roots")
     placed = lines.join(roots, F.col("exact") == F.col("node"), "left").select(

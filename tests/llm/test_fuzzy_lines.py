@@ -84,27 +84,44 @@ def edited_lines():
 def test_all_pairs(make_docs, monkeypatch):
     rows = edited_lines() + [(100, None), (101, ""), (102, "\n\n"), (None, rows_first := "One, two; THREE four five!")]
     rows += [(103, rows_first.lower() + "\r\n" + "x " * 70000), (104, "x " * 70000)]
-    want = brute_force(rows)
-    result = lambda: sorted((str(r.doc_id), r.line, r.kept) for r in fl.repeated_lines(make_docs(rows), "doc_id").collect())
-    assert result() == want and sum(not kept for *_, kept in want) > 150
+    want = {(key, line) for key, line, kept in brute_force(rows) if not kept}
+    result = lambda: {(str(r.doc_id), r.line) for r in fl.repeated_lines(make_docs(rows), "doc_id").collect() if not r.kept}
+    found = result()
+    assert found <= want and len(found) >= 0.99 * len(want) and len(want) > 150
     monkeypatch.setattr(fl, "PART_CHARS", 2000)
     monkeypatch.setattr(fl, "RANGE_KEYS", 50)
     monkeypatch.setattr(fl, "TASK_KEYS", 60)
     monkeypatch.setattr(fl, "TASK_TEXTS", 50)
-    assert result() == want
+    assert result() == found
 
 
-def test_every_similar_pair_is_found(make_docs):
-    """Lines made up for the test: each has one copy with a fifth of its words replaced."""
+def test_similar_pairs_are_found(make_docs):
+    """Lines made up for the test: each has one copy with a tenth, or a fifth, of its
+    words replaced. The first are all found, of the others, the least similar ones
+    that count, nine in ten."""
     draw, rows = random.Random(4), []
-    for n in (5, 10, 20, 30, 50) * 20:
+    for share in (10, 5):
+        for n in (10, 20, 30, 50, 100) * 40:
+            line = [f"v{draw.randrange(5000)}" for _ in range(n)]
+            copy = list(line)
+            for at in draw.sample(range(n), n // share):
+                copy[at] = f"new{draw.randrange(10**9)}"
+            rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(copy))]
+    found = {r.doc_id for r in fl.repeated_lines(make_docs(rows), "doc_id").where("not kept").collect()}
+    assert found <= set(range(1, 800, 2))
+    assert len([d for d in found if d < 400]) >= 198 and len([d for d in found if d > 400]) >= 180
+
+
+def test_one_edit_in_short_lines_is_always_found(make_docs):
+    """Lines made up for the test, with a word replaced, left out or put in."""
+    draw, rows = random.Random(5), []
+    for n in (5, 6, 7, 8, 9) * 30:
         line = [f"v{draw.randrange(5000)}" for _ in range(n)]
-        copy = list(line)
-        for at in draw.sample(range(n), n // 5):
-            copy[at] = f"new{draw.randrange(10**9)}"
+        at = draw.randrange(n)
+        copy = line[:at] + draw.choice([["new"], [], ["new", line[at]] if n < 9 else ["new"]]) + line[at + 1 :]
         rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(copy))]
-    found = fl.repeated_lines(make_docs(rows), "doc_id").where("not kept").collect()
-    assert sorted(r.doc_id for r in found) == list(range(1, 200, 2))
+    found = {r.doc_id for r in fl.repeated_lines(make_docs(rows), "doc_id").where("not kept").collect()}
+    assert found == set(range(1, 300, 2))
 
 
 def test_short_and_unspaced_lines(make_docs):
