@@ -28,8 +28,8 @@ _UNSPACED = re.compile(
     rb"(?:[\xe3-\xe9][\x80-\xbf]|\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|\xf0[\xa0-\xb3][\x80-\xbf])[\x80-\xbf]"
 )
 
-#: Bits of a membership filter: 2 MB, whatever the number of values.
-FILTER_BITS = 1 << 24
+#: Bits of a membership filter: at least so many for each value, from 128 KB to 128 MB.
+VALUE_BITS, LEAST_BITS, MOST_BITS = 16, 1 << 20, 1 << 30
 _BUCKET_BITS = 32768
 
 
@@ -85,32 +85,39 @@ def over_texts(
 
 
 def membership_bits(values: DataFrame, value: Column) -> np.ndarray:
-    """A fixed-size filter of 64-bit ``value``s: bit ``v mod FILTER_BITS`` is set.
+    """A filter of 64-bit ``value``s: bit ``v mod (number of bits)`` is set.
 
-    It is built on the executors and never exceeds 2 MB, so it can go to every
-    task at any data size. It may let other values pass but misses none: an
-    exact join has to follow.
+    It is built on the executors, grows with the number of values and never
+    exceeds 128 MB, so it can go to every task. It may let other values pass, the
+    more of them the fuller it is, but misses none: an exact join has to follow.
     """
-    position = F.pmod(value, F.lit(FILTER_BITS))
+    wanted = max(LEAST_BITS, min(MOST_BITS, VALUE_BITS * values.count()))
+    size = 1 << (wanted - 1).bit_length()
+    position = F.pmod(value, F.lit(size))
     rows = (
         values.where(value.isNotNull())
         .select(position.alias("p"))
         .groupBy(F.expr(f"p div {_BUCKET_BITS}").alias("bucket"))
         .agg(F.expr(f"bitmap_construct_agg(p % {_BUCKET_BITS})").alias("bits"))
-        .collect()
     )
-    out = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in rows:
+    out = np.zeros(size // 8, np.uint8)
+    for row in rows.toLocalIterator():
         start = row["bucket"] * _BUCKET_BITS // 8
         out[start : start + _BUCKET_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
     return out
 
 
 def may_contain(bits: np.ndarray, value: int) -> bool:
-    p = value % FILTER_BITS
+    p = value % (8 * len(bits))
     return bool(bits[p >> 3] >> (p & 7) & 1)
 
 
+def which_may(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``may_contain`` for many 64-bit values."""
+    p = values.view(np.uint64) % np.uint64(8 * len(bits))
+    return (bits[p >> np.uint64(3)] >> (p & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def signed(value: int) -> int:
     """A 64-bit hash as Spark's long."""
     return value - (1 << 64) if value >= 1 << 63 else value

@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from regimeflow.llm.common import (
     WORD_TABLE,
@@ -32,6 +33,7 @@ from regimeflow.llm.common import (
     signed,
     spaced,
     staged,
+    which_may,
 )
 
 #: Blocks by which a line is found: those with the smallest hashes, so that similar
@@ -40,7 +42,7 @@ BLOCKS = 8
 
 #: Bits in which the SimHashes of candidates may differ. Of lines with a fifth of
 #: their words replaced, 13 of 64 differ on average, of unrelated ones 32.
-SIMHASH_BITS = 22
+SIMHASH_BITS = 20
 
 #: Lines up to this length are cut in a second way too, and those in which one edit
 #: is all that can be also found by what is left without any one word.
@@ -49,8 +51,9 @@ SHORT_WORDS, ONE_EDIT_WORDS = 30, 9
 #: Lines with less in common seldom share a block.
 LEAST_PERCENT = 80
 
-#: 64-bit parts of the word parities that the texts of candidates are compared by.
-TEXT_PARTS = 16
+#: 64-bit parts of the word parities that lines are compared by, before and with
+#: their texts. An edited word changes two bits at most.
+LINE_PARTS, TEXT_PARTS = 4, 16
 
 #: Keys in one range on average, and the most that stay in one part.
 RANGE_KEYS, TASK_KEYS = 250_000, 500_000
@@ -58,6 +61,9 @@ RANGE_KEYS, TASK_KEYS = 250_000, 500_000
 #: Lines in groups that one task, on average, compares by their words.
 TASK_TEXTS = 5_000
 
+#: Bytes of text whose lines are hashed at once.
+BATCH_BYTES = 1 << 20
+
 #: Characters in one part of a group; two parts are compared in one task.
 PART_CHARS = 4_000_000
 
@@ -119,12 +125,12 @@ def cut_blocks(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.nd
     return owner[starts], blocks + np.where(last[ends], np.uint64(0), after[ends]) * _WEIGHTS[-1]
 
 
-def find_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> list[bytes]:
-    """For each line the keys, as 64-bit numbers, under which similar lines meet.
-    Lines that allow no edit have none."""
+def find_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under which similar lines meet, line after line, and how many each line
+    has. Lines that allow no edit have none."""
     owner = np.repeat(np.arange(len(sizes)), sizes)
     if not len(owner):
-        return []
+        return np.zeros(0, np.uint64), np.zeros(len(sizes), np.int64)
     keys = [cut_blocks(hashes, owner)]
     short = (sizes < SHORT_WORDS)[owner]
     if short.any():
@@ -151,9 +157,52 @@ def find_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> list[bytes
         values = np.concatenate([values, without, up_to[ends[whole]] - line_start[whole]])
         order = np.argsort(lines, kind="stable")
         lines, values = lines[order], values[order]
-    ends = np.searchsorted(lines, np.arange(len(sizes)), side="right")
     allowed = (sizes + 1) * (100 - percent) >= 100
-    return [values[a:b].tobytes() if yes else b"" for a, b, yes in zip([0, *ends.tolist()], ends.tolist(), allowed.tolist())]
+    return values[allowed[lines]], np.bincount(lines, minlength=len(sizes)) * allowed
+
+
+def as_binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """``counts`` 64-bit numbers each as one binary value."""
+    offsets = np.concatenate([[0], np.cumsum(counts * 8)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def line_marks(docs: DataFrame, percent: int) -> DataFrame:
+    """A row for each line of ``docs`` (``key``, ``text``): ``key``, ``row`` of the
+    text, ``line``, the ``exact`` hash of its words, their number (``size``) and
+    what similar lines are found by. Lines of many texts are worked on at once."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, row = batch.column(2), 0
+            while row < len(texts):
+                owner, numbers, lines, size = [], [], [], 0
+                while row < len(texts) and size < BATCH_BYTES:
+                    text = texts[row].as_py()
+                    found, words = line_words(text)
+                    owner += [row] * len(found)
+                    numbers += found
+                    lines += words
+                    size += len(text or b"")
+                    row += 1
+                hashes, sizes = word_hashes(lines)
+                parity = parities(hashes, sizes, LINE_PARTS)
+                marks = [
+                    pa.array(numbers, pa.int32()),
+                    pa.array(list(map(exact_hash, lines)), pa.int64()),
+                    pa.array(sizes, pa.int32()),
+                    pa.array(simhashes(hashes, sizes)),
+                    as_binary(parity, np.full(len(sizes), LINE_PARTS)),
+                    as_binary(*find_keys(hashes, sizes, percent)),
+                ]
+                of_text = [c.take(pa.array(owner, pa.int64())) for c in batch.columns[:2]]
+                yield pa.RecordBatch.from_arrays([*of_text, *marks], names)
+
+    source = docs.select("key", F.monotonically_increasing_id().alias("row"), F.col("text").cast("string").cast("binary").alias("text"))
+    made = StructType.fromDDL("line int, exact long, size int, simhash long, parity binary, keys binary")
+    schema = StructType(source.schema.fields[:2] + made.fields)
+    names = schema.names
+    return source.mapInArrow(measure, schema)
 
 
 def without_common_ends(a: list[bytes], b: list[bytes]) -> tuple[list[bytes], list[bytes]]:
@@ -203,18 +252,12 @@ def group_numbers(columns: list[np.ndarray]) -> np.ndarray:
 
 
 def first_connected(
-    group: np.ndarray,
-    sizes: np.ndarray,
-    marks: np.ndarray,
-    percent: int,
-    bits: int | None = None,
-    alike: Callable[[int, int], bool] | None = None,
+    group: np.ndarray, sizes: np.ndarray, parity: np.ndarray, percent: int, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:
     """For each place the first one of its group that it is connected to, itself
-    included, directly or through others: by numbers of words that a similarity of
-    ``percent`` allows, by ``marks`` that differ in at most ``bits`` bits (by
-    default two for each edit, as parities do), and by texts that are ``alike``.
-    ``group`` counts up from 0.
+    included, directly or through others: by numbers of words and parities that a
+    similarity of ``percent`` allows, and by ``alike``, which tells it for arrays of
+    places. ``group`` counts up from 0.
 
     All groups are searched at once, one centre each at a time. A centre is
     compared only with the places that its group's search has not reached yet.
@@ -234,10 +277,9 @@ def first_connected(
         edits = np.maximum(one, two) * (100 - percent) // 100
         near = rest & (np.abs(one - two) <= edits)
         maybe = np.flatnonzero(near)
-        changed = np.bitwise_count(marks[waiting[maybe]] ^ marks[centre[maybe]]).sum(axis=1, dtype=np.int64)
-        near[maybe] = changed <= (2 * edits[maybe] if bits is None else bits)
-        if alike:
-            near[near] = [alike(x, y) for x, y in zip(centre[near].tolist(), waiting[near].tolist(), strict=True)]
+        changed = np.bitwise_count(parity[waiting[maybe]] ^ parity[centre[maybe]]).sum(axis=1, dtype=np.int64)
+        near[maybe] = changed <= 2 * edits[maybe]
+        near[near] = alike(centre[near], waiting[near])
         reached, own = waiting[near], own[near]
         root[reached] = root[centre[near]]
         last = np.diff(own, append=-1) != 0
@@ -256,35 +298,47 @@ def _links(names: np.ndarray, root: np.ndarray) -> pa.Table:
 
 def _candidates(lines: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of distinct lines that connect all lines which share a key and
-    have close SimHashes: at most one for each line and key. Many keys share a
-    range of keys; one with too many lines, which then has a frequent key, is cut
-    into parts."""
-    ranges = lines.agg(F.sum(F.length("keys") / 8)).first()[0] or 0
-    ranges = int(ranges) // RANGE_KEYS + 1
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            exact, size, simhash, keys = (batch.column(n) for n in range(4))
-            lengths = np.array([len(k) // 8 for k in keys.to_pylist()], np.int64)
-            each = lambda column: np.repeat(column.to_numpy(), lengths)
-            key = np.frombuffer(b"".join(keys.to_pylist()), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key % ranges, key, each(exact), each(size), each(simhash))], names)
-
-    names = ["range", "key", "exact", "size", "simhash"]
-    keyed = lines.select("exact", "size", "simhash", "keys").mapInArrow(spread, "range long, key long, exact long, size int, simhash long")
-    keyed = staged(keyed, "keys")
-    sizes = keyed.groupBy("range").agg(F.ceil(F.count("*") / TASK_KEYS).alias("parts"))
-    keyed = block_pairs(keyed.join(F.broadcast(sizes), "range"), "exact", "parts").drop("parts")
+    have close SimHashes and parities: at most one for each line and key. Only keys
+    of several lines are dealt out. Many of them share a range of keys; one with
+    too many lines, which then has a frequent key, is cut into parts."""
+
+    def spread(wanted: Callable[[np.ndarray], np.ndarray], others: int) -> Callable:
+        """Rows of ``key`` and ``others`` further columns for the keys wanted."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lists = batch.column(0).to_pylist()
+                key = np.frombuffer(b"".join(lists), np.int64)
+                pick = np.flatnonzero(wanted(key))
+                row = pa.array(np.repeat(np.arange(len(lists)), [len(k) // 8 for k in lists])[pick])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key[pick]), *(c.take(row) for c in batch.columns[1 : others + 1])], ["key", *batch.schema.names[1 : others + 1]]
+                )
+
+        return run
+
+    keys = lines.select("keys").mapInArrow(spread(lambda key: np.ones(len(key), bool), 0), "key long")
+    shared = staged(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared_keys")
+    bits = membership_bits(shared, F.col("key"))
+    ranges = (shared.agg(F.sum("n")).first()[0] or 0) // RANGE_KEYS + 1
+    place = F.pmod("key", F.lit(ranges)).alias("range")
+    sizes = shared.groupBy(place).agg(F.ceil(F.sum("n") / TASK_KEYS).alias("parts"))
+    columns = ["exact", "size", "simhash", "parity"]
+    found = lines.select("keys", *columns).mapInArrow(
+        spread(lambda key: which_may(bits, key), len(columns)), "key long, exact long, size int, simhash long, parity binary"
+    )
+    keyed = block_pairs(found.select("*", place).join(F.broadcast(sizes), "range"), "exact", "parts").drop("parts")
 
     def compare(table: pa.Table) -> pa.Table:
-        key, exact, size, simhash = (table[c].to_numpy() for c in names[1:])
-        order = np.argsort(key)
+        key, exact, size, simhash = (table[c].to_numpy() for c in ("key", "exact", "size", "simhash"))
+        order = np.lexsort((exact, key))
+        order = order[(np.diff(key[order], prepend=0) != 0) | (np.diff(exact[order], prepend=0) != 0)]  # a line may have a key twice
         same = np.diff(key[order]) == 0
-        order = order[np.append(same, False) | np.append(False, same)]  # keys of one line link nothing
-        order = order[np.lexsort((exact[order], key[order]))]
-        order = order[np.append(True, (np.diff(key[order]) != 0) | (np.diff(exact[order]) != 0))[: len(order)]]
-        marks = simhash[order].view(np.uint64)[:, None]
-        return _links(exact[order], first_connected(group_numbers([key[order]]), size[order].astype(np.int64), marks, percent, SIMHASH_BITS))
+        order = order[np.append(same, False) | np.append(False, same)] if len(order) else order
+        parity = np.frombuffer(b"".join(table["parity"].take(pa.array(order)).to_pylist()), np.uint64).reshape(-1, LINE_PARTS)
+        simhash = simhash[order].view(np.uint64)
+        close = lambda x, y: np.bitwise_count(simhash[x] ^ simhash[y]) <= SIMHASH_BITS
+        return _links(exact[order], first_connected(group_numbers([key[order]]), size[order].astype(np.int64), parity, percent, close))
 
     return keyed.groupBy("range", "low", "high").applyInArrow(compare, "a long, b long")
 
@@ -312,8 +366,8 @@ def _verified(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         lines = [line.split() for line in table["line"].to_pylist()]
         hashes, sizes = word_hashes(lines)
         group = group_numbers([table[c].to_numpy() for c in ("root", "low", "high")])
-        alike = lambda x, y: similar(lines[x], lines[y], percent)
-        root = first_connected(group, sizes, parities(hashes, sizes, TEXT_PARTS), percent, alike=alike)
+        alike = lambda x, y: np.array([similar(lines[a], lines[b], percent) for a, b in zip(x.tolist(), y.tolist(), strict=True)], bool)
+        root = first_connected(group, sizes, parities(hashes, sizes, TEXT_PARTS), percent, alike)
         return _links(table["node"].to_numpy(), root)
 
     tasks = members.count() // TASK_TEXTS + 1
@@ -338,17 +392,8 @@ def repeated_lines(docs: DataFrame, key: str, percent: int = 80) -> DataFrame:
     if not LEAST_PERCENT <= percent <= 100:
         raise ValueError(f"percent must be from {LEAST_PERCENT} to 100: less similar lines would often be missed")
     source = docs.select(F.col(key).alias("key"), "text")
-
-    def measure(text: bytes | None) -> tuple:
-        numbers, lines = line_words(text)
-        hashes, sizes = word_hashes(lines)
-        return numbers, list(map(exact_hash, lines)), sizes, simhashes(hashes, sizes), find_keys(hashes, sizes, percent)
-
-    fields = "line array<int>, exact array<long>, size array<int>, simhash array<long>, keys array<binary>"
-    lines = over_texts(source, ["key"], fields, lambda: measure).withColumn("row", F.monotonically_increasing_id())
-    found = F.inline(F.arrays_zip("line", "exact", "size", "simhash", "keys"))
-    lines = staged(lines.select("key", "row", found), "line_hashes")
-    distinct = lines.where(F.length("keys") > 0).select("exact", "size", "simhash", "keys").dropDuplicates(["exact"])
+    lines = staged(line_marks(source, percent), "line_hashes")
+    distinct = lines.where(F.length("keys") > 0).select("exact", "size", "simhash", "parity", "keys").dropDuplicates(["exact"])
     distinct = staged(distinct, "distinct")
     groups = staged(connected_components(_candidates(distinct, percent)), "groups")
     roots = staged(connected_components(_verified(source, groups, percent)), "roots")

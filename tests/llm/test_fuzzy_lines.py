@@ -39,9 +39,10 @@ def test_first_connected():
             if group[x] == group[y] and abs(sizes[x] - sizes[y]) <= edits and bits <= 2 * edits:
                 low, high = sorted((want[x], want[y]))
                 want = [low if r == high else r for r in want]
-    assert fl.first_connected(group, sizes, parity, 80).tolist() == want
+    every = lambda x, y: np.ones(len(x), bool)
+    assert fl.first_connected(group, sizes, parity, 80, every).tolist() == want
     assert 40 < len(set(want)) < 600
-    assert len(fl.first_connected(group[:0], sizes[:0], parity[:0], 80)) == 0
+    assert len(fl.first_connected(group[:0], sizes[:0], parity[:0], 80, every)) == 0
 
 
 def brute_force(rows, percent=80):
