@@ -183,6 +183,7 @@ def near_duplicates(docs: DataFrame, key: str, shingle_words: int = 5, percent:
         .select("key", "n_shingles", F.coalesce("root", "node", "row").alias("root"))
     )
     lowest = placed.groupBy("root").agg(F.min("key").alias("component_id"))
+    lowest = staged(lowest, "lowest")  # so that the join may split a large group
     return placed.join(lowest, "root").select(
         F.col("key").alias(key), "n_shingles", "component_id", F.col("key").eqNullSafe(F.col("component_id")).alias("kept")
     )

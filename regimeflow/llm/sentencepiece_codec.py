@@ -49,9 +49,10 @@ def word_encoder(model: str) -> Callable[[str], bytes]:
         if len(table) + len(new) > TABLE_WORDS:
             table.clear()
             new = list(set(found))
+        # One thread: the task has one core, and handing out words costs more than encoding them.
         # The processor puts a marker of its own before what it encodes; to an
         # empty text it does not, so a lone marker is looked up.
-        table.update(zip(new, map(pack, processor.encode([word[1:] for word in new])), strict=True))
+        table.update(zip(new, map(pack, processor.encode([word[1:] for word in new], num_threads=1)), strict=True))
         if MARK in new:
             table[MARK] = pack([processor.piece_to_id(MARK)])
         return b"".join([begin, *map(table.__getitem__, found), end])

@@ -203,7 +203,7 @@ def _verified(docs: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     rows = docs.select(F.col(key).alias("key"), "text", F.xxhash64(key).alias("number"))
     sets = over_texts(rows, ["key"], "shingles binary", lambda: wanted, key="number").where("shingles is not null")
     members = staged(groups.join(sets, "key").dropDuplicates(["node"]).drop("key"), "sets")
-    sizes = members.groupBy("root").agg(F.sum(F.length("shingles") / 4).alias("size"))
+    sizes = staged(members.groupBy("root").agg(F.sum(F.length("shingles") / 4).alias("size")), "sizes")
     tasks = F.broadcast(sizes.agg(F.ceil(F.sum("size") / PART_SHINGLES).alias("tasks")))
     sizes = sizes.select("root", F.ceil(F.col("size") / PART_SHINGLES).alias("parts")).crossJoin(tasks)
     paired = block_pairs(members.join(sizes, "root"), "node", "parts")

@@ -21,10 +21,15 @@ def test_odd_rows(spark, data_root, make_docs, stage):
     data_dir = f"{data_root}/sf0.001"
     text = "the of and to in that is with for the words of a plain text"
     docs = make_docs([(1, text, "en"), (1, text, "en"), (None, text, None), (2, None), (3, ""), (4, "¿ 1 ?"), (5, text * 9000)])
-    docs = docs.withColumn("row", F.lit(1)).withColumn("n_hit", F.lit("own"))
+    # Columns with the names of those that stages add.
+    extra = ["row", "_row", "n_hit", "score", "languages", "lang_pred", "background", "ids", "decoded", "key", "line", "own_1"]
+    docs = docs.withColumns({name: F.lit(f"own {name}") for name in extra})
     out = run(spark, docs, data_dir)
     if stage != "tokens":
         assert out.columns == docs.columns
+    else:
+        assert out.columns == [*[c for c in docs.columns if c != "text"], "ids_", "decoded_"]
+    assert out.select(extra).distinct().collect() == [tuple(f"own {name}" for name in extra)]
     expected = {"language": 4, "lines": 5, "near_duplicates": 5, "benchmark": 7, "tokens": 7}
     assert out.count() == expected[stage]
     assert run(spark, docs.limit(0), data_dir).count() == 0
