@@ -24,7 +24,7 @@ WORD_TABLE = bytes(
 
 #: One character, in UTF-8, of a script written without spaces: Thai, Lao, Burmese,
 #: Khmer, Chinese and Japanese.
-_UNSPACED = re.compile(
+UNSPACED = re.compile(
     rb"(?:[\xe3-\xe9][\x80-\xbf]|\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|\xf0[\xa0-\xb3][\x80-\xbf])[\x80-\xbf]"
 )
 
@@ -39,7 +39,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spaced(text: bytes) -> bytes:
     """``text`` with each character of a script without spaces as a word of its own."""
-    return text if text.isascii() else _UNSPACED.sub(rb" \g<0> ", text)
+    return text if text.isascii() else UNSPACED.sub(rb" \g<0> ", text)
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:

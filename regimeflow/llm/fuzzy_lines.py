@@ -106,7 +106,8 @@ def simhashes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     if not len(sizes):
         return np.zeros(0, np.int64)
     bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    counts = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
+    counter = np.uint16 if sizes.max() < 1 << 15 else np.int64
+    counts = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=counter)
     return np.packbits(2 * counts > sizes[:, None], axis=1).view(np.int64).ravel()
 
 
