@@ -19,7 +19,7 @@ from regimeflow.llm.common import UNSPACED, WORD_TABLE, over_texts, read_documen
 
 #: Words on either side that a word at a cut has a smaller hash than. A unit has
 #: twice as many words and one, on average.
-REACH = 2
+REACH = 3
 
 #: Shorter stretches are stock phrases, such as notices and footers, and stay.
 MIN_WORDS = 25
