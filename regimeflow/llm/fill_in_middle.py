@@ -12,7 +12,6 @@ import hashlib
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regimeflow.llm.common import over_texts, read_documents
 
