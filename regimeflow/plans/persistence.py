@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regimeflow.operators.positions import global_row_number
-from regimeflow.operators.relations import domain, ordered_small
+from regimeflow.operators.relations import ordered_small
 from regimeflow.plans.prepare import CLEAN_RELATIONS_SQL
 from regimeflow.plans.regimes import strategy_label
 from regimeflow.schema import STRATEGIES
