@@ -16,11 +16,13 @@ from regimeflow.plans import (
     effects,
     exposure,
     maintenance,
+    market_value,
     models,
     moments,
     orders,
     persistence,
     quality,
+    reactions,
     reconcile,
     regimes,
     report,
@@ -242,6 +244,15 @@ def trading_sessions_by_sentiment(spark: SparkSession, data_dir: str) -> DataFra
     return sessions.trading_sessions_by_sentiment(spark, tables.read_trade_fills(spark, data_dir), index)
 
 
+def account_market_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market_value.account_market_pnl(tables.read_trade_fills(spark, data_dir), prep.load(spark, data_dir).index)
+
+
+def loss_reaction_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    index = prep.load(spark, data_dir).index
+    return reactions.loss_reaction_by_sentiment(spark, tables.read_trade_fills(spark, data_dir), index)
+
+
 def trader_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     return persistence.trader_persistence(spark, prep.load(spark, data_dir).realized)
 
@@ -406,6 +417,15 @@ def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement.report_restatement(spark, p.tagged_realized, fills, p.index, amendments)
 
 
+def monthly_report_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all editions of the regime report as a table and return it."""
+    fills, amendments = tables.read_trade_fills(spark, data_dir), tables.read_fill_amendments(spark, data_dir)
+    editions = restatement.monthly_report_editions(spark, fills, prep.load(spark, data_dir).index, amendments)
+    path = f"{run_dir(spark, 'report_editions')}/editions"
+    editions.write.parquet(path)
+    return spark.read.schema(editions.schema).parquet(path)
+
+
 # --- table maintenance ------------------------------------------------------
 
 

@@ -40,14 +40,14 @@ def read_trade_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).where(~F.col("cancelled")).select(MERGED_COLUMNS)
 
 
-def fold_amendments(amendments: DataFrame) -> DataFrame:
-    """The net effect of all corrections of each fill, independent of their
-    arrival order: cancelled when any correction cancels it; otherwise the
+def fold_amendments(amendments: DataFrame, *within: str) -> DataFrame:
+    """The net effect of all corrections of each fill (and of each value of the
+    columns ``within``), independent of their arrival order: cancelled when any correction cancels it; otherwise the
     last non-NULL closed PnL and fee in (amended_at, amendment_id) order.
     Re-delivered rows change nothing, since every part is idempotent."""
     key = F.struct("amended_at", "amendment_id")
     update = F.col("action") == "update"
-    return amendments.groupBy("trade_id").agg(
+    return amendments.groupBy("trade_id", *within).agg(
         F.max(F.col("action") == "cancel").alias("cancelled"),
         F.max_by("closed_pnl", F.when(update & F.col("closed_pnl").isNotNull(), key)).alias("new_pnl"),
         F.max_by("fee", F.when(update & F.col("fee").isNotNull(), key)).alias("new_fee"),

@@ -7,10 +7,12 @@ from regimeflow.plans import (
     dynamics,
     exposure,
     maintenance,
+    market_value,
     orders,
     persistence,
     prepare,
     quality,
+    reactions,
     regimes,
     restatement,
     sessions,
@@ -87,6 +89,9 @@ CASES = {
     "trader_persistence": persistence.TRADER_PERSISTENCE_SQL,
     "strategy_walk_forward": persistence.STRATEGY_WALK_FORWARD_SQL,
     "report_restatement": restatement.REPORT_RESTATEMENT_SQL,
+    "monthly_report_editions": restatement.MONTHLY_REPORT_EDITIONS_SQL,
+    "account_market_pnl": market_value.ACCOUNT_MARKET_PNL_SQL,
+    "loss_reaction_by_sentiment": reactions.LOSS_REACTION_BY_SENTIMENT_SQL,
     "trading_sessions_by_sentiment": sessions.TRADING_SESSIONS_BY_SENTIMENT_SQL,
 }
 
