@@ -32,6 +32,9 @@ UNSPACED = re.compile(
 VALUE_BITS, LEAST_BITS, MOST_BITS = 16, 1 << 20, 1 << 30
 _BUCKET_BITS = 32768
 
+#: Spark's setting to remove the shuffle files of a query when it ends.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -44,10 +47,17 @@ def spaced(text: bytes) -> bytes:
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, so that later
-    steps neither repeat its work nor depend on executors that may be lost."""
-    path = f"{run_dir(df.sparkSession, 'llm')}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    steps neither repeat its work nor depend on executors that may be lost. The
+    shuffle files behind it are of no more use and go when it is written."""
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'llm')}/{name}"
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def over_texts(
