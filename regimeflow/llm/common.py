@@ -4,6 +4,7 @@ fixed-size membership filters and connected components."""
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,6 +36,9 @@ _BUCKET_BITS = 32768
 #: Spark's setting to remove the shuffle files of a query when it ends.
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Folders that ``staged`` has written in this thread.
+_made = threading.local()
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -57,9 +61,27 @@ def staged(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
+    _made.paths = [*getattr(_made, "paths", []), path]
     return spark.read.schema(df.schema).parquet(path)
 
 
+def staged_alone(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What ``make`` returns, staged; tables that it staged on the way are removed,
+    so that nothing else may read them."""
+    outer = getattr(_made, "paths", [])
+    _made.paths = []
+    try:
+        result = staged(make(), name)
+        *passing, own = _made.paths
+    finally:
+        _made.paths = outer
+    _made.paths = [*outer, own]
+    for path in passing:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
+
+
 def over_texts(
     df: DataFrame,
     columns: list[str],

@@ -33,6 +33,7 @@ from regimeflow.llm.common import (
     signed,
     spaced,
     staged,
+    staged_alone,
     which_may,
 )
 
@@ -395,9 +396,9 @@ def repeated_lines(docs: DataFrame, key: str, percent: int = 80) -> DataFrame:
     source = docs.select(F.col(key).alias("key"), "text")
     lines = staged(line_marks(source, percent), "line_hashes")
     distinct = lines.where(F.length("keys") > 0).select("exact", "size", "simhash", "parity", "keys").dropDuplicates(["exact"])
-    distinct = staged(distinct, "distinct")
-    groups = staged(connected_components(_candidates(distinct, percent)), "groups")
-    roots = staged(connected_components(_verified(source, groups, percent)), "roots")
+    spark = docs.sparkSession
+    groups = staged_alone(spark, lambda: connected_components(_candidates(staged(distinct, "distinct"), percent)), "groups")
+    roots = staged_alone(spark, lambda: connected_components(_verified(source, groups, percent)), "roots")
     placed = lines.join(roots, F.col("exact") == F.col("node"), "left").select(
         "key", "row", "line", F.coalesce("root", "exact").alias("group_id")
     )

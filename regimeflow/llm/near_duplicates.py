@@ -24,6 +24,7 @@ from regimeflow.llm.common import (
     over_texts,
     read_documents,
     staged,
+    staged_alone,
 )
 
 #: 25 bands of 5 registers miss a pair with similarity 0.85 once in two million.
@@ -170,11 +171,11 @@ def near_duplicates(docs: DataFrame, key: str, shingle_words: int = 5, percent:
     )
     banded = nodes.select(F.col("row").alias("node"), F.posexplode("bands").alias("band", "value"))
     hubs = banded.groupBy("band", "value").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    groups = connected_components(
-        banded.join(hubs, ["band", "value"]).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    )
-    links = _verified_links(source, nodes, staged(groups, "groups"), shingle_words, percent)
-    roots = connected_components(links)
+    shared = banded.join(hubs, ["band", "value"]).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    spark = docs.sparkSession
+    groups = staged_alone(spark, lambda: connected_components(shared), "groups")
+    links = lambda: _verified_links(source, nodes, groups, shingle_words, percent)
+    roots = staged_alone(spark, lambda: connected_components(links()), "roots")
 
     placed = (
         texts.select("row", "key", "n_shingles", "fingerprint")
