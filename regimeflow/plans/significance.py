@@ -217,8 +217,9 @@ def permutation_anova(
     Spark adds up. A fixed seed repeats for a fixed partitioning.
     """
     values = tagged_realized.where(F.col("net_pnl").isNotNull()).select(F.col("net_pnl").alias("v"))
-    sizes = {r["sentiment"]: r["n"] for r in regime_moments(tagged_realized).select("sentiment", "n").collect()}
-    observed = anova(tagged_realized).first()
+    moments = regime_moments(tagged_realized)
+    sizes = {r["sentiment"]: r["n"] for r in moments.select("sentiment", "n").collect()}
+    observed = anova(moments).first()
     schema = "test string, f_statistic double, permutations bigint, exceed bigint, p_value double, p_value_normal double"
     n_all = sum(sizes.values())
     if observed["statistic"] is None or not n_all:

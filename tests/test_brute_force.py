@@ -17,6 +17,7 @@ from regimeflow.operators.positions import global_rank, global_row_number
 from regimeflow.operators.quantiles import exact_quantiles
 from regimeflow.plans import maintenance, moments, regimes, report, similarity, traders
 from regimeflow.plans import prepare as prep
+from regimeflow.schema import REGIMES
 from regimeflow.sources import tables
 
 
@@ -276,6 +277,21 @@ def test_merge_empties_a_fully_cancelled_bucket(spark, tmp_path):
     assert merged.count() == 0
 
 
+def test_randomization_tells_effect_from_chance(spark):
+    """Labels that explain the values are never beaten by random ones; labels dealt
+    in turn often are."""
+    regimes = F.array(*map(F.lit, REGIMES))
+    for net_pnl, exceed in [(F.col("id") % 5, lambda n: n == 0), (F.floor(F.col("id") / 5) % 7, lambda n: n > 150)]:
+        rows = spark.range(0, 3_500, 1, 2).select(
+            F.get(regimes, (F.col("id") % 5).cast("int")).alias("sentiment"),
+            (net_pnl + F.rand(1) / 100).cast("double").alias("net_pnl"),
+        )
+        found = significance.permutation_anova(spark, rows, permutations=200).first()
+        assert found["f_statistic"] > 0 and found["permutations"] == 200
+        assert exceed(found["exceed"])
+        assert found["p_value"] == (1 + found["exceed"]) / 201
+
+
 def test_bootstrap_over_several_batches(spark):
     """More rows than one Arrow batch in a single task; intervals hold the mean."""
     rows = spark.range(0, 25_000, 1, 1).select(
