@@ -292,6 +292,12 @@ def test_randomization_tells_effect_from_chance(spark):
         assert found["p_value"] == (1 + found["exceed"]) / 201
 
 
+def test_randomization_needs_all_regimes(spark):
+    rows = spark.createDataFrame([("Fear", 1.0), ("Fear", 2.0), ("Greed", 3.0), ("Greed", None)], "sentiment string, net_pnl double")
+    found = significance.permutation_anova(spark, rows).first()
+    assert (found["f_statistic"], found["permutations"], found["p_value"]) == (None, 0, None)
+
+
 def test_bootstrap_over_several_batches(spark):
     """More rows than one Arrow batch in a single task; intervals hold the mean."""
     rows = spark.range(0, 25_000, 1, 1).select(
