@@ -3,10 +3,11 @@ publications.
 
 The trade table is plain parquet, hash-bucketed by trade_id into a fixed
 number of partitions. A merge rewrites only the buckets that corrections
-touch: their new contents are materialized with a reliable checkpoint (which
-also cuts the lineage back to the files about to be replaced) and written
-with dynamic partition overwrite, so untouched buckets are never read or
-rewritten. Cancelled fills stay in the table, marked, so that later corrections
+touch: their new contents are first written to the shared folder (since they are
+read from the files about to be replaced) and from there to the table, with
+dynamic partition overwrite, so untouched buckets are never read or rewritten.
+Corrections are few beside the fills: up to a bound they go to every task, and
+the fills are not shuffled. Cancelled fills stay in the table, marked, so that later corrections
 still find them; readers do not see them.
 """
 
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 
 from regimeflow.functions.columns import realized_flag
 from regimeflow.plans.prepare import CLEAN_RELATIONS_SQL
-from regimeflow.session import shared_dir
+from regimeflow.session import run_dir, shared_dir
 from regimeflow.sources.tables import TRADE_FILLS_SCHEMA
 
 TRADE_BUCKETS = 16
+
+#: Corrected fills that still go to every task of a merge (about 100 MB); more are joined by a shuffle.
+BROADCAST_FOLDS = 2_000_000
 MERGED_COLUMNS = ["trade_id"] + [f.name for f in TRADE_FILLS_SCHEMA.fields if f.name != "trade_id"]
 
 
@@ -63,30 +67,35 @@ def apply_folds(
     The folds carry final values, so applying them again (a rerun, or a
     replayed stream batch) leaves the table unchanged.
     """
-    shared_dir(spark)
-    folds = folds.withColumnRenamed("cancelled", "cancel").withColumn("bucket", trade_bucket(buckets))
-    touched = [r["bucket"] for r in folds.select("bucket").distinct().collect()]  # at most `buckets` values
+    work = run_dir(spark, "merge")
+    folds = folds.withColumnRenamed("cancelled", "cancel").withColumn("corrected", F.lit(True))
+    folds.write.parquet(f"{work}/folds")
+    folds = spark.read.parquet(f"{work}/folds")
+    few = folds.count() <= BROADCAST_FOLDS
+    touched = [r[0] for r in folds.select(trade_bucket(buckets)).distinct().collect()]  # at most `buckets` values
     table = spark.read.parquet(table_path)
     current = table.where(F.col("bucket").isin(touched)) if touched else table.limit(0)
-    unmatched = folds.join(current.select("trade_id"), "trade_id", "left_anti").drop("bucket")
-    unmatched = unmatched.checkpoint()
-    joined = current.join(folds.drop("bucket"), "trade_id", "left")
+    joined = current.join(F.broadcast(folds) if few else folds, "trade_id", "left")
     merged = joined.withColumns(
         {
             "closed_pnl": F.coalesce("new_pnl", "closed_pnl"),
             "fee": F.coalesce("new_fee", "fee"),
             "cancelled": F.col("cancelled") | F.coalesce("cancel", F.lit(False)),
+            "corrected": F.coalesce("corrected", F.lit(False)),
         }
-    ).select(*MERGED_COLUMNS, "cancelled", "bucket")
-    merged = merged.checkpoint()
+    ).select(*MERGED_COLUMNS, "cancelled", "corrected", "bucket")
+    if not few:
+        merged = merged.hint("rebalance", "bucket")  # the join has dealt each bucket over all tasks
+    merged.write.partitionBy("bucket").parquet(f"{work}/merged")
+    merged = spark.read.schema(merged.schema).parquet(f"{work}/merged")
     (
-        merged.hint("rebalance", "bucket")
+        merged.drop("corrected")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(table_path)
     )
-    return unmatched
+    return folds.drop("corrected").join(merged.where("corrected").select("trade_id"), "trade_id", "left_anti")
 
 
 def fill_amendment_merge(

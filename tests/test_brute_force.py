@@ -322,6 +322,21 @@ def test_cancelled_fills_stay_known(spark, small_dir, tmp_path):
         assert sorted(r["amendment_id"] for r in spark.read.parquet(report).collect()) == want
 
 
+def test_merge_writes_little_beside_the_table(spark, small_dir, tmp_path, monkeypatch):
+    """What a merge writes on its way is not larger than the table."""
+    work, table = tmp_path / "work", tmp_path / "trades"
+    monkeypatch.setattr(maintenance, "run_dir", lambda *_: str(work), raising=False)
+    checkpoints = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
+    size = lambda folder: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    maintenance.create_trade_table(tables.read_trade_fills(spark, small_dir), str(table))
+    amendments = tables.read_fill_amendments(spark, small_dir)
+    maintenance.fill_amendment_merge(spark, str(table), amendments, str(tmp_path / "report"))
+    assert size(work) + size(tmp_path / "checkpoints") < 1.5 * size(table)
+    if checkpoints:
+        spark.sparkContext.setCheckpointDir(checkpoints.rsplit("/", 1)[0])
+
+
 def test_wall_clock_with_line_break_is_null(spark):
     got = spark.createDataFrame([("30-01-2024 00:10\n",), ("30-01-2024 00:10",)], "t string")
     assert [r[0] is None for r in got.select(parse_day_first_wallclock("t")).collect()] == [True, False]
