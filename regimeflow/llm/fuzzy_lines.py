@@ -56,6 +56,10 @@ LEAST_PERCENT = 80
 #: their texts. An edited word changes two bits at most.
 LINE_PARTS, TEXT_PARTS = 4, 16
 
+#: Lines with one key that are compared at once. With a more frequent key, only lines of
+#: similar length are: unrelated lines share frequent words, and more so in a larger corpus.
+FREQUENT_KEY = 2_000
+
 #: Keys in one range on average, and the most that stay in one part.
 RANGE_KEYS, TASK_KEYS = 250_000, 500_000
 
@@ -70,6 +74,9 @@ PART_CHARS = 4_000_000
 
 _WEIGHTS = np.random.default_rng(7).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+#: The bits of every byte, each as a byte of a 64-bit number.
+_BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+
 #: As WORD_TABLE, but line breaks stay.
 _KEEP_BREAKS = WORD_TABLE[:10] + b"\n" + WORD_TABLE[11:]
 
@@ -106,10 +113,17 @@ def simhashes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """64 bits for each line: a bit is set if it is in most of the words' hashes."""
     if not len(sizes):
         return np.zeros(0, np.int64)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    counter = np.uint16 if sizes.max() < 1 << 15 else np.int64
-    counts = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=counter)
-    return np.packbits(2 * counts > sizes[:, None], axis=1).view(np.int64).ravel()
+    long = sizes >= 256
+    if long.any() and not long.all():
+        out, of_long = np.zeros(len(sizes), np.int64), np.repeat(long, sizes)
+        out[long], out[~long] = simhashes(hashes[of_long], sizes[long]), simhashes(hashes[~of_long], sizes[~long])
+        return out
+    starts = np.cumsum(sizes) - sizes
+    if not long.any():  # eight counters of a byte each in one number
+        counts = np.add.reduceat(_BYTE_BITS[hashes.view(np.uint8).reshape(-1, 8)], starts, axis=0).view(np.uint8)
+    else:
+        counts = np.add.reduceat(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1), starts, axis=0, dtype=np.int64)
+    return np.packbits(2 * counts.astype(np.int64) > sizes[:, None], axis=1).view(np.int64).ravel()
 
 
 def cut_blocks(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -292,6 +306,16 @@ def first_connected(
     return root
 
 
+def keys_by_length(keys: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two keys for each given one, from it and the line's number of words, and their
+    places in ``keys``. Lines whose lengths a similarity of ``percent`` allows have at
+    least one in common: the step between two levels of length is as large."""
+    level = (np.log(sizes) / np.log(100.1 / percent)).astype(np.uint64)
+    levels = np.concatenate([level, level + np.uint64(1)])
+    mixed = (np.tile(keys.view(np.uint64), 2) ^ (levels * _WEIGHTS[0])) * _WEIGHTS[1]
+    return mixed.view(np.int64), np.tile(np.arange(len(keys)), 2)
+
+
 def _links(names: np.ndarray, root: np.ndarray) -> pa.Table:
     """A link from every connected place to the first one."""
     joined = np.flatnonzero(root != np.arange(len(root)))
@@ -301,34 +325,49 @@ def _links(names: np.ndarray, root: np.ndarray) -> pa.Table:
 def _candidates(lines: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of distinct lines that connect all lines which share a key and
     have close SimHashes and parities: at most one for each line and key. Only keys
-    of several lines are dealt out. Many of them share a range of keys; one with
-    too many lines, which then has a frequent key, is cut into parts."""
+    of several lines are dealt out, frequent ones by the lines' lengths. Many of them
+    share a range of keys; one with too many lines is cut into parts."""
 
-    def spread(wanted: Callable[[np.ndarray], np.ndarray], others: int) -> Callable:
-        """Rows of ``key`` and ``others`` further columns for the keys wanted."""
+    def spread(columns: list[str], wanted: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> Callable:
+        """Rows of ``key`` and ``columns`` for the keys that ``wanted`` makes of the
+        lines' keys and numbers of words."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                lists = batch.column(0).to_pylist()
-                key = np.frombuffer(b"".join(lists), np.int64)
-                pick = np.flatnonzero(wanted(key))
-                row = pa.array(np.repeat(np.arange(len(lists)), [len(k) // 8 for k in lists])[pick])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[pick]), *(c.take(row) for c in batch.columns[1 : others + 1])], ["key", *batch.schema.names[1 : others + 1]]
-                )
+                lists = batch["keys"].to_pylist()
+                row = np.repeat(np.arange(len(lists)), [len(k) // 8 for k in lists])
+                key, place = wanted(np.frombuffer(b"".join(lists), np.int64), batch["size"].to_numpy()[row])
+                row = pa.array(row[place])
+                yield pa.RecordBatch.from_arrays([pa.array(key), *(batch[c].take(row) for c in columns)], ["key", *columns])
 
         return run
 
-    keys = lines.select("keys").mapInArrow(spread(lambda key: np.ones(len(key), bool), 0), "key long")
-    shared = staged(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared_keys")
+    def of_frequent(key: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place = np.flatnonzero(np.isin(key, frequent))
+        made, own = keys_by_length(key[place], size[place], percent)
+        return made, place[own]
+
+    def of_shared(key: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        made, own = of_frequent(key, size)
+        key, place = np.concatenate([key, made]), np.concatenate([np.arange(len(key)), own])
+        found = which_may(bits, key)
+        return key[found], place[found]
+
+    def counted(wanted: Callable) -> DataFrame:
+        keys = lines.select("keys", "size").mapInArrow(spread([], wanted), "key long")
+        return keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+
+    every = staged(counted(lambda key, size: (key, np.arange(len(key)))), "keys")
+    often = F.col("n") > FREQUENT_KEY
+    frequent = np.array([r["key"] for r in every.where(often).select("key").collect()], np.int64)
+    shared = staged(every.where(~often).union(counted(of_frequent)), "shared_keys") if len(frequent) else every
     bits = membership_bits(shared, F.col("key"))
     ranges = (shared.agg(F.sum("n")).first()[0] or 0) // RANGE_KEYS + 1
     place = F.pmod("key", F.lit(ranges)).alias("range")
     sizes = shared.groupBy(place).agg(F.ceil(F.sum("n") / TASK_KEYS).alias("parts"))
     columns = ["exact", "size", "simhash", "parity"]
-    found = lines.select("keys", *columns).mapInArrow(
-        spread(lambda key: which_may(bits, key), len(columns)), "key long, exact long, size int, simhash long, parity binary"
-    )
+    made = "key long, exact long, size int, simhash long, parity binary"
+    found = lines.select("keys", *columns).mapInArrow(spread(columns, of_shared), made)
     keyed = block_pairs(found.select("*", place).join(F.broadcast(sizes), "range"), "exact", "parts").drop("parts")
 
     def compare(table: pa.Table) -> pa.Table:

@@ -82,6 +82,43 @@ def edited_lines():
     return rows
 
 
+def test_simhashes_count_every_word():
+    """Lines of a few and of very many words, together and alone."""
+    draw = np.random.default_rng(3)
+    sizes = np.array([1, 7, 300, 255, 256, 2])
+    hashes = draw.integers(0, 2**63, sizes.sum(), dtype=np.uint64)
+    parts = np.split(hashes, np.cumsum(sizes)[:-1])
+    bits = [np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=int) * 2 > len(part) for part in parts]
+    want = [np.packbits(b).view(np.int64)[0] for b in bits]
+    assert fl.simhashes(hashes, sizes).tolist() == want
+    assert [fl.simhashes(part, np.array([len(part)]))[0] for part in parts] == want
+
+
+def test_lengths_that_may_match_share_a_key():
+    sizes = np.arange(1, 400)
+    for percent in (80, 90):
+        made, place = fl.keys_by_length(np.full(len(sizes), 5), sizes, percent)
+        of = [set(made[place == n].tolist()) for n in range(len(sizes))]
+        for a, one in enumerate(sizes):
+            for b in range(a, len(sizes)):
+                if sizes[b] - one <= sizes[b] * (100 - percent) // 100:
+                    assert of[a] & of[b]
+        assert not of[9] & of[99]
+
+
+def test_frequent_keys_lose_no_pair(make_docs, monkeypatch):
+    """With every shared key taken for a frequent one, the same lines are found."""
+    draw = random.Random(5)
+    words = [f"w{n}" for n in range(300)]
+    lines = [draw.choices(words, k=draw.randint(5, 60)) for _ in range(60)]
+    lines += [line[:-1] + ["other"] for line in lines[:30]]
+    docs = make_docs([(n, " ".join(line)) for n, line in enumerate(lines)])
+    groups = lambda: sorted(tuple(r) for r in fl.repeated_lines(docs, "doc_id").collect())
+    want = groups()
+    monkeypatch.setattr(fl, "FREQUENT_KEY", 1)
+    assert want and groups() == want
+
+
 def test_all_pairs(make_docs, monkeypatch):
     rows = edited_lines() + [(100, None), (101, ""), (102, "\n\n"), (None, rows_first := "One, two; THREE four five!")]
     rows += [(103, rows_first.lower() + "\r\n" + "x " * 70000), (104, "x " * 70000)]
