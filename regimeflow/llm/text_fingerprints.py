@@ -2,8 +2,8 @@
 
 A text's shingles go through a family of universal hash functions; the smallest
 value under each function is kept, one byte of it, and the share of equal bytes
-estimates the Jaccard similarity of two texts. Runs of bytes, joined in Spark,
-propose similar texts, whose full shingle sets are then compared.
+estimates the Jaccard similarity of two texts. Texts that share a run of bytes and
+have alike fingerprints are proposed; their full shingle sets are then compared.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from regimeflow.llm.common import (
     spaced,
     staged,
 )
+from regimeflow.llm.fuzzy_lines import first_connected, group_numbers
 
 SHINGLE_WORDS, PERCENT = 5, 80
 
@@ -38,6 +39,13 @@ SHINGLE_WORDS, PERCENT = 5, 80
 BANDS, BAND_BYTES = 16, 4
 FUNCTIONS = 128
 
+#: Equal bytes in the fingerprints of proposed texts. With similarity 0.8 there are 102 of
+#: 128 on average and fewer than this once in a million; unrelated texts have hardly any.
+LEAST_EQUAL = 80
+
+#: Fingerprints that one task compares on average, and the most of one band in one part.
+TASK_PRINTS, PART_PRINTS = 50_000, 20_000
+
 #: Rows between two cuts of the key's range, and the most cuts (numbers that pass through the driver).
 CUT_ROWS, MOST_CUTS = 5_000, 50_000
 
@@ -167,23 +175,47 @@ def text_fingerprints(docs: DataFrame, key: str) -> DataFrame:
     return in_order(docs, key).mapInArrow(measure, schema).withColumnRenamed("key", key)
 
 
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all ``nodes`` which share a band and have alike
+    fingerprints. A band alone would do so for unrelated texts too, and the more
+    texts there are, the more of them would end up in one group."""
+    bands = [F.xxhash64(F.lit(n), F.substring("print", 1 + n * BAND_BYTES, BAND_BYTES)) for n in range(BANDS)]
+    banded = nodes.select("node", F.explode(F.array(*bands)).alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1")
+    # Copies share most bands; of those with the same members one is enough.
+    shared = staged(shared.groupBy("n", "members").agg(F.min("band").alias("band")).drop("members"), "bands")
+    tasks = (shared.agg(F.sum("n")).first()[0] or 0) // TASK_PRINTS + 1
+    parts = shared.select("band", F.ceil(F.col("n") / PART_PRINTS).alias("parts"))
+    members = banded.join(parts, "band").join(nodes.select("node", "print"), "node")
+    placed = block_pairs(members, "node", "parts").drop("parts").withColumn("task", F.pmod(F.xxhash64("band"), F.lit(tasks)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("band", "ascending"), ("node", "ascending")])
+        node = table["node"].to_numpy()
+        prints = np.frombuffer(b"".join(table["print"].to_pylist()), np.uint8).reshape(-1, FUNCTIONS)
+        alike = lambda x, y: np.count_nonzero(prints[x] == prints[y], axis=1) >= LEAST_EQUAL
+        group = group_numbers([table["band"].to_numpy()])
+        same = np.ones(len(node), np.int64)
+        root = first_connected(group, same, np.zeros((len(node), 1), np.uint64), PERCENT, alike)
+        joined = np.flatnonzero(root != np.arange(len(root)))
+        return pa.table({"a": node[root[joined]], "b": node[joined]})
+
+    return placed.groupBy("task", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def similar_texts(docs: DataFrame, prints: DataFrame, key: str) -> DataFrame:
     """``prints`` (``key`` and ``print`` of the rows of ``docs``) with ``group_id``.
 
     Texts belong together if their sets of shingles have a Jaccard similarity of
     80 percent or more, directly or through others; ``group_id`` is the smallest
-    key of the group. Fingerprints that share a band propose texts, the sets
+    key of the group. Alike fingerprints that share a band propose texts, the sets
     decide. Texts with equal fingerprints are not compared: below that similarity
     one pair in 10**12 has them. Texts without words and rows with a null key are
     on their own, with their key as ``group_id``.
     """
     nodes = prints.where((F.length("print") > 0) & F.col(key).isNotNull()).groupBy("print").agg(F.min(key).alias("key"))
     nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    bands = [F.xxhash64(F.lit(n), F.substring("print", 1 + n * BAND_BYTES, BAND_BYTES)) for n in range(BANDS)]
-    banded = nodes.select("node", F.explode(F.array(*bands)).alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = banded.join(staged(hubs, "hubs"), "band").select("a", F.col("node").alias("b"))
-    groups = staged(connected_components(pairs).join(nodes.select("node", "key"), "node"), "groups")
+    groups = staged(connected_components(_candidates(nodes)).join(nodes.select("node", "key"), "node"), "groups")
     roots = staged(connected_components(_verified(docs, groups, key)), "roots")
     placed = nodes.join(roots, "node", "left").select("print", "key", F.coalesce("root", "node").alias("root"))
     lowest = staged(placed.groupBy("root").agg(F.min("key").alias("group_id")), "lowest")

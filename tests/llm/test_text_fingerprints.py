@@ -76,3 +76,11 @@ def test_likeness():
     a, b = (f"{name} ".encode() * 3 + b"same words all along the line" for name in ("one", "two"))
     assert tf.likeness(tf.fingerprint(a), tf.fingerprint(a)) == 1 and tf.likeness(tf.fingerprint(b""), tf.fingerprint(b" ")) == 1
     assert tf.likeness(tf.fingerprint(a), b"") == 0 < tf.likeness(tf.fingerprint(a), tf.fingerprint(b)) < 1
+
+
+def test_a_shared_band_alone_proposes_nothing(spark):
+    """Made-up fingerprints: 0 and 1 are alike, 2 shares one band with them."""
+    one = bytes(range(128))
+    rows = [(0, bytearray(one)), (1, bytearray(one[:100] + bytes(28))), (2, bytearray(one[:4] + bytes(reversed(range(100, 224)))))]
+    nodes = spark.createDataFrame(rows, "node long, print binary")
+    assert {tuple(r) for r in tf._candidates(nodes).collect()} == {(0, 1)}
