@@ -10,9 +10,10 @@ of an account block with the transpose of another:
 
 where X holds daily PnL (0 where absent) and M marks the days present.
 Accounts are hashed into blocks; every block pair meets in one task of a
-grouped pandas function that builds the two dense blocks and multiplies
-them with NumPy. No row per account pair and day is ever produced: each
-day row is copied once per block, and tasks emit only the qualifying pairs.
+grouped Arrow function that builds the two dense blocks and multiplies
+them with NumPy. No row per account pair and day is ever produced: an account
+is one row with its days as arrays, copied once per block, and tasks emit only
+the qualifying pairs.
 Each account's values are centred on its own mean first, which keeps the
 one-pass variance free of cancellation without changing the correlation.
 """
@@ -22,7 +23,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,9 @@ from regimeflow.plans.traders import daily_account_pnl
 
 RESULT_SCHEMA = "account_a string, account_b string, common_days long, pearson_r double"
 MIN_COMMON_DAYS = 20
-ACCOUNTS_PER_BLOCK = 2000
+
+#: A task holds about twenty numbers for each two accounts of its blocks: some 200 MB.
+ACCOUNTS_PER_BLOCK = 1000
 
 
 def _correlation(x: np.ndarray, y: np.ndarray) -> float:
@@ -43,22 +47,19 @@ def _correlation(x: np.ndarray, y: np.ndarray) -> float:
 
 
 def _pair_stats(min_days: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
-        days = np.sort(pdf["_d"].unique())
-        col = {d: i for i, d in enumerate(days)}
+    def run(table: pa.Table) -> pa.Table:
+        lo, hi = table["_lo"][0].as_py(), table["_hi"][0].as_py()
+        days = np.unique(pc.list_flatten(table["_d"]).to_numpy())
 
         def block(b: int):
-            part = pdf[pdf["_block"] == b].drop_duplicates(["account", "_d"])
-            names = np.sort(part["account"].unique())
-            row = {a: i for i, a in enumerate(names)}
-            x = np.zeros((len(names), len(days)))
-            m = np.zeros((len(names), len(days)))
-            r = part["account"].map(row).to_numpy(dtype=np.int64)
-            c = part["_d"].map(col).to_numpy(dtype=np.int64)
-            x[r, c] = part["_x"].to_numpy()
+            part = table.filter(pc.equal(table["_block"], b)).sort_by("account")
+            x = np.zeros((len(part), len(days)))
+            m = np.zeros((len(part), len(days)))
+            r = np.repeat(np.arange(len(part)), pc.list_value_length(part["_d"]).to_numpy())
+            c = np.searchsorted(days, pc.list_flatten(part["_d"]).to_numpy())
+            x[r, c] = pc.list_flatten(part["_x"]).to_numpy()
             m[r, c] = 1.0
-            return names, x, m
+            return part["account"], x, m
 
         na, xa, ma = block(lo)
         nb, xb, mb = (na, xa, ma) if hi == lo else block(hi)
@@ -80,12 +81,15 @@ def _pair_stats(min_days: int):
             shared = (ma[a] > 0) & (mb[b] > 0)
             r[a, b] = _correlation(xa[a, shared], xb[b, shared])
         i, j = np.nonzero(keep)
-        a, b = na[i], nb[j]
-        first = np.where(a < b, a, b)
-        second = np.where(a < b, b, a)
-        vals = np.clip(r[i, j], -1.0, 1.0)
-        return pd.DataFrame(
-            {"account_a": first, "account_b": second, "common_days": n[i, j].astype("int64"), "pearson_r": vals}
+        a, b = na.take(pa.array(i)), nb.take(pa.array(j))
+        ordered = pc.less(a, b)
+        return pa.table(
+            {
+                "account_a": pc.if_else(ordered, a, b),
+                "account_b": pc.if_else(ordered, b, a),
+                "common_days": n[i, j].astype("int64"),
+                "pearson_r": np.clip(r[i, j], -1.0, 1.0),
+            }
         )
 
     return run
@@ -111,10 +115,12 @@ def trader_similarity(
         accounts = daily.select("account").distinct().count()
         blocks = max(1, math.ceil(accounts / accounts_per_block))
     centred = daily.withColumn("_x", F.col("daily_pnl") - F.avg("daily_pnl").over(of_account))
-    rows = centred.select(
+    day = F.struct(F.unix_date("date").alias("_d"), "_x")
+    series = centred.where(F.col("account").isNotNull()).groupBy("account").agg(F.collect_list(day).alias("_days"))
+    rows = series.select(
         "account",
-        F.unix_date("date").alias("_d"),
-        "_x",
+        F.col("_days._d").alias("_d"),
+        F.col("_days._x").alias("_x"),
         F.pmod(F.xxhash64("account"), F.lit(blocks)).cast("int").alias("_block"),
     )
     # Copy each row to the block pairs that contain its block.
@@ -124,7 +130,7 @@ def trader_similarity(
         F.least("_block", "_other").alias("_lo"),
         F.greatest("_block", "_other").alias("_hi"),
     )
-    pairs = copies.groupBy("_lo", "_hi").applyInPandas(_pair_stats(min_days), RESULT_SCHEMA)
+    pairs = copies.groupBy("_lo", "_hi").applyInArrow(_pair_stats(min_days), RESULT_SCHEMA)
     return pairs.withColumn("pearson_r", F.when(~F.isnan("pearson_r"), F.col("pearson_r")))
 
 

@@ -6,6 +6,7 @@ import random
 from datetime import date, timedelta
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,6 +248,15 @@ def test_full_report_round_trip(spark, small_dir):
     assert counts["trader_profile"] == jobs.trader_profile(spark, small_dir).count()
 
 
+def test_similarity_tasks_get_one_row_for_each_account(spark, monkeypatch):
+    """What a task holds does not grow with the account's name for every day."""
+    rows = [(f"a{n}", date(2024, 1, day), float(n * day)) for n in range(3) for day in range(1, 29)]
+    realized = spark.createDataFrame(rows, "account string, date date, net_pnl double")
+    count = lambda table: pa.table({"account_a": ["-"], "account_b": ["-"], "common_days": [len(table)], "pearson_r": [0.0]})
+    monkeypatch.setattr(similarity, "_pair_stats", lambda min_days: count)
+    assert similarity.trader_similarity(realized, blocks=1).first()["common_days"] == 3
+
+
 def test_similarity_blocks_do_not_change_pairs(spark, odd_dir):
     realized = prep.load(spark, odd_dir).realized
     one = sorted(map(tuple, similarity.trader_similarity(realized, blocks=1).collect()))
