@@ -17,11 +17,14 @@ query here sets a watermark that would discard late rows:
   into the bucketed trade table.
 
 Every query checkpoints to a folder the caller names, so a restart resumes
-without losing or repeating rows.
+without losing or repeating rows. Queries with state start under ``state_settings``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +34,38 @@ from regimeflow.plans import maintenance
 from regimeflow.plans.prepare import clean_trades, labelled_index, realized_trades, tag_trades
 from regimeflow.sources.tables import AMENDMENTS_SCHEMA, TRADE_FILLS_SCHEMA
 
+#: Partitions of a stream's state on a small cluster; a larger one gets two for each core.
+STATE_PARTITIONS = 24
+
+
+@contextmanager
+def state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a query with state that is started inside.
+
+    State is kept in RocksDB, on disk, since it outgrows the heap. Every load
+    opens and stores each of its partitions, even empty ones, so there are no more
+    than the cores can use (nor than the session's shuffle partitions). A query
+    that resumes from a checkpoint keeps the settings it was first started with.
+    """
+    partitions = min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        max(STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism),
+    )
+    wanted = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
 
 def fill_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     return spark.readStream.schema(TRADE_FILLS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
@@ -84,13 +119,14 @@ def stream_pnl_by_sentiment(fills: DataFrame, index: DataFrame, table_dir: str,
         F.max(x).alias("max_win"),
         F.min(x).alias("max_loss"),
     )
-    return (
-        stats.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_overwrite_table(table_dir))
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_settings(fills.sparkSession):
+        return (
+            stats.writeStream.outputMode("complete")
+            .option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(_overwrite_table(table_dir))
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def _append_versions(path: str):
@@ -122,13 +158,14 @@ def stream_daily_account_pnl(fills: DataFrame, table_dir: str, checkpoint_dir: s
         sum_or_zero(nan_to_null("size_usd")).alias("volume_usd"),
     )
     out = agg.select("account", utc_day("w.start").alias("day"), "fills", "net_pnl", "volume_usd")
-    return (
-        out.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_append_versions(table_dir))
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_settings(fills.sparkSession):
+        return (
+            out.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(_append_versions(table_dir))
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def stream_hourly_coin_volume(fills: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -140,26 +177,28 @@ def stream_hourly_coin_volume(fills: DataFrame, table_dir: str, checkpoint_dir:
         F.count_if(F.col("side") == "BUY").alias("buy_fills"),
     )
     out = agg.select("coin", F.col("w.start").alias("window_start"), "fills", "volume_usd", "buy_fills")
-    return (
-        out.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_append_versions(table_dir))
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_settings(fills.sparkSession):
+        return (
+            out.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(_append_versions(table_dir))
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def stream_dedup_fills(fills: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Append the first arrival of every trade id; later copies are dropped
     however late they come (the seen ids live in state)."""
-    return (
-        fills.dropDuplicates(["trade_id"])
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(table_dir)
-    )
+    with state_settings(fills.sparkSession):
+        return (
+            fills.dropDuplicates(["trade_id"])
+            .writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint_dir)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start(table_dir)
+        )
 
 
 def stream_amendment_upsert(
@@ -174,10 +213,11 @@ def stream_amendment_upsert(
         unmatched = maintenance.apply_folds(spark, table_path, batch)
         unmatched.write.mode("overwrite").parquet(f"{report_dir}/batch_id={batch_id}")
 
-    return (
-        folds.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(merge)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_settings(spark):
+        return (
+            folds.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(merge)
+            .trigger(availableNow=True)
+            .start()
+        )
