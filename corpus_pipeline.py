@@ -65,11 +65,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents of which benchmark passages make up a twentieth or more
     (just that much counts). Null and empty texts stay; repeated rows go or stay
-    together."""
-    rows = numbered(docs)
+    together. Texts are told apart by their digests, so no numbered copy is written."""
+    rows = renamed(docs).withColumn(ROW, F.sha2(F.col("text").cast("string"), 256))
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     bad = decontamination.decontaminate(rows, items, [ROW]).where("contaminated").select(ROW)
-    return with_own_names(rows.join(bad, ROW, "left_anti"), docs)
+    return with_own_names(rows.join(bad.distinct(), ROW, "left_anti"), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

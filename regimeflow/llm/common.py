@@ -36,6 +36,10 @@ _BUCKET_BITS = 32768
 #: Spark's setting to remove the shuffle files of a query when it ends.
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Spark's setting for the bytes that pass to or from Python at once, and its value here.
+#: Spark's own, 64 MB, has each task hold several copies of thousands of long texts.
+BATCH_BYTES, TEXT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 #: Folders that ``staged`` has written in this thread.
 _made = threading.local()
 
@@ -49,6 +53,13 @@ def spaced(text: bytes) -> bytes:
     return text if text.isascii() else UNSPACED.sub(rb" \g<0> ", text)
 
 
+def pass_small_batches(spark: SparkSession) -> None:
+    """Have texts pass to Python in batches of TEXT_BATCH_BYTES, unless the session has
+    a size of its own. It stays set, since Spark reads it when a result is computed."""
+    if BATCH_BYTES not in spark.conf.getAll:
+        spark.conf.set(BATCH_BYTES, str(TEXT_BATCH_BYTES))
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, so that later
     steps neither repeat its work nor depend on executors that may be lost. The
@@ -97,6 +108,7 @@ def over_texts(
     returns a tuple for ``fields`` (a DDL string). Rows pass in Arrow batches;
     one text is worked on at a time.
     """
+    pass_small_batches(df.sparkSession)
     given = [F.col(text).cast("string").cast("binary").alias("_text"), *([F.col(key).alias("_key")] if key else [])]
     source = df.select(*columns, *given)
     made = StructType.fromDDL(fields)

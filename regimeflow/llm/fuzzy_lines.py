@@ -29,6 +29,7 @@ from regimeflow.llm.common import (
     may_contain,
     membership_bits,
     over_texts,
+    pass_small_batches,
     read_documents,
     signed,
     spaced,
@@ -214,6 +215,7 @@ def line_marks(docs: DataFrame, percent: int) -> DataFrame:
                 of_text = [c.take(pa.array(owner, pa.int64())) for c in batch.columns[:2]]
                 yield pa.RecordBatch.from_arrays([*of_text, *marks], names)
 
+    pass_small_batches(docs.sparkSession)
     source = docs.select("key", F.monotonically_increasing_id().alias("row"), F.col("text").cast("string").cast("binary").alias("text"))
     made = StructType.fromDDL("line int, exact long, size int, simhash long, parity binary, keys binary")
     schema = StructType(source.schema.fields[:2] + made.fields)

@@ -1,9 +1,11 @@
 """The stages one after the other, and each on odd rows."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from regimeflow.llm.common import over_texts
 
 
 def test_run(spark, data_root):
@@ -33,3 +35,20 @@ def test_odd_rows(spark, data_root, make_docs, stage):
     expected = {"language": 4, "lines": 5, "near_duplicates": 5, "benchmark": 7, "tokens": 7}
     assert out.count() == expected[stage]
     assert run(spark, docs.limit(0), data_dir).count() == 0
+
+
+def test_long_texts_pass_to_python_in_small_batches(spark):
+    texts = spark.range(0, 32, 1, 1).select("id", F.expr("repeat('ab', 500000)").alias("text"))
+    assert over_texts(texts, ["id"], "size long", lambda: lambda text: (len(text),)).agg(F.sum("size")).first()[0] == 32_000_000
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    assert texts.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 8_000_000
+
+
+def test_contaminated_are_dropped_without_a_copy_of_the_documents(spark, small_dir, small_docs, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "staged", None)
+    docs = small_docs.union(small_docs)
+    assert 0 < corpus_pipeline.drop_contaminated(spark, docs, small_dir).count() <= docs.count()
