@@ -29,6 +29,9 @@ UNSPACED = re.compile(
     rb"(?:[\xe3-\xe9][\x80-\xbf]|\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|\xf0[\xa0-\xb3][\x80-\xbf])[\x80-\xbf]"
 )
 
+#: The bytes that such a character may start with.
+_UNSPACED_START = re.compile(rb"[\xe0\xe1\xe3-\xe9\xf0]")
+
 #: Bits of a membership filter: at least so many for each value, from 128 KB to 128 MB.
 VALUE_BITS, LEAST_BITS, MOST_BITS = 16, 1 << 20, 1 << 30
 _BUCKET_BITS = 32768
@@ -50,7 +53,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spaced(text: bytes) -> bytes:
     """``text`` with each character of a script without spaces as a word of its own."""
-    return text if text.isascii() else UNSPACED.sub(rb" \g<0> ", text)
+    return text if text.isascii() or not _UNSPACED_START.search(text) else UNSPACED.sub(rb" \g<0> ", text)
 
 
 def pass_small_batches(spark: SparkSession) -> None:

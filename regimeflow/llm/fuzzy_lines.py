@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -26,12 +25,9 @@ from regimeflow.llm.common import (
     WORD_TABLE,
     block_pairs,
     connected_components,
-    may_contain,
     membership_bits,
-    over_texts,
     pass_small_batches,
     read_documents,
-    signed,
     spaced,
     staged,
     staged_alone,
@@ -82,21 +78,98 @@ _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view
 _KEEP_BREAKS = WORD_TABLE[:10] + b"\n" + WORD_TABLE[11:]
 
 
+def xxh3_hashes(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``xxhash.xxh3_64_intdigest`` of many parts of ``text``, none of them empty nor
+    within eight bytes of its end. Those of up to 16 bytes, as most words are, are
+    hashed together, by the formulas that xxh3 has for such lengths."""
+    u = np.uint64
+    eight = np.ndarray(len(text) - 7, u, text, strides=(1,))  # the eight bytes from any place on
+    out = np.empty(len(starts), u)
+
+    few = np.flatnonzero(lengths <= 3)
+    start, n = starts[few], lengths[few]
+    first, middle, last = (eight[start + at] & u(0xFF) for at in (0, n >> 1, n - 1))
+    h = (first << u(16) | middle << u(24) | last | n.astype(u) << u(8)) ^ u(0x87275A9B)
+    h = (h ^ h >> u(33)) * u(0xC2B2AE3D27D4EB4F)
+    h = (h ^ h >> u(29)) * u(0x165667B19E3779F9)
+    out[few] = h ^ h >> u(32)
+
+    some = np.flatnonzero((lengths > 3) & (lengths <= 8))
+    start, n = starts[some], lengths[some]
+    h = ((eight[start + n - 4] & u(0xFFFFFFFF)) + (eight[start] << u(32))) ^ u(0xC73AB174C5ECD5A2)
+    h = (h ^ (h << u(49) | h >> u(15)) ^ (h << u(24) | h >> u(40))) * u(0x9FB21C651E98DF25)
+    h = (h ^ (h >> u(35)) + n.astype(u)) * u(0x9FB21C651E98DF25)
+    out[some] = h ^ h >> u(28)
+
+    more = np.flatnonzero((lengths > 8) & (lengths <= 16))
+    start, n = starts[more], lengths[more]
+    a, b = eight[start] ^ u(0x6782737BEA4239B9), eight[start + n - 8] ^ u(0xAF56BC3B0996523A)
+    # The upper half of the 128-bit product a * b, from products of 32-bit halves.
+    (a0, a1), (b0, b1) = ((x & u(0xFFFFFFFF), x >> u(32)) for x in (a, b))
+    cross = (a0 * b0 >> u(32)) + (a1 * b0 & u(0xFFFFFFFF)) + a0 * b1
+    upper = (a1 * b0 >> u(32)) + (cross >> u(32)) + a1 * b1
+    h = n.astype(u) + a.byteswap() + b + (a * b ^ upper)
+    h = (h ^ h >> u(37)) * u(0x165667919E3779F9)
+    out[more] = h ^ h >> u(32)
+
+    for n in np.flatnonzero(lengths > 16).tolist():
+        out[n] = xxhash.xxh3_64_intdigest(text[starts[n] : starts[n] + lengths[n]])
+    return out
+
+
+class Lines:
+    """The lines of ``texts`` that have a word, all worked on at once: the ``text`` each
+    is from, its ``number`` in it (both from 0) and its number of words (``sizes``)."""
+
+    def __init__(self, texts: Sequence[bytes | None]) -> None:
+        texts = [spaced((text or b"").translate(_KEEP_BREAKS)) for text in texts]
+        chars = np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)
+        in_word = chars > ord(" ")
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+        breaks = np.flatnonzero(chars == ord("\n"))
+        sizes = np.diff(np.searchsorted(edges[::2], breaks))
+        found = np.flatnonzero(sizes)
+        first = np.searchsorted(breaks, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+        self.text = np.searchsorted(first, found, side="right") - 1
+        self.number, self.sizes = found - first[self.text], sizes[found]
+        # Every word with one character after it, and room to read eight from any.
+        in_word[1:] |= in_word[:-1]
+        self._words = chars[in_word].tobytes() + bytes(8)
+        self._lengths = edges[1::2] - edges[::2]
+        self._starts = np.cumsum(self._lengths + 1) - self._lengths - 1
+
+    def joined(self) -> list[bytes]:
+        """The words of each line with a space between them."""
+        last = np.cumsum(self.sizes) - 1
+        starts, ends = self._starts[last - self.sizes + 1], self._starts[last] + self._lengths[last]
+        return [self._words[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+
+    def word_hashes(self) -> np.ndarray:
+        """The xxh3 hash of every word, line after line."""
+        return xxh3_hashes(self._words, self._starts, self._lengths)
+
+
 def line_words(text: bytes | None) -> tuple[list[int], list[list[bytes]]]:
     """Numbers (from 0) and words of the lines that have any."""
-    text = spaced((text or b"").translate(_KEEP_BREAKS))
-    found = [(number, words) for number, line in enumerate(text.split(b"\n")) if (words := line.split())]
-    return [number for number, _ in found], [words for _, words in found]
+    lines = Lines([text])
+    return lines.number.tolist(), [line.split() for line in lines.joined()]
 
 
-def exact_hash(words: list[bytes]) -> int:
-    return signed(xxhash.xxh3_64_intdigest(b" ".join(words)))
+def exact_hashes(lines: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
 
 
-def word_hashes(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the lines, and the number of words of each line."""
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(lines)), np.uint64, sizes.sum()), sizes
+def text_runs(texts: pa.Array) -> Iterator[tuple[int, list[bytes | None]]]:
+    """All texts in runs of about BATCH_BYTES, each with the place of its first text."""
+    start, run, size = 0, [], 0
+    for text in texts:
+        run.append(text.as_py())
+        size += len(run[-1] or b"")
+        if size >= BATCH_BYTES:
+            yield start, run
+            start, run, size = start + len(run), [], 0
+    if run:
+        yield start, run
 
 
 def parities(hashes: np.ndarray, sizes: np.ndarray, parts: int) -> np.ndarray:
@@ -121,7 +194,8 @@ def simhashes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return out
     starts = np.cumsum(sizes) - sizes
     if not long.any():  # eight counters of a byte each in one number
-        counts = np.add.reduceat(_BYTE_BITS[hashes.view(np.uint8).reshape(-1, 8)], starts, axis=0).view(np.uint8)
+        places = hashes.view(np.uint8).reshape(-1, 8).T
+        counts = np.stack([np.add.reduceat(_BYTE_BITS[place], starts) for place in places], axis=1).view(np.uint8)
     else:
         counts = np.add.reduceat(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1), starts, axis=0, dtype=np.int64)
     return np.packbits(2 * counts.astype(np.int64) > sizes[:, None], axis=1).view(np.int64).ravel()
@@ -153,7 +227,9 @@ def find_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.n
     if short.any():
         keys.append(cut_blocks(~hashes[short], owner[short]))
     lines, values = (np.concatenate(x) for x in zip(*keys, strict=True))
-    order = np.lexsort((values, lines))
+    # By line, then value; one number holds the line and the value's first bits.
+    bits = np.uint64(len(sizes).bit_length())
+    order = np.argsort((lines.astype(np.uint64) << (np.uint64(64) - bits)) | (values >> bits))
     lines, values = lines[order], values[order]
     rank = np.arange(len(lines)) - np.searchsorted(lines, lines)
     lines, values = lines[rank < BLOCKS], values[rank < BLOCKS]
@@ -191,28 +267,18 @@ def line_marks(docs: DataFrame, percent: int) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, row = batch.column(2), 0
-            while row < len(texts):
-                owner, numbers, lines, size = [], [], [], 0
-                while row < len(texts) and size < BATCH_BYTES:
-                    text = texts[row].as_py()
-                    found, words = line_words(text)
-                    owner += [row] * len(found)
-                    numbers += found
-                    lines += words
-                    size += len(text or b"")
-                    row += 1
-                hashes, sizes = word_hashes(lines)
-                parity = parities(hashes, sizes, LINE_PARTS)
+            for start, texts in text_runs(batch.column(2)):
+                lines = Lines(texts)
+                hashes, sizes = lines.word_hashes(), lines.sizes
                 marks = [
-                    pa.array(numbers, pa.int32()),
-                    pa.array(list(map(exact_hash, lines)), pa.int64()),
+                    pa.array(lines.number, pa.int32()),
+                    pa.array(exact_hashes(lines.joined())),
                     pa.array(sizes, pa.int32()),
                     pa.array(simhashes(hashes, sizes)),
-                    as_binary(parity, np.full(len(sizes), LINE_PARTS)),
+                    as_binary(parities(hashes, sizes, LINE_PARTS), np.full(len(sizes), LINE_PARTS)),
                     as_binary(*find_keys(hashes, sizes, percent)),
                 ]
-                of_text = [c.take(pa.array(owner, pa.int64())) for c in batch.columns[:2]]
+                of_text = [c.take(pa.array(start + lines.text)) for c in batch.columns[:2]]
                 yield pa.RecordBatch.from_arrays([*of_text, *marks], names)
 
     pass_small_batches(docs.sparkSession)
@@ -394,23 +460,29 @@ def _verified(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """
     bits = membership_bits(groups, F.col("node"))
 
-    def measure(text: bytes | None) -> tuple:
-        wanted = {e: b" ".join(words) for words in line_words(text)[1] if may_contain(bits, e := exact_hash(words))}
-        return list(wanted), list(wanted.values())
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, run in text_runs(batch.column(0)):
+                lines = Lines(run).joined()
+                node, place = np.unique(exact_hashes(lines), return_index=True)
+                found = which_may(bits, node)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(node[found]), pa.array([lines[n] for n in place[found]], pa.binary())], ["node", "line"]
+                )
 
-    texts = over_texts(docs, [], "node array<long>, line array<binary>", lambda: measure)
-    texts = texts.select(F.inline(F.arrays_zip("node", "line")))
+    pass_small_batches(docs.sparkSession)
+    texts = docs.select(F.col("text").cast("string").cast("binary")).mapInArrow(wanted, "node long, line binary")
     members = staged(texts.join(groups, "node").dropDuplicates(["node"]), "lines")
     sizes = members.groupBy("root").agg(F.ceil(F.sum(F.length("line")) / PART_CHARS).alias("parts"))
     paired = block_pairs(members.join(sizes, "root"), "node", "parts").drop("parts")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in ("root", "low", "high", "node")])
-        lines = [line.split() for line in table["line"].to_pylist()]
-        hashes, sizes = word_hashes(lines)
+        joined = table["line"].to_pylist()
+        found, lines = Lines(joined), [line.split() for line in joined]
         group = group_numbers([table[c].to_numpy() for c in ("root", "low", "high")])
         alike = lambda x, y: np.array([similar(lines[a], lines[b], percent) for a, b in zip(x.tolist(), y.tolist(), strict=True)], bool)
-        root = first_connected(group, sizes, parities(hashes, sizes, TEXT_PARTS), percent, alike)
+        root = first_connected(group, found.sizes, parities(found.word_hashes(), found.sizes, TEXT_PARTS), percent, alike)
         return _links(table["node"].to_numpy(), root)
 
     tasks = members.count() // TASK_TEXTS + 1

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import xxhash
 
 from regimeflow.llm import fuzzy_lines as fl
 
@@ -82,6 +83,25 @@ def edited_lines():
     return rows
 
 
+def test_lines_of_many_texts_at_once():
+    """Texts made up for the test, with words of every length up to 40 bytes."""
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choices("abcxyz019é", k=draw.randint(1, 20)))
+    texts = ["".join(word() + draw.choice([" ", " ", " ", "  ", "\n", " \n\n ", "\r\n"]) for _ in range(60)) for _ in range(40)]
+    texts = ["", None, "\n \n", *texts, "\n\nlast", "a", None]
+    want = [
+        (place, number, line.split())
+        for place, text in enumerate(texts)
+        for number, line in enumerate((text or "").split("\n"))
+        if line.split()
+    ]
+    lines = fl.Lines([text.encode() if text is not None else None for text in texts])
+    assert list(zip(lines.text, lines.number, lines.sizes)) == [(place, number, len(words)) for place, number, words in want]
+    assert lines.joined() == [" ".join(words).encode() for _, _, words in want]
+    assert lines.word_hashes().tolist() == [xxhash.xxh3_64_intdigest(word) for _, _, words in want for word in words]
+    assert not len(fl.Lines([None, ""]).word_hashes()) and fl.Lines([]).joined() == []
+
+
 def test_simhashes_count_every_word():
     """Lines of a few and of very many words, together and alone."""
     draw = np.random.default_rng(3)
