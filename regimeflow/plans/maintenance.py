stream_amendment_upsert: write merged buckets straight to the trade table

Symptom: every batch of corrections read the trade table three times and wrote it twice.
Evidence: on 0.08 GB of input (900,000 fills, six batches) 18.07 million rows were read, and the longest stages were the scans and writes of all fills: one to a staged copy, one from there to the table.
Fix: a merge reads the ids first, to know which corrections have a fill, and then writes the new buckets directly; dynamic partition overwrite replaces the old files only when all new ones are complete.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1505 -> 1072 s, shuffle 3.63 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 17.04 -> 10.40 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 305 -> 304 MB; at 6 GB of input CPU 7658 -> 4370 s, shuffle 21.94 -> 21.92 GB, spill 0.00 -> 0.00 GB, read 113.61 -> 68.54 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1678 -> 1185 s, shuffle 3.55 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 17.03 -> 10.40 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 305 -> 304 MB.

@@ -3,9 +3,9 @@ publications.
 
 The trade table is plain parquet, hash-bucketed by trade_id into a fixed
 number of partitions. A merge rewrites only the buckets that corrections
-touch: their new contents are first written to the shared folder (since they are
-read from the files about to be replaced) and from there to the table, with
-dynamic partition overwrite, so untouched buckets are never read or rewritten.
+touch, with dynamic partition overwrite: it replaces a bucket's files once all new
+contents are written, so they can be read until then, and untouched buckets are
+never read or rewritten.
 Corrections are few beside the fills: up to a bound they go to every task, and
 the fills are not shuffled. Cancelled fills stay in the table, marked, so that later corrections
 still find them; readers do not see them.
@@ -68,34 +68,32 @@ def apply_folds(
     replayed stream batch) leaves the table unchanged.
     """
     work = run_dir(spark, "merge")
-    folds = folds.withColumnRenamed("cancelled", "cancel").withColumn("corrected", F.lit(True))
+    folds = folds.withColumnRenamed("cancelled", "cancel")
     folds.write.parquet(f"{work}/folds")
     folds = spark.read.parquet(f"{work}/folds")
     few = folds.count() <= BROADCAST_FOLDS
     touched = [r[0] for r in folds.select(trade_bucket(buckets)).distinct().collect()]  # at most `buckets` values
     table = spark.read.parquet(table_path)
     current = table.where(F.col("bucket").isin(touched)) if touched else table.limit(0)
-    joined = current.join(F.broadcast(folds) if few else folds, "trade_id", "left")
-    merged = joined.withColumns(
+    corrections = F.broadcast(folds) if few else folds
+    known = current.select("trade_id").join(corrections, "trade_id", "left_semi")
+    known.write.parquet(f"{work}/known")  # before the files that it is read from are replaced
+    merged = current.join(corrections, "trade_id", "left").withColumns(
         {
             "closed_pnl": F.coalesce("new_pnl", "closed_pnl"),
             "fee": F.coalesce("new_fee", "fee"),
             "cancelled": F.col("cancelled") | F.coalesce("cancel", F.lit(False)),
-            "corrected": F.coalesce("corrected", F.lit(False)),
         }
-    ).select(*MERGED_COLUMNS, "cancelled", "corrected", "bucket")
+    ).select(*MERGED_COLUMNS, "cancelled", "bucket")
     if not few:
         merged = merged.hint("rebalance", "bucket")  # the join has dealt each bucket over all tasks
-    merged.write.partitionBy("bucket").parquet(f"{work}/merged")
-    merged = spark.read.schema(merged.schema).parquet(f"{work}/merged")
     (
-        merged.drop("corrected")
-        .write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(table_path)
     )
-    return folds.drop("corrected").join(merged.where("corrected").select("trade_id"), "trade_id", "left_anti")
+    return folds.join(spark.read.schema(known.schema).parquet(f"{work}/known"), "trade_id", "left_anti")
 
 
 def fill_amendment_merge(

@@ -347,6 +347,40 @@ def test_merge_writes_little_beside_the_table(spark, small_dir, tmp_path, monkey
         spark.sparkContext.setCheckpointDir(checkpoints.rsplit("/", 1)[0])
 
 
+def test_merge_stages_corrections_only(spark, small_dir, tmp_path, monkeypatch):
+    """No copy of the table is written on the way to its new contents."""
+    work, table = tmp_path / "work", str(tmp_path / "trades")
+    monkeypatch.setattr(maintenance, "run_dir", lambda *_: str(work))
+    maintenance.create_trade_table(tables.read_trade_fills(spark, small_dir), table)
+    folds = maintenance.fold_amendments(tables.read_fill_amendments(spark, small_dir))
+    maintenance.apply_folds(spark, table, folds)
+    staged = sum(spark.read.parquet(str(folder)).count() for folder in work.iterdir())
+    assert 0 < staged <= 2 * folds.count() < spark.read.parquet(table).count()
+
+
+def test_merge_of_odd_ids(spark, tmp_path):
+    """Rows made up for the test: fills without an id or with the same one, and
+    corrections without an id, of an unknown fill, or of nothing at all."""
+    table = str(tmp_path / "trades")
+    ids = spark.createDataFrame([(None,), (1,), (1,), (2,)], "trade_id long")
+    fills = ids.select(
+        *[F.col(f.name) if f.name == "trade_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in tables.TRADE_FILLS_SCHEMA],
+        F.lit(False).alias("cancelled"),
+        maintenance.trade_bucket().alias("bucket"),
+    )
+    fills.select(*maintenance.MERGED_COLUMNS, "cancelled", "bucket").write.partitionBy("bucket").parquet(table)
+    folds = spark.createDataFrame(
+        [(None, True, None, None), (1, False, 5.0, None), (2, None, None, None), (9, False, 1.0, 1.0)],
+        "trade_id long, cancelled boolean, new_pnl double, new_fee double",
+    )
+    for some, unknown in [(folds, {None, 9}), (folds, {None, 9}), (folds.limit(0), set())]:
+        unmatched = maintenance.apply_folds(spark, table, some)
+        assert unmatched.columns == ["trade_id", "cancel", "new_pnl", "new_fee"]
+        assert {r["trade_id"] for r in unmatched.collect()} == unknown
+        merged = maintenance.read_trade_table(spark, table).select("trade_id", "closed_pnl", "fee").collect()
+        assert sorted(map(tuple, merged), key=str) == [(1, 5.0, None), (1, 5.0, None), (2, None, None), (None, None, None)]
+
+
 def test_wall_clock_with_line_break_is_null(spark):
     got = spark.createDataFrame([("30-01-2024 00:10\n",), ("30-01-2024 00:10",)], "t string")
     assert [r[0] is None for r in got.select(parse_day_first_wallclock("t")).collect()] == [True, False]
