entry_regime_pnl: shuffle fills to their books' days once

Symptom: the query shuffled every fill three more times after removing copies, and worked out the same running totals for each of its three uses of them.
Evidence: on 0.08 GB of input (900,000 fills) 381 MB of shuffle were written and 488 MB read. 183 MB of that were three shuffles of the same fills by book and day, since a checkpoint forgets how its rows are partitioned.
Fix: fills are partitioned and sorted by book and day once and kept on the executors' disks, and so are the stretches made from them; both are released as soon as the sums are known.
Effect: at 1 GB of input CPU 1154 -> 1080 s, shuffle 4.52 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 3.30 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4189 -> 3612 s, shuffle 28.84 -> 19.40 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 19.63 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1128 -> 1077 s, shuffle 4.30 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 3.32 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -13,6 +13,10 @@ over the days, and the line is cut into sections that are joined apart.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +59,26 @@ def book_fills(raw: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def by_day(fills: DataFrame) -> DataFrame:
+    """``fills`` with each day of a book together and in order, as all steps below need them."""
+    return fills.repartition(*BOOK, "day").sortWithinPartitions(*BOOK, "day", "exec_time", "trade_id")
+
+
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` on the executors' disks for as long as they are needed.
+
+    They are written at once, since a later plan knows only of rows already stored
+    how they are partitioned and sorted, and so does neither again.
+    """
+    kept = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def book_stretches(fills: DataFrame) -> DataFrame:
     """``fills`` with the stretch ``start`` to ``end`` of the book's line that each
     covers, the ``rest`` of a close that found no open size, and the ``section``
@@ -115,16 +139,8 @@ def _sections(stretches: DataFrame) -> DataFrame:
     return stretches.withColumn("first_part", first).withColumn("part", F.explode(F.sequence(first, last)))
 
 
-def entry_regime_pnl(spark: SparkSession, raw: DataFrame, index: DataFrame) -> DataFrame:
-    """Closed USD and net PnL by the regime in which the position was opened and
-    the one in which it was closed, ``Unknown`` included: 36 rows.
-
-    A close's PnL and USD are split in proportion to the size it takes from each
-    open. Size that no earlier open covers, and closes without a valid size (with
-    0 USD), count as opened in an unknown regime.
-    """
-    shared_dir(spark)
-    stretches = book_stretches(book_fills(raw, index).checkpoint())
+def matched_sums(stretches: DataFrame) -> DataFrame:
+    """Closed USD and net PnL of the regimes of entry and exit that occur."""
     closes = stretches.where("not is_open")
     opened = _sections(open_runs(stretches)).select(
         *BOOK, "part", F.col("first_part").alias("o_first"), F.col("start").alias("o_start"), F.col("end").alias("o_end"), F.col("regime").alias("entry")
@@ -141,11 +157,24 @@ def entry_regime_pnl(spark: SparkSession, raw: DataFrame, index: DataFrame) -> D
         F.lit(UNKNOWN).alias("entry"), "regime", "pnl", "exec_price", "closed", F.col("rest").cast("double").alias("size")
     )
     share = F.when(F.col("closed") > 0, F.col("size") / F.col("closed").cast("double")).otherwise(1.0)
-    sums = (
+    return (
         matched.union(unmatched)
         .groupBy(F.col("entry").alias("entry_sentiment"), F.col("regime").alias("exit_sentiment"))
         .agg(F.sum(F.col("exec_price") * F.col("size")).alias("closed_usd"), F.sum(F.col("pnl") * share).alias("net_pnl"))
     )
+
+
+def entry_regime_pnl(spark: SparkSession, raw: DataFrame, index: DataFrame) -> DataFrame:
+    """Closed USD and net PnL by the regime in which the position was opened and
+    the one in which it was closed, ``Unknown`` included: 36 rows.
+
+    A close's PnL and USD are split in proportion to the size it takes from each
+    open. Size that no earlier open covers, and closes without a valid size (with
+    0 USD), count as opened in an unknown regime.
+    """
+    shared_dir(spark)
+    with stored(by_day(book_fills(raw, index))) as fills, stored(book_stretches(fills)) as stretches:
+        sums = matched_sums(stretches).checkpoint()
     names = [*REGIMES, UNKNOWN]
     exits = F.inline(F.array(*[F.struct(F.lit(i).alias("exit_order"), F.lit(r).alias("exit_sentiment")) for i, r in enumerate(names)]))
     grid = domain(spark, "entry_sentiment", names, "entry_order").select("entry_sentiment", "entry_order", exits)

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from regimeflow import jobs
 from regimeflow.plans import effects, round_trips
@@ -76,6 +77,38 @@ def test_busy_books(spark, small_dir):
     assert len(nothing) == 36 and all(r.closed_usd == r.net_pnl == 0 for r in nothing)
 
 
+def test_fills_are_shuffled_to_their_days_once(spark, small_dir, monkeypatch):
+    """After that, only the totals of days are shuffled, to the books and back; nothing stays stored."""
+    raw, index = tables.read_trade_fills(spark, small_dir), prep.load(spark, small_dir).index
+    shuffles, stored = {}, lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    planned = lambda df: df._jdf.queryExecution().executedPlan().toString()
+
+    def watch(name):
+        step = getattr(round_trips, name)
+
+        def watched(rows):
+            found = step(rows)
+            plan = planned(found)  # it shows the plan of the stored rows wherever they are read
+            shuffles[name] = plan.count("Exchange hash") - plan.count("InMemoryTableScan") * planned(rows).count("Exchange hash")
+            return found
+
+        monkeypatch.setattr(round_trips, name, watched)
+
+    watch("book_stretches")
+    watch("open_runs")
+    before = stored()
+    assert round_trips.entry_regime_pnl(spark, raw, index).count() == 36
+    assert shuffles["book_stretches"] <= 2 and shuffles["open_runs"] <= 0 and stored() <= before
+
+
+def test_books_without_a_name_are_left_out(spark, small_dir):
+    """Fills made up for the test: the same trades again without account or coin add nothing."""
+    raw, index = tables.read_trade_fills(spark, small_dir), prep.load(spark, small_dir).index
+    values = lambda fills: [v for r in round_trips.entry_regime_pnl(spark, fills, index).collect() for v in r[2:]]
+    nameless = [raw.withColumns({c: F.lit(None).cast("string"), "trade_id": -F.col("trade_id") - n}) for n, c in [(10**9, "account"), (10**12, "coin")]]
+    assert values(raw.union(nameless[0]).union(nameless[1])) == pytest.approx(values(raw), rel=1e-9, abs=1e-6)
+
+
 def dense_fit(rows):
     """Effects and clustered errors from one column per account and regime."""
     accounts = sorted({a for a, _, _ in rows})
