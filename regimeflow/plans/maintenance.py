fill_amendment_merge: rewrite only buckets that corrections change

Symptom: merging the same corrections again read and rewrote the whole trade table, though nothing in it changed.
Evidence: on 0.08 GB of input (900,000 fills, merged twice) 5.63 million rows were read; the second merge's read and write of all fills was among the longest stages, as long as the first's.
Fix: the pass that looks for the corrected fills also tells whether their values differ from those in the table, and only buckets with a difference are read in full and written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 850 -> 679 s, shuffle 3.63 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 3.59 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 318 -> 317 MB; at 6 GB of input CPU 3456 -> 2495 s, shuffle 21.97 -> 21.95 GB, spill 0.00 -> 0.00 GB, read 46.53 -> 23.29 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 816 -> 674 s, shuffle 3.56 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 3.59 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 318 -> 317 MB.

@@ -2,10 +2,10 @@
 publications.
 
 The trade table is plain parquet, hash-bucketed by trade_id into a fixed
-number of partitions. A merge rewrites only the buckets that corrections
-touch, with dynamic partition overwrite: it replaces a bucket's files once all new
-contents are written, so they can be read until then, and untouched buckets are
-never read or rewritten.
+number of partitions. A merge reads only the buckets that corrections
+touch and rewrites only those that they change, with dynamic partition overwrite: it
+replaces a bucket's files once all new contents are written, so they can be read
+until then.
 Corrections are few beside the fills: up to a bound they go to every task, and
 the fills are not shuffled. Cancelled fills stay in the table, marked, so that later corrections
 still find them; readers do not see them.
@@ -65,7 +65,7 @@ def apply_folds(
     return the folds whose trade_id is not in the table.
 
     The folds carry final values, so applying them again (a rerun, or a
-    replayed stream batch) leaves the table unchanged.
+    replayed stream batch) changes nothing, and no file is written again.
     """
     work = run_dir(spark, "merge")
     folds = folds.withColumnRenamed("cancelled", "cancel")
@@ -76,24 +76,29 @@ def apply_folds(
     table = spark.read.parquet(table_path)
     current = table.where(F.col("bucket").isin(touched)) if touched else table.limit(0)
     corrections = F.broadcast(folds) if few else folds
-    known = current.select("trade_id").join(corrections, "trade_id", "left_semi")
+    values = {
+        "closed_pnl": F.coalesce("new_pnl", "closed_pnl"),
+        "fee": F.coalesce("new_fee", "fee"),
+        "cancelled": F.col("cancelled") | F.coalesce("cancel", F.lit(False)),
+    }
+    # Compared as text, since -0.0 equals 0.0.
+    kept = [new.cast("string").eqNullSafe(F.col(name).cast("string")) for name, new in values.items()]
+    known = current.join(corrections, "trade_id").select("trade_id", "bucket", (~(kept[0] & kept[1] & kept[2])).alias("changed"))
     known.write.parquet(f"{work}/known")  # before the files that it is read from are replaced
-    merged = current.join(corrections, "trade_id", "left").withColumns(
-        {
-            "closed_pnl": F.coalesce("new_pnl", "closed_pnl"),
-            "fee": F.coalesce("new_fee", "fee"),
-            "cancelled": F.col("cancelled") | F.coalesce("cancel", F.lit(False)),
-        }
-    ).select(*MERGED_COLUMNS, "cancelled", "bucket")
-    if not few:
-        merged = merged.hint("rebalance", "bucket")  # the join has dealt each bucket over all tasks
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
-    return folds.join(spark.read.schema(known.schema).parquet(f"{work}/known"), "trade_id", "left_anti")
+    known = spark.read.schema(known.schema).parquet(f"{work}/known")
+    changed = [r[0] for r in known.where("changed").select("bucket").distinct().collect()]
+    if changed:
+        merged = table.where(F.col("bucket").isin(changed)).join(corrections, "trade_id", "left").withColumns(values)
+        merged = merged.select(*MERGED_COLUMNS, "cancelled", "bucket")
+        if not few:
+            merged = merged.hint("rebalance", "bucket")  # the join has dealt each bucket over all tasks
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(table_path)
+        )
+    return folds.join(known.select("trade_id"), "trade_id", "left_anti")
 
 
 def fill_amendment_merge(

@@ -358,6 +358,27 @@ def test_merge_stages_corrections_only(spark, small_dir, tmp_path, monkeypatch):
     assert 0 < staged <= 2 * folds.count() < spark.read.parquet(table).count()
 
 
+def test_merge_rewrites_changed_buckets_only(spark, small_dir, tmp_path):
+    """A rerun writes no file of the table again; one new value, even another zero, only its bucket's."""
+    table = tmp_path / "trades"
+    files = lambda: {f.relative_to(table) for f in table.rglob("*.parquet")}
+    maintenance.create_trade_table(tables.read_trade_fills(spark, small_dir), str(table))
+    folds = maintenance.fold_amendments(tables.read_fill_amendments(spark, small_dir))
+    first, reports = files(), []
+    for _ in range(2):
+        reports.append(sorted(r["trade_id"] for r in maintenance.apply_folds(spark, str(table), folds).collect()))
+        merged, first = first, files()
+    assert first == merged and reports[0] == reports[1]
+    fill = maintenance.read_trade_table(spark, str(table)).first()["trade_id"]
+    for zero in (0.0, -0.0):
+        before = files()
+        one = spark.createDataFrame([(fill, False, zero, zero)], "trade_id long, cancelled boolean, new_pnl double, new_fee double")
+        maintenance.apply_folds(spark, str(table), one)
+        assert len({f.parts[0] for f in before ^ files()}) == 1
+        got = maintenance.read_trade_table(spark, str(table)).where(F.col("trade_id") == fill).first()
+        assert str(got["closed_pnl"]) == str(got["fee"]) == str(zero)
+
+
 def test_merge_of_odd_ids(spark, tmp_path):
     """Rows made up for the test: fills without an id or with the same one, and
     corrections without an id, of an unknown fill, or of nothing at all."""
